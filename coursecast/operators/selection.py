@@ -16,17 +16,16 @@ from pyspark.sql import functions as F
 from coursecast.schema import FEATURES, LABEL
 
 
-def chi2_scores(df: DataFrame, features: list[str] = FEATURES, label: str = LABEL,
-                group_cols: tuple[str, ...] = ()) -> DataFrame:
-    """``(feature, position, chi2)`` per feature; null chi2 for an all-zero feature.
-
-    Negative feature values are rejected with an error.
-    """
-    sums = df.groupBy(*group_cols, label).agg(
+def _class_sums(df: DataFrame, features: list[str], label: str, group_cols: list[str]) -> DataFrame:
+    return df.groupBy(*group_cols, label).agg(
         F.count("*").alias("__n"),
         *[F.sum(c).alias(f"__s{i}") for i, c in enumerate(features)],
         F.min(F.least(*[F.col(c) for c in features])).alias("__min"),
     )
+
+
+def _chi2_from_sums(sums: DataFrame, features: list[str], label: str,
+                    group_cols: list[str]) -> DataFrame:
     stacked = sums.select(
         *group_cols, label, "__n", "__min",
         F.inline(F.array(*[
@@ -40,10 +39,37 @@ def chi2_scores(df: DataFrame, features: list[str] = FEATURES, label: str = LABE
         (F.col("__n") / F.sum("__n").over(by_feature) * F.sum("obs").over(by_feature)).alias("exp"),
     )
     guard = F.when(F.col("__min") < 0, F.raise_error(F.lit("chi2 scores need non-negative features")))
+    term = F.when(F.col("exp") > 0, (F.col("obs") - F.col("exp")) ** 2 / F.col("exp"))
     return (scored.groupBy(*group_cols, "feature", "position")
-            .agg(F.sum(F.when(F.col("exp") > 0, (F.col("obs") - F.col("exp")) ** 2 / F.col("exp"))
-                       .otherwise(F.lit(None).cast("double"))
-                       + F.coalesce(guard.cast("double"), F.lit(0.0))).alias("chi2")))
+            .agg((F.sum(term) + F.coalesce(F.max(guard).cast("double"), F.lit(0.0))).alias("chi2")))
+
+
+def chi2_scores(df: DataFrame, features: list[str] = FEATURES, label: str = LABEL) -> DataFrame:
+    """``(feature, position, chi2)`` per feature; null chi2 for an all-zero feature.
+
+    Negative feature values are rejected with an error.
+    """
+    return _chi2_from_sums(_class_sums(df, features, label, []), features, label, [])
+
+
+def chi2_scores_without_fold(df: DataFrame, fold: str = "fold", features: list[str] = FEATURES,
+                             label: str = LABEL) -> DataFrame:
+    """Chi2 scores for each fold f computed over the rows of all other folds.
+
+    One aggregate gives per-(fold, class) sums; the sums without fold f are
+    the class totals minus fold f's share, so k selections cost one pass.
+    """
+    per = _class_sums(df, features, label, [fold]).persist()
+    value_cols = ["__n", *[f"__s{i}" for i in range(len(features))]]
+    totals = per.groupBy(label).agg(*[F.sum(c).alias(f"__tot{c}") for c in value_cols],
+                                    F.min("__min").alias("__tmin"))
+    fold_ids = sorted(r[0] for r in per.select(fold).distinct().collect())
+    grid = totals.withColumn(fold, F.explode(F.array(*[F.lit(f) for f in fold_ids])))
+    rest = (grid.join(per, [fold, label], "left")
+            .select(fold, label, *[(F.col(f"__tot{c}") - F.coalesce(F.col(c), F.lit(0))).alias(c)
+                                   for c in value_cols],
+                    F.col("__tmin").alias("__min")))
+    return _chi2_from_sums(rest, features, label, [fold])
 
 
 def rank_features(scores: DataFrame, k: int = 20, group_cols: tuple[str, ...] = ()) -> DataFrame:
