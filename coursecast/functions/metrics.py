@@ -55,12 +55,12 @@ def confusion_matrix(df: DataFrame, label: str = "label",
                      prediction: str = "prediction") -> DataFrame:
     """``(label, prediction, n)`` for all four cells of the 2 x 2 table, empty ones too."""
     c = confusion_counts(df, label, prediction)
-    return c.select(F.inline(F.array(
-        F.struct(F.lit(0.0).alias("label"), F.lit(0.0).alias("prediction"), F.col("tn").alias("n")),
-        F.struct(F.lit(0.0), F.lit(1.0), F.col("fp")),
-        F.struct(F.lit(1.0), F.lit(0.0), F.col("fn")),
-        F.struct(F.lit(1.0), F.lit(1.0), F.col("tp")),
-    )))
+    def cell(y: float, p: float, n: str) -> Column:
+        return F.struct(F.lit(y).alias("label"), F.lit(p).alias("prediction"),
+                        F.col(n).alias("n"))
+
+    return c.select(F.inline(F.array(cell(0.0, 0.0, "tn"), cell(0.0, 1.0, "fp"),
+                                     cell(1.0, 0.0, "fn"), cell(1.0, 1.0, "tp"))))
 
 
 def _chi2_from_counts() -> Column:
@@ -117,11 +117,11 @@ def class_rates(df: DataFrame, label: str = "label", prediction: str = "predicti
     """True- and false-positive rate with each class in turn as the positive one."""
     c = confusion_counts(df, label, prediction)
     tp, fp, tn, fn = (F.col(x) for x in ("tp", "fp", "tn", "fn"))
-    return c.select(F.inline(F.array(
-        F.struct(F.lit(0.0).alias("label"), _ratio(tn, tn + fp).alias("tpr"),
-                 _ratio(fn, fn + tp).alias("fpr")),
-        F.struct(F.lit(1.0), _ratio(tp, tp + fn), _ratio(fp, fp + tn)),
-    )))
+    def rates(y: float, tpr: Column, fpr: Column) -> Column:
+        return F.struct(F.lit(y).alias("label"), tpr.alias("tpr"), fpr.alias("fpr"))
+
+    return c.select(F.inline(F.array(rates(0.0, _ratio(tn, tn + fp), _ratio(fn, fn + tp)),
+                                     rates(1.0, _ratio(tp, tp + fn), _ratio(fp, fp + tn)))))
 
 
 def _score_counts(df: DataFrame, label: str, score: str, group_cols: tuple[str, ...]) -> DataFrame:

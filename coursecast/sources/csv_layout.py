@@ -20,23 +20,22 @@ def _scan(spark: SparkSession, path: str, names: list[str]) -> DataFrame:
     width = len(names)
     lines = spark.read.text(path)
     fields = F.split(F.col("value"), ",", -1)
-    parsed = [F.expr(f"try_cast(trim(__f[{i}]) AS DOUBLE)") for i in range(width)]
-    bad_field = F.lit(False)
-    for i, v in enumerate(parsed):
-        raw = F.trim(F.col("__f")[i])
-        bad_field = bad_field | (raw == "") | v.isNull() | F.isnan(v) | v.isin(
-            float("inf"), float("-inf"))
-    ident = parsed[0]
-    bad = (F.size("__f") != width) | bad_field | (ident != F.floor(ident))
-    checked = lines.select(fields.alias("__f")).select(
-        "__f",
-        F.when(bad, F.raise_error(F.concat(F.lit("malformed line in "), F.lit(path))))
-        .alias("__guard"),
+    values = F.transform("__f", lambda f: F.trim(f).try_cast("double"))
+    bad = (
+        (F.size("__f") != width)
+        | F.exists("__f", lambda f: F.trim(f) == "")
+        | F.exists("__v", lambda v: v.isNull() | F.isnan(v) | v.isin(float("inf"), float("-inf")))
+        | (F.col("__v")[0] != F.floor(F.col("__v")[0]))
     )
-    out = [F.expr(f"try_cast(trim(__f[0]) AS DOUBLE)").cast("bigint").alias(names[0])]
-    out += [F.expr(f"try_cast(trim(__f[{i}]) AS DOUBLE)").alias(names[i]) for i in range(1, width)]
-    # The guard column is kept in the projection and filtered on, so it is
-    # evaluated for every line before any value is returned.
+    checked = (lines.select(fields.alias("__f"))
+               .withColumn("__v", values)
+               .withColumn("__guard", F.when(bad, F.raise_error(
+                   F.concat(F.lit("malformed line in "), F.lit(path), F.lit(": "),
+                            F.array_join("__f", ","))))))
+    out = [F.col("__v")[0].cast("bigint").alias(names[0])]
+    out += [F.col("__v")[i].alias(names[i]) for i in range(1, width)]
+    # The guard is filtered on, so it is evaluated for every line before any
+    # value is returned, whichever columns the caller keeps.
     return checked.where(F.col("__guard").isNull()).select(*out)
 
 
