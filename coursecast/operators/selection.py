@@ -20,7 +20,8 @@ def _class_sums(df: DataFrame, features: list[str], label: str, group_cols: list
     return df.groupBy(*group_cols, label).agg(
         F.count("*").alias("__n"),
         *[F.sum(c).alias(f"__s{i}") for i, c in enumerate(features)],
-        F.min(F.least(*[F.col(c) for c in features])).alias("__min"),
+        F.min(F.least(*[F.col(c) for c in features]) if len(features) > 1
+              else F.col(features[0])).alias("__min"),
     )
 
 
