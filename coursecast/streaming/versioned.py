@@ -1,0 +1,95 @@
+"""A keyed table updated by upserts, one committed version per batch.
+
+Without a transactional table format, an upsert writes a complete new
+version of the table (old rows whose key is not in the change set, plus the
+changes) into a fresh folder, then records a commit marker naming that folder
+for the batch.  Readers use the newest committed version.  Replaying a batch
+whose marker exists does nothing, so micro-batches retried after a failure
+are applied once.  Every version is a written table, which also cuts the
+lineage of long-running streams.  Nothing is ever deleted.
+"""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+class VersionedTable:
+    def __init__(self, spark: SparkSession, path: str, keys: list[str]):
+        self.spark, self.path, self.keys = spark, path.rstrip("/"), keys
+
+    def _commits(self) -> list[tuple[int, str]]:
+        try:
+            rows = (self.spark.read.schema("batch long, folder string")
+                    .option("recursiveFileLookup", "true").json(f"{self.path}/_commits"))
+            return sorted((r["batch"], r["folder"]) for r in rows.collect())
+        except Exception:  # no commit yet
+            return []
+
+    def committed(self, batch_id: int) -> bool:
+        return any(b == batch_id for b, _ in self._commits())
+
+    def latest(self) -> DataFrame | None:
+        commits = self._commits()
+        if not commits:
+            return None
+        return self.spark.read.parquet(f"{self.path}/{commits[-1][1]}")
+
+    def upsert(self, batch_id: int, changes: DataFrame) -> None:
+        """Replace rows whose key appears in ``changes`` and insert new keys."""
+        if self.committed(batch_id):
+            return
+        current = self.latest()
+        merged = changes if current is None else (
+            current.join(changes.select(*self.keys), self.keys, "left_anti")
+            .unionByName(changes.select(*current.columns)))
+        folder = f"v{batch_id:012d}-{uuid.uuid4().hex[:8]}"
+        merged.write.parquet(f"{self.path}/{folder}")
+        (self.spark.createDataFrame([(batch_id, folder)], "batch long, folder string")
+         .coalesce(1).write.json(f"{self.path}/_commits/{batch_id:012d}"))
+
+    def read(self) -> DataFrame:
+        table = self.latest()
+        if table is None:
+            raise ValueError(f"no committed version under {self.path}")
+        return table
+
+
+
+
+class BatchLog:
+    """An append-only table written one folder per batch, each with a commit marker.
+
+    A replayed batch finds its own committed rows again instead of appending
+    twice, which lets downstream steps of a retried batch see exactly what
+    that batch added.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str | None = None):
+        self.spark, self.path, self.schema = spark, path.rstrip("/"), schema
+        self._markers = VersionedTable(spark, path, [])
+
+    def folder_of(self, batch_id: int) -> str | None:
+        for b, folder in self._markers._commits():
+            if b == batch_id:
+                return folder
+        return None
+
+    def folders(self, before: int | None = None) -> list[str]:
+        return [f"{self.path}/{f}" for b, f in self._markers._commits() if before is None or b < before]
+
+    def read(self, before: int | None = None) -> DataFrame | None:
+        paths = self.folders(before)
+        return self.spark.read.parquet(*paths) if paths else None
+
+    def append(self, batch_id: int, rows: DataFrame) -> DataFrame:
+        """Write the batch's rows once; return the rows committed for the batch."""
+        folder = self.folder_of(batch_id)
+        if folder is None:
+            folder = f"b{batch_id:012d}-{uuid.uuid4().hex[:8]}"
+            rows.write.parquet(f"{self.path}/{folder}")
+            (self.spark.createDataFrame([(batch_id, folder)], "batch long, folder string")
+             .coalesce(1).write.json(f"{self.path}/_commits/{batch_id:012d}"))
+        return self.spark.read.parquet(f"{self.path}/{folder}")
