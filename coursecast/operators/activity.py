@@ -23,7 +23,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from coursecast.functions.joins import broadcast_if_small
+from coursecast.functions.joins import DEFAULT_BROADCAST_ROWS, broadcast_if_small
 from coursecast.schema import KNOWN_EVENTS
 from coursecast.sources.tables import CourseTables
 
@@ -89,13 +89,34 @@ def quarantined_events(activity: DataFrame, enrollments: DataFrame) -> DataFrame
 
 @dataclass
 class PreparedInputs:
-    """De-duplicated inputs shared by every feature and report."""
+    """De-duplicated inputs shared by every feature and report.
+
+    ``small_courses`` and ``small_modules`` record, once, whether the course
+    catalogue and the module list are small enough to broadcast.  Any table
+    keyed by course has at most one row per course, so the same check covers
+    every course-level result without counting it again.
+    """
 
     enrollments: DataFrame   # enrollment_id, user_id, course_id
     outcomes: DataFrame      # enrollment_id, label
     modules: DataFrame       # module_id, course_id, category
     courses: DataFrame       # course_id, start_date, end_date
     log: DataFrame           # clean log, see clean_log
+    small_courses: bool = False
+    small_modules: bool = False
+
+    def per_course(self, df: DataFrame) -> DataFrame:
+        """Broadcast hint for a table with at most one row per course, when that is small."""
+        return F.broadcast(df) if self.small_courses else df
+
+    def module_table(self) -> DataFrame:
+        return F.broadcast(self.modules) if self.small_modules else self.modules
+
+
+def dimension_sizes(courses: DataFrame, modules: DataFrame,
+                    max_rows: int = DEFAULT_BROADCAST_ROWS) -> tuple[bool, bool]:
+    """Whether the course catalogue and the module list are small enough to broadcast."""
+    return courses.count() <= max_rows, modules.count() <= max_rows
 
 
 def clean_log(activity: DataFrame, enrollments: DataFrame, courses: DataFrame) -> DataFrame:
@@ -118,10 +139,13 @@ def clean_log(activity: DataFrame, enrollments: DataFrame, courses: DataFrame) -
 
 
 def prepare(tables: CourseTables) -> PreparedInputs:
+    small_courses, small_modules = dimension_sizes(tables.courses, tables.modules)
     return PreparedInputs(
         enrollments=distinct_enrollments(tables.enrollments),
         outcomes=distinct_outcomes(tables.outcomes),
         modules=course_modules(tables.modules),
         courses=course_dates(tables.courses),
         log=clean_log(tables.activity, tables.enrollments, tables.courses),
+        small_courses=small_courses,
+        small_modules=small_modules,
     )

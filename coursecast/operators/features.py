@@ -11,22 +11,27 @@ Definitions (all computed over the clean log of ``operators.activity``):
   events, days and duration in the course and user roll-ups;
 * undefined values (no gap, zero denominator) are 0, so the table has no nulls.
 
-Plan shape: the log is rolled up once to (enrollment, day) with partial
-aggregation before the shuffle, so a hot enrollment collapses to one row per
-day.  Rhythm features then use windows partitioned by enrollment, whose
+Plan shape: the log is reduced exactly twice, to (enrollment, day) rows and
+to distinct (enrollment, module) touches, with partial aggregation before
+each shuffle, so a hot enrollment collapses to one row per day.  Both
+reductions and the per-enrollment table are checkpointed to the shared
+folder, so every later feature reads those small tables instead of scanning
+the log again.  Rhythm features use windows partitioned by enrollment, whose
 partitions hold at most one row per day of the term.  Course and user
 roll-ups aggregate the per-enrollment table; course-sized results are joined
-through size-checked broadcasts.
+through broadcasts whose size is bounded by the course catalogue.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from coursecast.functions.joins import broadcast_if_small
 from coursecast.operators.activity import PreparedInputs
 from coursecast.schema import COURSE_FEATURES, ENROLLMENT_FEATURES, ID, LABEL, USER_FEATURES
+from coursecast.storage import shared_root
 
 # Hours of the day (inclusive ranges) that make up morning, evening and night.
 MORNING_HOURS = (6, 11)
@@ -67,6 +72,39 @@ def activity_daily_rollup(p: PreparedInputs) -> DataFrame:
         "enrollment_id", "day", "n_events", "first_ts", "last_ts", "day_seconds")
 
 
+def module_touches(p: PreparedInputs) -> DataFrame:
+    """Distinct (enrollment, module) pairs where the module belongs to the
+    enrollment's course: ``enrollment_id, course_id, module_id, category``."""
+    return (p.log.select("enrollment_id", "course_id", "module_id")
+            .where(F.col("module_id").isNotNull())
+            .join(p.module_table(), ["module_id", "course_id"])
+            .select("enrollment_id", "course_id", "module_id", "category").distinct())
+
+
+@dataclass
+class ActivitySummary:
+    """The two reductions of the clean log every feature is derived from.
+
+    Both are written to the shared checkpoint folder once, so the log is
+    scanned and shuffled once per reduction however many features use it,
+    and the lineage of the later steps starts from these small tables.
+    """
+
+    daily: DataFrame      # one row per enrollment and active day
+    touched: DataFrame    # distinct own-course modules per enrollment
+
+
+def summarize(p: PreparedInputs, checkpoint: bool = True) -> ActivitySummary:
+    """Reduce the log.  With ``checkpoint`` the results are written to the
+    shared folder (lineage cut, safe against lost executors); without, they
+    are cached, for callers that write their own result right after."""
+    if checkpoint:
+        shared_root(p.log.sparkSession)
+        return ActivitySummary(daily=daily_rollup(p).checkpoint(eager=True),
+                               touched=module_touches(p).checkpoint(eager=True))
+    return ActivitySummary(daily=daily_rollup(p).persist(), touched=module_touches(p).persist())
+
+
 def _rhythm(daily: DataFrame) -> DataFrame:
     """Per-enrollment statistics over active days (gaps, streaks, daily counts)."""
     by_day = Window.partitionBy("enrollment_id").orderBy("day")
@@ -93,13 +131,8 @@ def _rhythm(daily: DataFrame) -> DataFrame:
     return per.join(longest, "enrollment_id")
 
 
-def _coverage(p: PreparedInputs) -> DataFrame:
+def _coverage(touched: DataFrame) -> DataFrame:
     """Distinct modules of the enrollment's own course touched, per category."""
-    mods = broadcast_if_small(p.modules)
-    touched = (p.log.select("enrollment_id", "course_id", "module_id")
-               .where(F.col("module_id").isNotNull())
-               .join(mods, ["module_id", "course_id"])
-               .select("enrollment_id", "module_id", "category").distinct())
     return touched.groupBy("enrollment_id").agg(
         *[F.count_if(F.col("category") == c).alias(f"touched_{c}")
           for c in ("chapter", "problem", "video")])
@@ -112,12 +145,12 @@ def _course_module_counts(p: PreparedInputs) -> DataFrame:
           for c in ("chapter", "problem", "video", "discussion", "peergrading")])
 
 
-def enrollment_base(p: PreparedInputs) -> DataFrame:
+def enrollment_base(p: PreparedInputs, summary: ActivitySummary | None = None) -> DataFrame:
     """Every distinct enrollment with its 26 features (plus user_id, course_id)."""
-    rhythm = _rhythm(daily_rollup(p))
-    cover = _coverage(p)
-    course_info = broadcast_if_small(
-        p.courses.join(_course_module_counts(p), "course_id", "left"))
+    summary = summary or summarize(p)
+    rhythm = _rhythm(summary.daily)
+    cover = _coverage(summary.touched)
+    course_info = p.per_course(p.courses.join(_course_module_counts(p), "course_id", "left"))
     e = (p.enrollments
          .join(rhythm, "enrollment_id", "left")
          .join(cover, "enrollment_id", "left")
@@ -126,8 +159,7 @@ def enrollment_base(p: PreparedInputs) -> DataFrame:
     # Course mean of events per enrollment: an aggregate joined back through a
     # checked broadcast, not a window, because one course may hold a large
     # share of all enrollments.
-    course_mean = broadcast_if_small(
-        e.groupBy("course_id").agg(F.avg(acts).alias("course_mean_acts")))
+    course_mean = p.per_course(e.groupBy("course_id").agg(F.avg(acts).alias("course_mean_acts")))
     e = e.join(course_mean, "course_id", "left")
     has = F.col("n_days").isNotNull()
 
@@ -159,14 +191,24 @@ def enrollment_base(p: PreparedInputs) -> DataFrame:
                     *[cols[c].alias(c) for c in ENROLLMENT_FEATURES])
 
 
+def materialized_base(p: PreparedInputs, summary: ActivitySummary | None = None,
+                      checkpoint: bool = True) -> DataFrame:
+    """``enrollment_base`` computed once: it feeds the enrollment, course and
+    user features.  Checkpointed to the shared folder, or cached."""
+    base = enrollment_base(p, summary)
+    return base.checkpoint(eager=True) if checkpoint else base.persist()
+
+
 def enrollment_features(p: PreparedInputs, base: DataFrame | None = None) -> DataFrame:
-    base = base if base is not None else enrollment_base(p)
+    base = base if base is not None else materialized_base(p)
     return base.select(ID, *ENROLLMENT_FEATURES)
 
 
-def course_features(p: PreparedInputs, base: DataFrame | None = None) -> DataFrame:
+def course_features(p: PreparedInputs, base: DataFrame | None = None,
+                    summary: ActivitySummary | None = None) -> DataFrame:
     """One row per course of the catalogue with its 14 features."""
-    base = base if base is not None else enrollment_base(p)
+    summary = summary or summarize(p)
+    base = base if base is not None else enrollment_base(p, summary)
     per_course = base.groupBy("course_id").agg(
         F.count_distinct("user_id").alias("users"),
         F.sum("e_n_activities").alias("acts"),
@@ -175,9 +217,7 @@ def course_features(p: PreparedInputs, base: DataFrame | None = None) -> DataFra
     )
     dropouts = (p.outcomes.join(p.enrollments, "enrollment_id")
                 .groupBy("course_id").agg(F.count_if(F.col("label") == 1).alias("dropouts")))
-    mods = broadcast_if_small(p.modules)
-    chapters_touched = (p.log.select("course_id", "module_id")
-                        .join(mods.where(F.col("category") == "chapter"), ["course_id", "module_id"])
+    chapters_touched = (summary.touched.where(F.col("category") == "chapter")
                         .groupBy("course_id").agg(F.count_distinct("module_id").alias("chapters_seen")))
     counts = _course_module_counts(p)
 
@@ -199,9 +239,11 @@ def course_features(p: PreparedInputs, base: DataFrame | None = None) -> DataFra
     return out.select("course_id", *[cols[c].alias(c) for c in COURSE_FEATURES])
 
 
-def user_features(p: PreparedInputs, base: DataFrame | None = None) -> DataFrame:
+def user_features(p: PreparedInputs, base: DataFrame | None = None,
+                  summary: ActivitySummary | None = None) -> DataFrame:
     """One row per distinct user with its 10 features."""
-    base = base if base is not None else enrollment_base(p)
+    summary = summary or summarize(p)
+    base = base if base is not None else enrollment_base(p, summary)
     per_user = base.groupBy("user_id").agg(
         F.count_distinct("course_id").alias("courses"),
         F.max("e_duration").alias("max_dur"), F.min("e_duration").alias("min_dur"),
@@ -209,7 +251,9 @@ def user_features(p: PreparedInputs, base: DataFrame | None = None) -> DataFrame
         F.max("e_n_days").alias("max_days"), F.min("e_n_days").alias("min_days"),
         F.avg("e_n_days").alias("avg_days"),
     )
-    user_days = p.log.groupBy("user_id", "day").agg(F.count("*").alias("n"))
+    # events per user and day = sum over the user's enrollments active that day
+    user_days = (summary.daily.join(base.select("enrollment_id", "user_id"), "enrollment_id")
+                 .groupBy("user_id", "day").agg(F.sum("n_events").alias("n")))
     daily = user_days.groupBy("user_id").agg(
         F.min("n").alias("min_daily"), F.max("n").alias("max_daily"), F.avg("n").alias("avg_daily"))
 
@@ -226,14 +270,15 @@ def user_features(p: PreparedInputs, base: DataFrame | None = None) -> DataFrame
             .select("user_id", *[cols[c].alias(c) for c in USER_FEATURES]))
 
 
-def feature_matrix(p: PreparedInputs, labeled: bool = True) -> DataFrame:
+def feature_matrix(p: PreparedInputs, labeled: bool = True, checkpoint: bool = True) -> DataFrame:
     """The 50-feature table for labeled (or unlabeled) enrollments.
 
     Course and user roll-ups cover every enrollment, labeled or not.
     """
-    base = enrollment_base(p)
-    courses = broadcast_if_small(course_features(p, base))
-    users = user_features(p, base)
+    summary = summarize(p, checkpoint)
+    base = materialized_base(p, summary, checkpoint)
+    courses = p.per_course(course_features(p, base, summary))
+    users = user_features(p, base, summary)
     if labeled:
         rows = base.join(p.outcomes, ID)
     else:

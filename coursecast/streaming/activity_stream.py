@@ -112,6 +112,7 @@ def enrollment_features_stream(spark: SparkSession, stream: DataFrame, enrollmen
     mods = act.course_modules(modules).persist()
     dates = act.course_dates(courses).persist()
     outc = act.distinct_outcomes(outcomes)
+    small_courses, small_modules = act.dimension_sizes(courses, modules)
     log = BatchLog(spark, f"{table}/clean_log")
     features = VersionedTable(spark, f"{table}/features", ["enrollment_id"])
 
@@ -131,7 +132,8 @@ def enrollment_features_stream(spark: SparkSession, stream: DataFrame, enrollmen
             scope = enr.join(touched, "course_id", "left_semi")
             scoped_log = full_log.join(touched, "course_id", "left_semi")
         p = act.PreparedInputs(enrollments=scope, outcomes=outc, modules=mods, courses=dates,
-                               log=scoped_log)
+                               log=scoped_log, small_courses=small_courses,
+                               small_modules=small_modules)
         features.upsert(batch_id, fe.enrollment_features(p))
 
     _run(stream.writeStream.foreachBatch(batch), checkpoint)

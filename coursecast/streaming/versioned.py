@@ -19,14 +19,24 @@ from pyspark.sql import DataFrame, SparkSession
 class VersionedTable:
     def __init__(self, spark: SparkSession, path: str, keys: list[str]):
         self.spark, self.path, self.keys = spark, path.rstrip("/"), keys
+        self._known: list[tuple[int, str]] | None = None
 
     def _commits(self) -> list[tuple[int, str]]:
-        try:
-            rows = (self.spark.read.schema("batch long, folder string")
-                    .option("recursiveFileLookup", "true").json(f"{self.path}/_commits"))
-            return sorted((r["batch"], r["folder"]) for r in rows.collect())
-        except Exception:  # no commit yet
-            return []
+        """Commit markers, read once per object and then kept up to date by
+        this writer (each table has a single writer)."""
+        if self._known is None:
+            try:
+                rows = (self.spark.read.schema("batch long, folder string")
+                        .option("recursiveFileLookup", "true").json(f"{self.path}/_commits"))
+                self._known = sorted((r["batch"], r["folder"]) for r in rows.collect())
+            except Exception:  # no commit yet
+                self._known = []
+        return self._known
+
+    def _record(self, batch_id: int, folder: str) -> None:
+        (self.spark.createDataFrame([(batch_id, folder)], "batch long, folder string")
+         .coalesce(1).write.json(f"{self.path}/_commits/{batch_id:012d}"))
+        self._known = sorted([*self._commits(), (batch_id, folder)])
 
     def committed(self, batch_id: int) -> bool:
         return any(b == batch_id for b, _ in self._commits())
@@ -42,13 +52,14 @@ class VersionedTable:
         if self.committed(batch_id):
             return
         current = self.latest()
+        changes = changes.persist()   # used twice below: its keys and its rows
         merged = changes if current is None else (
             current.join(changes.select(*self.keys), self.keys, "left_anti")
             .unionByName(changes.select(*current.columns)))
         folder = f"v{batch_id:012d}-{uuid.uuid4().hex[:8]}"
         merged.write.parquet(f"{self.path}/{folder}")
-        (self.spark.createDataFrame([(batch_id, folder)], "batch long, folder string")
-         .coalesce(1).write.json(f"{self.path}/_commits/{batch_id:012d}"))
+        changes.unpersist()
+        self._record(batch_id, folder)
 
     def read(self) -> DataFrame:
         table = self.latest()
@@ -90,6 +101,5 @@ class BatchLog:
         if folder is None:
             folder = f"b{batch_id:012d}-{uuid.uuid4().hex[:8]}"
             rows.write.parquet(f"{self.path}/{folder}")
-            (self.spark.createDataFrame([(batch_id, folder)], "batch long, folder string")
-             .coalesce(1).write.json(f"{self.path}/_commits/{batch_id:012d}"))
+            self._markers._record(batch_id, folder)
         return self.spark.read.parquet(f"{self.path}/{folder}")
