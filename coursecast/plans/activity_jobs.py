@@ -114,7 +114,14 @@ def ingest_events(spark: SparkSession, activity: DataFrame, enrollments: DataFra
         return df.join(seen, "event_id", "left_anti")
 
     valid = act.validated_events(activity, enrollments)
-    new_rows(valid, events_path).write.mode("append").partitionBy("day").parquet(events_path)
+    # Cluster rows by day and a hash bucket of the event: a day lands in few
+    # files, and with many shuffle partitions a busy day still spreads over
+    # several tasks (buckets per day grow with the cluster's shuffle width).
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    buckets = max(1, n // 8)
+    (new_rows(valid, events_path)
+     .repartition(n, "day", F.pmod(F.xxhash64("event_id"), F.lit(buckets)))
+     .write.mode("append").partitionBy("day").parquet(events_path))
     bad = act.quarantined_events(activity, enrollments)
     new_rows(bad, quarantine_path).write.mode("append").parquet(quarantine_path)
     return spark.read.parquet(events_path).select(*INGEST_COLUMNS)
