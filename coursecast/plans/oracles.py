@@ -14,6 +14,7 @@ from importlib import resources
 VALID_ROWS = "valid_rows"
 CLEAN_LOG = "clean_log"
 VALID_EVENTS = "valid_events"
+HOLDOUT_MODELS = "holdout_models"
 
 # query name -> shared definitions it needs (None: a standalone statement)
 ORACLES = {
@@ -43,8 +44,15 @@ ORACLES = {
     "daily_active_users": VALID_EVENTS,
     "top_modules_by_course": VALID_EVENTS,
     "late_arrival_report": None,
+    "gaussian_nb": HOLDOUT_MODELS,
+    "nb_holdout_report": HOLDOUT_MODELS,
+    "knn_classify": HOLDOUT_MODELS,
 }
 
+# shared definitions made of several files: valid rows, the 20 selected
+# features, the 70/30 split and the naive Bayes model fitted on it
+SHARED_PARTS = {HOLDOUT_MODELS: ["valid_rows", "selected_features"]}
+
 
 def sql_text(name: str) -> str:
     return resources.files("coursecast.plans").joinpath("sql", f"{name}.sql").read_text()
@@ -61,9 +69,13 @@ def compose(shared: str | None, statement: str) -> str:
     return f"WITH {shared}\n{body}"
 
 
+def shared_text(shared: str) -> str:
+    return ",\n".join(sql_text(part).rstrip() for part in SHARED_PARTS.get(shared, [shared]))
+
+
 def oracle_sql(name: str) -> str:
     shared = ORACLES[name]
-    return compose(sql_text(shared) if shared else None, sql_text(name))
+    return compose(shared_text(shared) if shared else None, sql_text(name))
 
 
 def oracle_queries() -> dict[str, str]:
