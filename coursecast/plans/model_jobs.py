@@ -210,3 +210,48 @@ def indexed_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     return decoded.select(ID, LABEL, F.col("indexedLabel").alias("indexed_label"),
                           vector_to_array("probability")[one].alias("prob_1"),
                           "prediction", "predicted_label")
+
+
+# ------------------------------------------------------------ explanations
+
+def forest_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gini importance of each feature in the fixed forest (trees' impurity
+    decrease per feature, normalised to sum to 1), with its rank."""
+    model, _, _ = _fixed_forest(spark, data_dir)
+    imp = model.featureImportances.toArray()
+    rows = [(f, i, float(imp[i])) for i, f in enumerate(FEATURES)]
+    ranked = sorted(rows, key=lambda r: (-r[2], r[1]))
+    return spark.createDataFrame([(f, i, w, k + 1) for k, (f, i, w) in enumerate(ranked)],
+                                 "feature string, position int, importance double, rank int")
+
+
+def course_risk_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per course: enrollments without an outcome, scored by the fixed forest
+    trained on all valid labeled rows, and the share predicted to drop out.
+
+    The enrollments' features are built from the raw activity log, so the
+    report follows the courses as they run."""
+    from coursecast.plans.activity_jobs import prepared
+    from coursecast.operators import features as fe
+
+    model = trees.fit_forest(labeled(spark, data_dir), FEATURES, **trees.FIXED_FOREST)
+    p = prepared(spark, data_dir)
+    open_rows = fe.feature_matrix(p, labeled=False)
+    votes = _hard_vote(spark, model, open_rows, [ID])
+    n = float(model.getNumTrees)
+    scored = votes.join(p.enrollments.select(ID, "course_id"), ID)
+    return scored.groupBy("course_id").agg(
+        F.count("*").alias("n_enrollments"),
+        F.count_if(F.col("votes_1") / n > 0.5).alias("n_predicted_dropouts"),
+        F.avg((F.col("votes_1") / n > 0.5).cast("double")).alias("predicted_dropout_rate"),
+        F.avg(F.col("votes_1") / n).alias("mean_dropout_vote"))
+
+
+def calibration_curve(spark: SparkSession, data_dir: str, bins: int = 10) -> DataFrame:
+    """Naive Bayes holdout probabilities in equal-width bins: rows, mean
+    predicted probability and observed dropout rate per bin."""
+    scored = gaussian_nb(spark, data_dir)
+    b = F.least(F.floor(F.col("prob_1") * bins), F.lit(bins - 1)).cast("int")
+    return scored.groupBy(b.alias("bin")).agg(
+        F.count("*").alias("n"), F.avg("prob_1").alias("mean_probability"),
+        F.avg("label").alias("observed_rate"))
