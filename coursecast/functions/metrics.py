@@ -138,7 +138,8 @@ def roc_curve(df: DataFrame, label: str = "label", score: str = "score",
 
     A row counts as positive when its score is >= the threshold.
     """
-    counts = _score_counts(df, label, score, group_cols)
+    # one row per (group, distinct score); read several times below, so kept
+    counts = _score_counts(df, label, score, group_cols).persist()
     cum = running_totals(counts, list(group_cols), "threshold", ["pos", "neg"], descending=True)
     totals = counts.groupBy(*group_cols).agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"))
     joined = cum.join(totals, list(group_cols)) if group_cols else cum.crossJoin(F.broadcast(totals))

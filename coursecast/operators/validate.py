@@ -48,11 +48,24 @@ def validation_report(df: DataFrame, features: list[str] = FEATURES,
             .select(ID, "n_copies", F.col("reason").isNull().alias("valid"), "reason"))
 
 
+def pushable_validity(features: list[str] = FEATURES, label: str | None = LABEL) -> Column:
+    """The validity test as plain range predicates that Parquet can use to skip
+    row groups: ``0 <= x < inf`` rejects null, NaN (which Spark orders above
+    infinity), negative and infinite values at once."""
+    cond = F.lit(True)
+    for c in features:
+        cond = cond & (F.col(c) >= 0) & (F.col(c) < float("inf"))
+    if label is not None:
+        cond = cond & F.col(label).isin(0.0, 1.0)
+    return cond
+
+
 def valid_rows(df: DataFrame, features: list[str] = FEATURES,
                label: str | None = LABEL) -> DataFrame:
     """Valid rows, one per enrollment (the modelling input)."""
     cols = [ID, *([label] if label else []), *features]
     return (df.select(*cols)
+            .where(pushable_validity(features, label))
             .where(failure_reason(features, label).isNull())
             .dropDuplicates([ID]))
 

@@ -23,10 +23,17 @@ def unlabeled(spark: SparkSession, data_dir: str) -> DataFrame:
     return valid_unlabeled(read_table(spark, data_dir, "features_unlabeled"))
 
 
+def shared_labeled(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid labeled rows, persisted: feature selection, the split and the
+    models of one job read the same copy instead of re-reading and
+    re-validating the table.  Spark's cache manager matches identical plans,
+    so every caller shares one cached copy."""
+    return labeled(spark, data_dir).persist()
+
+
 def split_labeled(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """(train, holdout) parts of the valid labeled rows; persisted, since every
-    model reads them several times."""
-    v = holdout_split(labeled(spark, data_dir)).persist()
+    """(train, holdout) parts of the valid labeled rows."""
+    v = holdout_split(shared_labeled(spark, data_dir))
     train = v.where(F.col("split") == "train").drop("bucket", "split")
     hold = v.where(F.col("split") == "holdout").drop("bucket", "split")
     return train, hold

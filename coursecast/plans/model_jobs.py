@@ -13,7 +13,7 @@ from coursecast.operators import knn, lda, naive_bayes as nb, trees
 from coursecast.operators.transforms import (apply_scaling, feature_vector, fit_label_indexer,
                                              scaling_stats)
 from coursecast.operators.validate import quarantined_rows
-from coursecast.plans.common import best_features, labeled, split_labeled, unlabeled
+from coursecast.plans.common import best_features, labeled, shared_labeled, split_labeled, unlabeled
 from coursecast.schema import FEATURES, ID, LABEL
 from coursecast.sources.tables import read_table
 from coursecast.storage import run_folder
@@ -26,7 +26,7 @@ K_NEIGHBOURS = 50
 def knn_classify(spark: SparkSession, data_dir: str) -> DataFrame:
     """Holdout rows voted by their 50 nearest training rows on the 20 best features."""
     train, hold = split_labeled(spark, data_dir)
-    feats = best_features(labeled(spark, data_dir))
+    feats = best_features(shared_labeled(spark, data_dir))
     votes = knn.knn_vote(train, hold, feats, K_NEIGHBOURS)
     return hold.select(ID, LABEL).join(votes, ID).select(ID, LABEL, "votes_1", "prediction")
 
@@ -34,7 +34,7 @@ def knn_classify(spark: SparkSession, data_dir: str) -> DataFrame:
 def scaled_knn(spark: SparkSession, data_dir: str) -> DataFrame:
     """As knn_classify, after standardizing with training-row statistics."""
     train, hold = split_labeled(spark, data_dir)
-    feats = best_features(labeled(spark, data_dir))
+    feats = best_features(shared_labeled(spark, data_dir))
     stats = scaling_stats(train, feats).first().asDict()
     votes = knn.knn_vote(apply_scaling(train, stats, feats), apply_scaling(hold, stats, feats),
                          feats, K_NEIGHBOURS)
@@ -54,14 +54,14 @@ def knn_score_unlabeled(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lda_classify(spark: SparkSession, data_dir: str) -> DataFrame:
     train, hold = split_labeled(spark, data_dir)
-    feats = best_features(labeled(spark, data_dir))
+    feats = best_features(shared_labeled(spark, data_dir))
     model = lda.fit_lda(train, feats)
     return lda.predict_lda(hold, model).select(ID, LABEL, "score", "prediction")
 
 
 def gaussian_nb(spark: SparkSession, data_dir: str) -> DataFrame:
     train, hold = split_labeled(spark, data_dir)
-    feats = best_features(labeled(spark, data_dir))
+    feats = best_features(shared_labeled(spark, data_dir))
     model = nb.fit_gaussian_nb(train, feats)
     return nb.predict_nb(hold, model).select(ID, LABEL, "prob_1", "prediction")
 
@@ -97,7 +97,7 @@ def lda_holdout_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def decision_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     """One fully grown Gini tree on the 20 best features."""
     train, hold = split_labeled(spark, data_dir)
-    feats = best_features(labeled(spark, data_dir))
+    feats = best_features(shared_labeled(spark, data_dir))
     model = trees.fit_tree(train, feats)
     return (model.transform(trees.assemble(hold, feats))
             .select(ID, LABEL, F.col("prediction").cast("double")))

@@ -29,7 +29,7 @@ from coursecast.operators.moments import Moments, grouped_moments
 from coursecast.operators.selection import chi2_scores_without_fold, rank_features
 from coursecast.operators.splits import random_folds, stratified_folds
 from coursecast.operators.transforms import apply_scaling
-from coursecast.plans.common import K_BEST, best_features, labeled, split_labeled
+from coursecast.plans.common import K_BEST, best_features, labeled, shared_labeled, split_labeled
 from coursecast.plans.model_jobs import K_NEIGHBOURS, indexed_inputs
 from coursecast.schema import FEATURES, ID, LABEL
 from coursecast.storage import run_folder
