@@ -18,3 +18,16 @@ def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
     """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df``."""
     n = df.count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+def side_by_side(*frames: DataFrame) -> DataFrame:
+    """Place single-row aggregates next to each other in one row.
+
+    Each frame is an aggregate without grouping (exactly one row); they are
+    joined on a constant key, so the result is one row as well.
+    """
+    key = "__row"
+    out = frames[0].withColumn(key, F.lit(0))
+    for f in frames[1:]:
+        out = out.join(F.broadcast(f.withColumn(key, F.lit(0))), key)
+    return out.drop(key)

@@ -142,7 +142,11 @@ def roc_curve(df: DataFrame, label: str = "label", score: str = "score",
     counts = _score_counts(df, label, score, group_cols).persist()
     cum = running_totals(counts, list(group_cols), "threshold", ["pos", "neg"], descending=True)
     totals = counts.groupBy(*group_cols).agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"))
-    joined = cum.join(totals, list(group_cols)) if group_cols else cum.crossJoin(F.broadcast(totals))
+    if group_cols:
+        joined = cum.join(totals, list(group_cols))
+    else:  # one row of class totals, attached to every threshold
+        joined = cum.withColumn("__all", F.lit(0)).join(
+            F.broadcast(totals.withColumn("__all", F.lit(0))), "__all").drop("__all")
     return joined.select(
         *group_cols, "threshold",
         F.col("cum_pos").alias("tp"), F.col("cum_neg").alias("fp"),

@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from coursecast.functions.joins import side_by_side
 from coursecast.operators import selection, splits, stats, transforms
 from coursecast.operators.validate import quarantined_rows, validation_report, valid_labeled
 from coursecast.plans.common import K_BEST, best_features, labeled, unlabeled
@@ -32,8 +33,8 @@ def matrix_shape(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows of the valid labeled table and the number of features kept."""
     v = labeled(spark, data_dir)
     kept = selection.select_k_best(v, K_BEST)
-    return v.agg(F.count("*").alias("n_rows")).crossJoin(
-        kept.agg(F.count("*").cast("int").alias("n_features")))
+    return side_by_side(v.agg(F.count("*").alias("n_rows")),
+                        kept.agg(F.count("*").cast("int").alias("n_features")))
 
 
 def holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coursecast.functions import metrics
+from coursecast.functions.joins import side_by_side
 from coursecast.operators import knn, lda, naive_bayes as nb, trees
 from coursecast.operators.transforms import (apply_scaling, feature_vector, fit_label_indexer,
                                              scaling_stats)
@@ -81,7 +82,7 @@ def holdout_report(scored: DataFrame, score: str) -> DataFrame:
     acc = metrics.accuracy(scored).select(F.col("n").alias("n_holdout"), "accuracy")
     auc = metrics.roc_auc(scored, score=score)
     mcc = metrics.matthews_correlation(scored)
-    return acc.crossJoin(auc).crossJoin(mcc)
+    return side_by_side(acc, auc, mcc)
 
 
 def nb_holdout_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coursecast.functions import metrics
+from coursecast.functions.joins import side_by_side
 from coursecast.operators import knn, lda, naive_bayes as nb, trees
 from coursecast.operators.moments import Moments, grouped_moments
 from coursecast.operators.selection import chi2_scores_without_fold, rank_features
@@ -256,6 +257,6 @@ def tuned_forest_report(spark: SparkSession, data_dir: str) -> DataFrame:
                            F.col("predicted_label").cast("double").alias("prediction"))
     auc = metrics.roc_auc(scored, score="prob_1")
     mcc = metrics.matthews_correlation(scored)
-    head = spark.createDataFrame([(int(best["num_trees"]), int(best["max_depth"]))],
-                                 "num_trees int, max_depth int")
-    return head.crossJoin(auc).crossJoin(mcc)
+    return side_by_side(auc, mcc).select(
+        F.lit(int(best["num_trees"])).alias("num_trees"),
+        F.lit(int(best["max_depth"])).alias("max_depth"), "auc", "mcc", "abs_mcc")

@@ -85,3 +85,7 @@ def test_grid_search_laws(spark, data_root):
                                         depths=[1, 3])[0].collect()
     assert len(search) == 4
     assert all(r["mean_auc"] is None or 0.0 <= r["mean_auc"] <= 1.0 for r in search)
+    # Dropping out is the majority class, so its text label gets index 0; the
+    # search must still score the probability of dropping out, not of staying,
+    # or the ranking of grid points would be inverted.
+    assert max(r["mean_auc"] for r in search if r["mean_auc"] is not None) > 0.5
