@@ -3,40 +3,45 @@
 Labeled lines hold ``enrollment_id, label`` and the 50 features; unlabeled
 lines hold ``enrollment_id`` and the 50 features.  The reader is strict: a
 line with the wrong number of fields, an empty field, non-numeric text, NaN
-or infinity anywhere fails the whole job.  The check is computed from the
-full line text, so it runs even when the caller selects only some columns
-(column pruning cannot skip it).  An id written as ``1.0`` is accepted.
+or infinity anywhere fails the whole job.  It is Spark's CSV source with
+every field typed as text plus a guard over all fields and the
+malformed-record column, so column pruning cannot skip the check when the
+caller selects only some columns.  An id written as ``1.0`` is accepted.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from coursecast.schema import FEATURES, ID, LABEL
 
+_MALFORMED = "_malformed_line"
+
 
 def _scan(spark: SparkSession, path: str, names: list[str]) -> DataFrame:
-    width = len(names)
-    lines = spark.read.text(path)
-    fields = F.split(F.col("value"), ",", -1)
-    values = F.transform("__f", lambda f: F.trim(f).try_cast("double"))
-    bad = (
-        (F.size("__f") != width)
-        | F.exists("__f", lambda f: F.trim(f) == "")
-        | F.exists("__v", lambda v: v.isNull() | F.isnan(v) | v.isin(float("inf"), float("-inf")))
-        | (F.col("__v")[0] != F.floor(F.col("__v")[0]))
-    )
-    checked = (lines.select(fields.alias("__f"))
-               .withColumn("__v", values)
-               .withColumn("__guard", F.when(bad, F.raise_error(
-                   F.concat(F.lit("malformed line in "), F.lit(path), F.lit(": "),
-                            F.array_join("__f", ","))))))
-    out = [F.col("__v")[0].cast("bigint").alias(names[0])]
-    out += [F.col("__v")[i].alias(names[i]) for i in range(1, width)]
-    # The guard is filtered on, so it is evaluated for every line before any
-    # value is returned, whichever columns the caller keeps.
-    return checked.where(F.col("__guard").isNull()).select(*out)
+    # Every field is read as text first, so that empty, non-numeric and
+    # non-finite values can be told apart; Spark's CSV reader puts a line with
+    # the wrong number of fields into the malformed-record column.
+    schema = StructType([StructField(n, StringType()) for n in names]
+                        + [StructField(_MALFORMED, StringType())])
+    raw = (spark.read.schema(schema)
+           .option("mode", "PERMISSIVE")
+           .option("columnNameOfCorruptRecord", _MALFORMED)
+           .csv(path))
+    values = {n: F.trim(F.col(n)).try_cast("double") for n in names}
+    bad = F.col(_MALFORMED).isNotNull()
+    for n, v in values.items():
+        bad = bad | F.col(n).isNull() | v.isNull() | F.isnan(v) | v.isin(float("inf"), float("-inf"))
+    ident = values[names[0]]
+    bad = bad | (ident != F.floor(ident))
+    guard = F.when(bad, F.raise_error(F.concat(F.lit(f"malformed line in {path}: "),
+                                               F.concat_ws(",", *[F.col(n) for n in names]))))
+    # The guard reads every field and the malformed-record column and is
+    # filtered on, so it runs for every line whichever columns the caller keeps.
+    out = [ident.cast("bigint").alias(names[0])] + [values[n].alias(n) for n in names[1:]]
+    return raw.where(guard.isNull()).select(*out)
 
 
 def scan_labeled_csv(spark: SparkSession, path: str) -> DataFrame:
