@@ -13,7 +13,6 @@ from coursecast.functions import metrics, prefix
 from coursecast.operators.splits import holdout_split, random_folds, stratified_folds
 from coursecast.plans import activity_jobs
 from coursecast.plans.common import labeled
-from coursecast.schema import FEATURES
 from coursecast.sources.csv_layout import scan_labeled_csv, scan_unlabeled_csv, write_layout_csv
 from coursecast.storage import run_folder
 
