@@ -47,8 +47,12 @@ ORACLES = {
     "gaussian_nb": HOLDOUT_MODELS,
     "nb_holdout_report": HOLDOUT_MODELS,
     "knn_classify": HOLDOUT_MODELS,
+    "refresh_feature_table": CLEAN_LOG,
 }
 
+# queries whose result is stated by another query's statement
+SAME_AS = {"refresh_feature_table": "feature_matrix"}
+
 # shared definitions made of several files: valid rows, the 20 selected
 # features, the 70/30 split and the naive Bayes model fitted on it
 SHARED_PARTS = {HOLDOUT_MODELS: ["valid_rows", "selected_features"]}
@@ -75,7 +79,7 @@ def shared_text(shared: str) -> str:
 
 def oracle_sql(name: str) -> str:
     shared = ORACLES[name]
-    return compose(shared_text(shared) if shared else None, sql_text(name))
+    return compose(shared_text(shared) if shared else None, sql_text(SAME_AS.get(name, name)))
 
 
 def oracle_queries() -> dict[str, str]:

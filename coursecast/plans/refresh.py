@@ -74,3 +74,21 @@ def refresh_feature_table(spark: SparkSession, tables: CourseTables, store: str,
         done += 1
     log.unpersist()
     return table.read()
+
+
+def refresh_feature_table_job(spark: SparkSession, data_dir: str,
+                              days_per_batch: int = 7) -> DataFrame:
+    """Backfill job: merge the whole activity history of ``data_dir`` into a
+    new stored table, a week of arrival days per batch.
+
+    A backfill replays months of arrivals; merging a week per batch keeps the
+    number of feature rebuilds small, and the stored table is the same for any
+    batch boundaries.  Daily runs call ``refresh_feature_table`` with one day
+    per batch on the same store.
+    """
+    from coursecast.sources.tables import load_course_tables
+    from coursecast.storage import run_folder
+
+    return refresh_feature_table(spark, load_course_tables(spark, data_dir),
+                                 run_folder(spark, "refresh_feature_table"),
+                                 days_per_batch=days_per_batch)

@@ -6,12 +6,13 @@ from __future__ import annotations
 import pytest
 
 from coursecast.compare import diff_rows
-from coursecast.plans import activity_jobs, feature_table_jobs, model_jobs
+from coursecast.plans import activity_jobs, feature_table_jobs, model_jobs, refresh
 from coursecast.plans.oracles import ORACLES, oracle_sql
 from tests.conftest import duck_for
 
 JOBS = {name: getattr(activity_jobs, name, None) or getattr(feature_table_jobs, name, None)
-        or getattr(model_jobs, name) for name in ORACLES}
+        or getattr(model_jobs, name, None) for name in ORACLES}
+JOBS["refresh_feature_table"] = refresh.refresh_feature_table_job
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
