@@ -27,6 +27,8 @@ def spark() -> SparkSession:
     session = (SparkSession.builder.master("local[*]")
                .appName("coursecast-tests")
                .config("spark.sql.shuffle.partitions", "8")
+               .config("spark.driver.memory", "4g")
+               .config("spark.sql.ui.retainedExecutions", "50")
                .config("spark.ui.enabled", "false")
                .config("spark.ui.showConsoleProgress", "false")
                .config("spark.sql.session.timeZone", "UTC")
