@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coursecast.llm import curriculum, secrets, virtual_slots
+from coursecast.llm import (curriculum, decontamination, language_id, pivot_search, secrets,
+                            simhash, virtual_slots)
 from coursecast.llm.written import written
 from coursecast.sources.tables import read_table
 from coursecast.storage import run_folder
@@ -37,9 +38,43 @@ def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", "source", curriculum.word_count("text").alias("size")), "mix-sizes")
     mix = curriculum.mixed(sizes, curriculum.cycled_weights(sizes))
     return mix.select("doc_id", "size", "source_size", "target", "taken", "source", "due").orderBy(
-        F.asc_nulls_last(F.get("due", F.lit(0))))
+        F.asc_nulls_last(F.get("due", F.lit(0))), "doc_id")
 
 
 def find_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Credential-like spans of every document, live ones told from examples."""
     return secrets.span_report(secrets.scanned(read_table(spark, data_dir, "documents")))
+
+
+def find_benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words of every document that repeat ten words of a benchmark item."""
+    found = decontamination.judged(decontamination.searched(
+        read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"),
+        keep=["doc_id"]))
+    ids = F.array_join(F.array_sort(F.col("items").cast("array<string>")), ",")
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                        F.sha2(ids, 256).alias("items_sha256"), "contaminated", "matches")
+
+
+def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of every document.  Every fifth document by hash is held out from
+    training, to measure accuracy on."""
+    docs = read_table(spark, data_dir, "documents").withColumn(
+        "held_out", F.crc32(F.col("doc_id").cast("string")) % 5 == 0)
+    models = language_id.trained(docs.where(~F.col("held_out")))
+    return language_id.identified(docs, models, keep=["doc_id", "held_out"])
+
+
+def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprint and near-duplicate group of every document."""
+    found = simhash.grouped(read_table(spark, data_dir, "documents"))
+    return found.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"),
+                        "component_id")
+
+
+def search_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five highest inner products of every fiftieth embedding with all others."""
+    vectors = read_table(spark, data_dir, "embeddings").select(
+        "vec_id", pivot_search.whole_numbers("embedding", 256).alias("vector"))
+    table, width = pivot_search.pivot_table(vectors)
+    return pivot_search.nearest(table, width, F.col("vec_id") % 50 == 0)
