@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coursecast.llm import (curriculum, decontamination, language_id, pivot_search, secrets,
-                            simhash, virtual_slots)
+from coursecast.llm import (curriculum, decontamination, language_id, parsed_repeats,
+                            phrase_automata, pivot_search, secrets, simhash, virtual_slots)
 from coursecast.llm.written import written
 from coursecast.sources.tables import read_table
 from coursecast.storage import run_folder
@@ -78,3 +78,18 @@ def search_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
         "vec_id", pivot_search.whole_numbers("embedding", 256).alias("vector"))
     table, width = pivot_search.pivot_table(vectors)
     return pivot_search.nearest(table, width, F.col("vec_id") % 50 == 0)
+
+
+def remove_repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without byte strings of 400 that recur."""
+    found = parsed_repeats.without_repeats(read_table(spark, data_dir, "documents"), length=400)
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, r: n + r["end"] - r["first"])
+    return found.select("doc_id", "n_bytes", removed.alias("n_removed"),
+                        F.size("removed").cast("long").alias("n_spans"),
+                        F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without passages of 35 words that recur."""
+    found = phrase_automata.without_repeats(read_table(spark, data_dir, "documents"), length=35)
+    return found.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))

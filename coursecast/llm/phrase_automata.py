@@ -1,0 +1,101 @@
+"""Removal of repeated passages with Aho-Corasick automata of recurring phrases.
+
+Every passage has a leading phrase: of the short phrases in it, the one with the
+least hash.  Two equal passages have the same one, so only passages whose leading
+phrase recurs in the collection can recur.  Recurring phrases are confirmed first.
+Then each shard of documents compiles the confirmed phrases that it holds into an
+automaton over words and streams its documents through it, which locates every
+occurrence.  The passages around those places are compared across all shards.
+
+Words are separated by ASCII white space and compared as they are.  Null and empty
+texts have none.  Repeated rows repeat each other.  An empty table gives an empty
+result.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import ahocorasick
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+from coursecast.llm.recurrence import Keys, Pack, anchors, covered, opened, packed, recurring, sliced
+from coursecast.llm.text_arrays import WHITE_SPACE, Hasher, word_codes, words
+
+
+class _Shard:
+    """The words of a pack and the leading phrase of each passage."""
+
+    def __init__(self, pack: Pack, length: int):
+        self.length, self.phrase = length, max(1, length // 3)
+        self.begin, self.end, self.first = words(pack.data, pack.offsets, ~WHITE_SPACE)
+        self.codes = word_codes(pack.data, self.begin, self.end)
+        self.hasher = Hasher(self.codes)
+        self.starts, self.lead = anchors(self.hasher.windows(self.phrase), self.first, length,
+                                         length - self.phrase + 1)
+        self.places = np.unique(self.lead)
+
+    def phrases(self) -> Keys:
+        return Keys.of(self.hasher.stretch(self.places, self.places + self.phrase))
+
+    def located(self, answers: list | None) -> np.ndarray:
+        """For every word, whether a confirmed phrase begins there."""
+        phrases = self.phrases()
+        confirmed = self.places[phrases.answered(answers) > 0]
+        found = np.zeros(len(self.codes), bool)
+        if not len(confirmed):
+            return found
+        ids = np.unique(self.codes, return_inverse=True)[1].tolist()
+        automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH, ahocorasick.KEY_SEQUENCE)
+        for place in confirmed.tolist():
+            automaton.add_word(tuple(ids[place : place + self.phrase]))
+        automaton.make_automaton()
+        ends = np.fromiter((end for end, _ in automaton.iter(tuple(ids))), np.int64)
+        found[ends - self.phrase + 1] = True
+        return found
+
+    def passages(self, answers: list | None) -> tuple[np.ndarray, Keys]:
+        """Starts of the passages led by a located phrase, and their keys."""
+        starts = self.starts[self.located(answers)[self.lead]]
+        return starts, Keys.of(self.hasher.stretch(starts, starts + self.length))
+
+
+def without_repeats(docs: DataFrame, length: int = 35) -> DataFrame:
+    """``doc_id``, ``n_words``, ``n_removed`` and ``kept`` (the other words, joined
+    by a space, as UTF-8) of every document.
+
+    Removes each word of a passage of ``length`` words that starts anywhere else
+    in the collection too, in the same document or another.
+    """
+
+    def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for pack, more in opened(batch):
+                shard = _Shard(pack, length)
+                starts, keys = shard.passages(more["phrases"])
+                again = starts[keys.answered(more["passages"]) > 0]
+                gone = covered(len(shard.codes), again, again + length)
+                count = np.concatenate([[0], np.cumsum(gone)])[shard.first]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(pack.ids, pa.int64()), pa.array(np.diff(shard.first)),
+                     pa.array(np.diff(count)), _joined(pack, shard, ~gone)],
+                    ["doc_id", "n_words", "n_removed", "kept"])
+
+    packs = recurring(packed(docs), lambda pack, _: _Shard(pack, length).phrases(), 1, "phrases")
+    passages = recurring(packs, lambda pack, more: _Shard(pack, length).passages(more["phrases"])[1],
+                         1, "passages")
+    return passages.mapInArrow(remove, "doc_id bigint, n_words bigint, n_removed bigint, kept binary")
+
+
+def _joined(pack: Pack, shard: _Shard, kept: np.ndarray) -> pa.Array:
+    """The kept words of every document, joined by a space."""
+    begin, end = shard.begin[kept], shard.end[kept]
+    doc = np.searchsorted(pack.offsets, begin, side="right") - 1
+    spaced = end[:-1][doc[1:] == doc[:-1]]  # the byte after a word that another one follows
+    text = pack.data.copy()
+    text[spaced] = 0x20
+    held = covered(len(text), begin, end)
+    held[spaced] = True
+    return sliced(text, held, pack.offsets)
