@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 
 from coursecast.llm.recurrence import Keys, Pack, anchors, covered, opened, packed, recurring, sliced
 from coursecast.llm.text_arrays import WHITE_SPACE, Hasher, word_codes, words
+from coursecast.llm.written import written
 
 
 class _Shard:
@@ -56,9 +57,11 @@ class _Shard:
         found[ends - self.phrase + 1] = True
         return found
 
-    def passages(self, answers: list | None) -> tuple[np.ndarray, Keys]:
-        """Starts of the passages led by a located phrase, and their keys."""
-        starts = self.starts[self.located(answers)[self.lead]]
+    def passages(self, places: bytes) -> tuple[np.ndarray, Keys]:
+        """Starts of the passages led by a located phrase, and their keys.
+        ``places`` has a bit per word, set where such a phrase begins."""
+        located = np.unpackbits(np.frombuffer(places, np.uint8), count=len(self.codes)).astype(bool)
+        starts = self.starts[located[self.lead]]
         return starts, Keys.of(self.hasher.stretch(starts, starts + self.length))
 
 
@@ -70,11 +73,19 @@ def without_repeats(docs: DataFrame, length: int = 35) -> DataFrame:
     in the collection too, in the same document or another.
     """
 
+    def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i, (pack, more) in enumerate(opened(batch)):
+                places = np.packbits(_Shard(pack, length).located(more["phrases"])).tobytes()
+                yield pa.RecordBatch.from_arrays(
+                    [*batch.select(columns).slice(i, 1).columns, pa.array([places], pa.binary())],
+                    [*columns, "places"])
+
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for pack, more in opened(batch):
                 shard = _Shard(pack, length)
-                starts, keys = shard.passages(more["phrases"])
+                starts, keys = shard.passages(more["places"])
                 again = starts[keys.answered(more["passages"]) > 0]
                 gone = covered(len(shard.codes), again, again + length)
                 count = np.concatenate([[0], np.cumsum(gone)])[shard.first]
@@ -83,8 +94,13 @@ def without_repeats(docs: DataFrame, length: int = 35) -> DataFrame:
                      pa.array(np.diff(count)), _joined(pack, shard, ~gone)],
                     ["doc_id", "n_words", "n_removed", "kept"])
 
-    packs = recurring(packed(docs), lambda pack, _: _Shard(pack, length).phrases(), 1, "phrases")
-    passages = recurring(packs, lambda pack, more: _Shard(pack, length).passages(more["phrases"])[1],
+    stored = packed(docs)
+    columns = stored.columns
+    confirmed = recurring(stored, lambda pack, _: _Shard(pack, length).phrases(), 1, "phrases")
+    shards = written(confirmed.mapInArrow(
+        locate, "pack bigint, ids array<bigint>, offsets array<bigint>, data binary, places binary"),
+        "phrase-places")
+    passages = recurring(shards, lambda pack, more: _Shard(pack, length).passages(more["places"])[1],
                          1, "passages")
     return passages.mapInArrow(remove, "doc_id bigint, n_words bigint, n_removed bigint, kept binary")
 
