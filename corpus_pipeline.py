@@ -21,11 +21,16 @@ from coursecast.storage import run_folder
 SHARDS = 8
 
 
+def _renamed(docs: DataFrame) -> tuple[DataFrame, str]:
+    """``docs`` with numbered columns, which clash with no result, and the text's name."""
+    return docs.toDF(*[f"c{i}" for i in range(len(docs.columns))]), f"c{docs.columns.index('text')}"
+
+
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drops documents in which no language can be told."""
-    whole = docs.select(F.struct("*").alias("document"), "text")
-    found = language_id.identified(whole, language_id.trained(docs), keep=["document"])
-    return found.where(F.col("lang_pred") != language_id.UNKNOWN).select("document.*")
+    plain, text = _renamed(docs)
+    found = language_id.identified(plain, language_id.trained(docs), text=text)
+    return found.where(F.col("lang_pred") != language_id.UNKNOWN).select(*plain.columns).toDF(*docs.columns)
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -38,8 +43,9 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drops documents that repeat a passage of the benchmark."""
-    whole = docs.select(F.struct("*").alias("document"), "text")
-    return decontamination.clean(whole, read_table(spark, data_dir, "benchmark")).select("document.*")
+    plain, text = _renamed(docs)
+    benchmark = read_table(spark, data_dir, "benchmark")
+    return decontamination.clean(plain, benchmark, text=text).toDF(*docs.columns)
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -27,11 +27,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
 from coursecast.llm.text_arrays import BYTE_CODES, Hasher, pieces, text_bytes, word_codes, words
+from coursecast.llm.written import with_bounded_batches
 
 WINDOW = 10
 #: Bytes of benchmark text searched in one pass.
 BLOCK_BYTES = 32_000_000
-_PIECE = 4_000_000
+_PIECE = 1_000_000
 _byte = np.arange(256)
 _IN_WORD = (((_byte >= 0x30) & (_byte <= 0x39)) | ((_byte >= 0x41) & (_byte <= 0x5A))
             | ((_byte >= 0x61) & (_byte <= 0x7A)) | (_byte >= 0x80))
@@ -193,7 +194,7 @@ def searched(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, text:
     """
     names = [f.name for f in RESULTS]
     kept = [c for c in (keep or docs.columns) if c not in names]
-    passed = docs.select(*dict.fromkeys([*kept, text]))
+    passed = with_bounded_batches(docs).select(*dict.fromkeys([*kept, text]))
     fields = passed.schema.fields
     for items in _blocks(benchmark, window):
         shared = docs.sparkSession.sparkContext.broadcast(items)
@@ -228,6 +229,7 @@ def judged(found: DataFrame) -> DataFrame:
             .withColumn("contaminated", F.col("n_hit") > 0))
 
 
-def clean(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+def clean(docs: DataFrame, benchmark: DataFrame, text: str = "text") -> DataFrame:
     """``docs`` without the documents that repeat a benchmark window."""
-    return judged(searched(docs, benchmark)).where(~F.col("contaminated")).select(*docs.columns)
+    found = judged(searched(docs, benchmark, text=text))
+    return found.where(~F.col("contaminated")).select(*docs.columns)

@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from coursecast.llm.text_arrays import pieces, text_bytes
+from coursecast.llm.written import with_bounded_batches
 
 UNKNOWN = "und"
 #: Training sample: documents per language and characters of each.
@@ -38,7 +39,7 @@ SAMPLE_CHARS = 4000
 LEAST_SEEN = 4
 SYMBOLS = 128
 _ORDERS = 3
-_PIECE = 2_000_000
+_PIECE = 500_000
 
 
 def _symbols() -> np.ndarray:
@@ -76,7 +77,12 @@ def counted(texts: list[str]) -> bytes:
     return np.concatenate([grams, counts]).astype("<i8").tobytes()
 
 
-@lru_cache(maxsize=256)
+@lru_cache(maxsize=1)
+def _tables(models: tuple[bytes, ...]) -> list[tuple[np.ndarray, np.ndarray]]:
+    """The trees of all languages, kept for a worker's next batch."""
+    return [_costs(packed) for packed in models]
+
+
 def _costs(packed: bytes) -> tuple[np.ndarray, np.ndarray]:
     """The frozen tree: the node of every context, and each node's bits per symbol."""
     grams, counts = np.frombuffer(packed, "<i8").reshape(2, -1)
@@ -112,8 +118,7 @@ def code_lengths(texts: pa.Array, models: list[bytes]) -> np.ndarray:
         filled = np.flatnonzero(np.diff(offsets[a : b + 1]))
         if not len(filled):
             continue
-        for m, packed in enumerate(models):
-            nodes, costs = _costs(packed)
+        for m, (nodes, costs) in enumerate(_tables(tuple(models))):
             each = costs[nodes[context] * SYMBOLS + now]
             bits[a + filled, m] = np.add.reduceat(each, offsets[a + filled] - offsets[a], dtype=np.float64)
     return bits
@@ -144,7 +149,8 @@ def identified(docs: DataFrame, models: list[tuple[str, bytes]], text: str = "te
     shared = docs.sparkSession.sparkContext.broadcast(models)
     kept = [c for c in (keep or docs.columns) if c not in ("lang_pred", "score")]
     letters = F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False))
-    rows = docs.select(*kept, F.col(text).alias("text to score"), letters.alias("has letters"))
+    rows = with_bounded_batches(docs).select(
+        *kept, F.col(text).alias("text to score"), letters.alias("has letters"))
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = np.array([*(name for name, _ in shared.value), UNKNOWN], object)

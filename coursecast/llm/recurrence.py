@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coursecast.llm.text_arrays import pieces, text_bytes
-from coursecast.llm.written import written
+from coursecast.llm.written import with_bounded_batches, written
 
 PACK_BYTES = 2_000_000
 #: Text bytes per bucket of keys.
@@ -53,7 +53,7 @@ def packed(docs: DataFrame) -> DataFrame:
                     "data": pa.array([text])})
                 number += 1
 
-    return written(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
+    return written(with_bounded_batches(docs).select(F.col("doc_id").cast("long"), "text").mapInArrow(
         pack, "pack bigint, ids array<bigint>, offsets array<bigint>, data binary"), "packs")
 
 

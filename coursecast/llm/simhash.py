@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coursecast.llm.components import components
-from coursecast.llm.written import written
+from coursecast.llm.written import with_bounded_batches, written
 
 SEED = 42
 #: Most fingerprints of one subtree joined in one task.
@@ -86,7 +86,7 @@ def fingerprints(docs: DataFrame, shingle: int = 3, key: str = "doc_id", text: s
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(np.concatenate(found).view(np.int64))], [key, "fingerprint"])
 
-    rows = docs.select(F.col(key), F.col(text).cast("binary").alias("text"))
+    rows = with_bounded_batches(docs).select(F.col(key), F.col(text).cast("binary").alias("text"))
     return rows.mapInArrow(compute, f"`{key}` {rows.schema[0].dataType.simpleString()}, fingerprint bigint")
 
 

@@ -10,6 +10,11 @@ from pyspark.sql import DataFrame
 
 from coursecast.storage import run_folder
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+#: Bytes of rows handed to a Python worker at a time.
+BATCH_BYTES = "16m"
+_SPARKS_OWN = "67108864b"
+
 
 def written(df: DataFrame, job: str) -> DataFrame:
     """``df`` written as Parquet into a new folder for ``job`` and read back."""
@@ -17,3 +22,15 @@ def written(df: DataFrame, job: str) -> DataFrame:
     folder = run_folder(spark, job)
     df.write.parquet(folder)
     return spark.read.schema(df.schema).parquet(folder)
+
+
+def with_bounded_batches(docs: DataFrame) -> DataFrame:
+    """``docs``, in a session that hands rows to Python in small batches.
+
+    Spark's own bound is 64 MB, of which a worker holds several copies.  A bound
+    that the session sets itself stays.
+    """
+    conf = docs.sparkSession.conf
+    if conf.get(_BATCH_BYTES) == _SPARKS_OWN:
+        conf.set(_BATCH_BYTES, BATCH_BYTES)
+    return docs
