@@ -180,7 +180,8 @@ def _blocks(benchmark: DataFrame, window: int) -> Iterator[Items]:
 
 def _joined(old: pa.Array, new: list, kind: pa.DataType) -> pa.Array:
     """Each row's old list followed by its new one."""
-    return pa.array([[*(a or []), *(b or [])] for a, b in zip(old.to_pylist(), new, strict=True)], kind)
+    before = [[tuple(x.values()) for x in row or []] for row in old.to_pylist()]
+    return pa.array([[*a, *(b or [])] for a, b in zip(before, new, strict=True)], kind)
 
 
 def searched(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, text: str = "text",
