@@ -10,10 +10,14 @@ are used:
 * ``clean_log``: the feature input, additionally restricted to the
   enrollment's course dates.
 
+The features start from ``day_totals``: the clean log summed up per
+enrollment, day and module before it meets the enrollments.
+
 De-duplication is one shuffle on ``event_id`` (even, since ids are nearly
-unique).  Enrollments join through a size-checked broadcast, so the skewed
-activity (one scripted account holds a large share of rows) is never
-shuffled by enrollment.
+unique).  Single events join enrollments through a size-checked broadcast.  The
+totals need no such check: partial sums shrink the busiest enrollment (one
+scripted account holds a large share of all rows) to a few rows per day before
+anything is shuffled by enrollment.
 """
 
 from __future__ import annotations
@@ -28,6 +32,12 @@ from coursecast.schema import KNOWN_EVENTS
 from coursecast.sources.tables import CourseTables
 
 
+# Hours of the day (inclusive ranges) that make up morning, evening and night.
+MORNING_HOURS = (6, 11)
+EVENING_HOURS = (18, 23)
+NIGHT_HOURS = (0, 5)
+
+
 def normalized(col: str) -> Column:
     return F.lower(F.trim(F.col(col)))
 
@@ -101,7 +111,7 @@ class PreparedInputs:
     outcomes: DataFrame      # enrollment_id, label
     modules: DataFrame       # module_id, course_id, category
     courses: DataFrame       # course_id, start_date, end_date
-    log: DataFrame           # clean log, see clean_log
+    totals: DataFrame        # activity within the courses, see day_totals
     small_courses: bool = False
     small_modules: bool = False
 
@@ -138,14 +148,49 @@ def clean_log(activity: DataFrame, enrollments: DataFrame, courses: DataFrame) -
             .where(F.col("day").between(F.col("start_date"), F.col("end_date"))))
 
 
-def prepare(tables: CourseTables) -> PreparedInputs:
+def named_events(activity: DataFrame) -> DataFrame:
+    """Distinct events with a non-null name, and the ``day`` they happened on."""
+    return (distinct_events(activity).withColumn("event", normalized("event"))
+            .where(F.col("event").isNotNull()).withColumn("day", F.to_date("ts")))
+
+
+def day_totals(events: DataFrame, *keys: str) -> DataFrame:
+    """Events summed up by enrollment, day, module and any further ``keys``.
+
+    ``events`` has ``ts``, ``day``, ``event`` and the keys.  Totals of separate
+    parts of a log can be put together in one table: every later sum adds them up.
+    """
+    hour = F.hour("ts")
+    return events.groupBy("enrollment_id", "day", "module_id", *keys).agg(
+        F.count("*").alias("n_events"),
+        F.min("ts").alias("first_ts"),
+        F.max("ts").alias("last_ts"),
+        F.count_if(hour.between(*MORNING_HOURS)).alias("n_morning"),
+        F.count_if(hour.between(*EVENING_HOURS)).alias("n_evening"),
+        F.count_if(hour.between(*NIGHT_HOURS)).alias("n_night"),
+        F.count_if(F.col("event") == "wiki").alias("n_wiki"),
+        F.count_if(F.col("event") == "discussion").alias("n_discussion"),
+    )
+
+
+def within_courses(totals: DataFrame, enrollments: DataFrame, courses: DataFrame) -> DataFrame:
+    """Totals of known enrollments on teaching days of their course, with ``course_id``."""
+    return (totals.join(distinct_enrollments(enrollments), "enrollment_id")
+            .join(course_dates(courses), "course_id")
+            .where(F.col("day").between(F.col("start_date"), F.col("end_date")))
+            .drop("user_id", "start_date", "end_date"))
+
+
+def prepare(tables: CourseTables, totals: DataFrame | None = None) -> PreparedInputs:
+    """Inputs of the features; ``totals`` replaces the sums of ``tables.activity``."""
     small_courses, small_modules = dimension_sizes(tables.courses, tables.modules)
+    totals = day_totals(named_events(tables.activity)) if totals is None else totals
     return PreparedInputs(
         enrollments=distinct_enrollments(tables.enrollments),
         outcomes=distinct_outcomes(tables.outcomes),
         modules=course_modules(tables.modules),
         courses=course_dates(tables.courses),
-        log=clean_log(tables.activity, tables.enrollments, tables.courses),
+        totals=within_courses(totals, tables.enrollments, tables.courses),
         small_courses=small_courses,
         small_modules=small_modules,
     )

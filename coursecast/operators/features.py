@@ -11,10 +11,11 @@ Definitions (all computed over the clean log of ``operators.activity``):
   events, days and duration in the course and user roll-ups;
 * undefined values (no gap, zero denominator) are 0, so the table has no nulls.
 
-Plan shape: the log is reduced exactly twice, to (enrollment, day) rows and
-to distinct (enrollment, module) touches, with partial aggregation before
-each shuffle, so a hot enrollment collapses to one row per day.  Both
-reductions and the per-enrollment table are checkpointed to the shared
+Plan shape: the log is reduced once, to totals per enrollment, day and module,
+with partial aggregation before the shuffle, so a hot enrollment collapses to a
+few rows per day.  (Enrollment, day) rows and distinct (enrollment, module)
+touches follow from those totals.  All three and the per-enrollment table are
+checkpointed to the shared
 folder, so every later feature reads those small tables instead of scanning
 the log again.  Rhythm features use windows partitioned by enrollment, whose
 partitions hold at most one row per day of the term.  Course and user
@@ -24,7 +25,7 @@ through broadcasts whose size is bounded by the course catalogue.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -33,15 +34,6 @@ from coursecast.operators.activity import PreparedInputs
 from coursecast.schema import COURSE_FEATURES, ENROLLMENT_FEATURES, ID, LABEL, USER_FEATURES
 from coursecast.storage import shared_root
 
-# Hours of the day (inclusive ranges) that make up morning, evening and night.
-MORNING_HOURS = (6, 11)
-EVENING_HOURS = (18, 23)
-NIGHT_HOURS = (0, 5)
-
-
-def _in_hours(hour, bounds) -> F.Column:
-    return hour.between(bounds[0], bounds[1])
-
 
 def _ratio0(num, den) -> F.Column:
     """``num / den`` as double, 0 when ``den`` is 0 or null."""
@@ -54,16 +46,10 @@ def daily_rollup(p: PreparedInputs) -> DataFrame:
     Columns: ``enrollment_id, day, n_events, first_ts, last_ts, day_seconds`` and
     the day's counts by time of day, weekday and event kind.
     """
-    hour = F.hour("ts")
-    return (p.log.groupBy("enrollment_id", "day").agg(
-        F.count("*").alias("n_events"),
-        F.min("ts").alias("first_ts"),
-        F.max("ts").alias("last_ts"),
-        F.count_if(_in_hours(hour, MORNING_HOURS)).alias("n_morning"),
-        F.count_if(_in_hours(hour, EVENING_HOURS)).alias("n_evening"),
-        F.count_if(_in_hours(hour, NIGHT_HOURS)).alias("n_night"),
-        F.count_if(F.col("event") == "wiki").alias("n_wiki"),
-        F.count_if(F.col("event") == "discussion").alias("n_discussion"),
+    counts = ("n_events", "n_morning", "n_evening", "n_night", "n_wiki", "n_discussion")
+    return (p.totals.groupBy("enrollment_id", "day").agg(
+        F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"),
+        *[F.sum(c).alias(c) for c in counts],
     ).withColumn("day_seconds", F.expr("timestampdiff(SECOND, first_ts, last_ts)").cast("long")))
 
 
@@ -75,7 +61,7 @@ def activity_daily_rollup(p: PreparedInputs) -> DataFrame:
 def module_touches(p: PreparedInputs) -> DataFrame:
     """Distinct (enrollment, module) pairs where the module belongs to the
     enrollment's course: ``enrollment_id, course_id, module_id, category``."""
-    return (p.log.select("enrollment_id", "course_id", "module_id")
+    return (p.totals.select("enrollment_id", "course_id", "module_id")
             .where(F.col("module_id").isNotNull())
             .join(p.module_table(), ["module_id", "course_id"])
             .select("enrollment_id", "course_id", "module_id", "category").distinct())
@@ -83,26 +69,19 @@ def module_touches(p: PreparedInputs) -> DataFrame:
 
 @dataclass
 class ActivitySummary:
-    """The two reductions of the clean log every feature is derived from.
-
-    Both are written to the shared checkpoint folder once, so the log is
-    scanned and shuffled once per reduction however many features use it,
-    and the lineage of the later steps starts from these small tables.
-    """
+    """The two tables every feature is derived from, written to the shared
+    checkpoint folder once, so that later steps start from small tables."""
 
     daily: DataFrame      # one row per enrollment and active day
     touched: DataFrame    # distinct own-course modules per enrollment
 
 
-def summarize(p: PreparedInputs, checkpoint: bool = True) -> ActivitySummary:
-    """Reduce the log.  With ``checkpoint`` the results are written to the
-    shared folder (lineage cut, safe against lost executors); without, they
-    are cached, for callers that write their own result right after."""
-    if checkpoint:
-        shared_root(p.log.sparkSession)
-        return ActivitySummary(daily=daily_rollup(p).checkpoint(eager=True),
-                               touched=module_touches(p).checkpoint(eager=True))
-    return ActivitySummary(daily=daily_rollup(p).persist(), touched=module_touches(p).persist())
+def summarize(p: PreparedInputs) -> ActivitySummary:
+    """Reduce the log in one scan; everything else reads the stored totals."""
+    shared_root(p.totals.sparkSession)
+    stored = replace(p, totals=p.totals.checkpoint(eager=True))
+    return ActivitySummary(daily=daily_rollup(stored).checkpoint(eager=True),
+                           touched=module_touches(stored).checkpoint(eager=True))
 
 
 def _rhythm(daily: DataFrame) -> DataFrame:
@@ -191,12 +170,10 @@ def enrollment_base(p: PreparedInputs, summary: ActivitySummary | None = None) -
                     *[cols[c].alias(c) for c in ENROLLMENT_FEATURES])
 
 
-def materialized_base(p: PreparedInputs, summary: ActivitySummary | None = None,
-                      checkpoint: bool = True) -> DataFrame:
-    """``enrollment_base`` computed once: it feeds the enrollment, course and
-    user features.  Checkpointed to the shared folder, or cached."""
-    base = enrollment_base(p, summary)
-    return base.checkpoint(eager=True) if checkpoint else base.persist()
+def materialized_base(p: PreparedInputs, summary: ActivitySummary | None = None) -> DataFrame:
+    """``enrollment_base`` computed once and checkpointed: it feeds the
+    enrollment, course and user features."""
+    return enrollment_base(p, summary).checkpoint(eager=True)
 
 
 def enrollment_features(p: PreparedInputs, base: DataFrame | None = None) -> DataFrame:
@@ -270,20 +247,22 @@ def user_features(p: PreparedInputs, base: DataFrame | None = None,
             .select("user_id", *[cols[c].alias(c) for c in USER_FEATURES]))
 
 
-def feature_matrix(p: PreparedInputs, labeled: bool = True, checkpoint: bool = True) -> DataFrame:
+def feature_matrix(p: PreparedInputs, labeled: bool = True) -> DataFrame:
     """The 50-feature table for labeled (or unlabeled) enrollments.
 
-    Course and user roll-ups cover every enrollment, labeled or not.
+    Course and user roll-ups cover every enrollment, labeled or not.  An
+    enrollment in a course that is not listed has zeros for its course.
     """
-    summary = summarize(p, checkpoint)
-    base = materialized_base(p, summary, checkpoint)
+    summary = summarize(p)
+    base = materialized_base(p, summary)
     courses = p.per_course(course_features(p, base, summary))
     users = user_features(p, base, summary)
     if labeled:
         rows = base.join(p.outcomes, ID)
     else:
         rows = base.join(p.outcomes.select(ID), ID, "left_anti").withColumn(LABEL, F.lit(None))
-    joined = rows.join(courses, "course_id").join(users, "user_id")
+    joined = (rows.join(courses, "course_id", "left").fillna(0.0, list(COURSE_FEATURES))
+              .join(users, "user_id"))
     cols = [ID, LABEL, *COURSE_FEATURES, *USER_FEATURES, *ENROLLMENT_FEATURES]
     if not labeled:
         cols.remove(LABEL)

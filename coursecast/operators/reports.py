@@ -14,7 +14,7 @@ ACTIVITY_QUANTILES = [0.5, 0.9, 0.99]
 
 def course_dropout_summary(p: PreparedInputs) -> DataFrame:
     """Per course: enrollments, known outcomes, dropouts, dropout rate, active enrollments."""
-    active = p.log.select("enrollment_id").distinct().withColumn("__active", F.lit(1))
+    active = p.totals.select("enrollment_id").distinct().withColumn("__active", F.lit(1))
     per = (p.enrollments.join(p.outcomes, "enrollment_id", "left")
            .join(active, "enrollment_id", "left")
            .groupBy("course_id").agg(

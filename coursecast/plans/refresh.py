@@ -1,16 +1,15 @@
-"""Keeping the labeled feature table current in arrival-day batches.
-
-Activity rows are grouped by the date they reached the collector and merged
-in ascending order.  All deliveries of one event are identical, so they
-share an arrival day and fall into the same batch.  After batch d the clean
-log holds every event that arrived on or before d; the feature table is
-recomputed from it and only rows that changed, or are new, are upserted into
-the stored table.  A late event changes course and user roll-ups as well as
-its own enrollment, so changes are found by comparing rows, not by following
-the event's keys.
-
-Each batch leaves a commit marker; a rerun skips committed batches, so
-stopping after any batch and starting again gives the same final table.
+"""Keeping the labeled feature table current as activity arrives.
+
+Activity comes in batches, one per date on which rows reached the collector.  All
+deliveries of one event are identical, so they share that date and fall into the
+same batch.  A batch is reduced to totals per enrollment, day and module, which are
+stored under its arrival date; a date that is stored is never read again, whatever
+other dates came before or after it.
+
+The features are then computed from the stored totals, not from the log, and rows
+that are new or have changed are merged into the stored table.  A late event changes
+course and user roll-ups as well as its own enrollment, so changes are found by
+comparing rows.
 """
 
 from __future__ import annotations
@@ -20,75 +19,40 @@ from pyspark.sql import functions as F
 
 from coursecast.operators import activity as act
 from coursecast.operators import features as fe
-from coursecast.schema import FEATURES, ID, LABEL
-from coursecast.sources.tables import CourseTables
-from coursecast.streaming.versioned import VersionedTable
+from coursecast.schema import ID
+from coursecast.sources.tables import CourseTables, load_course_tables
+from coursecast.storage import run_folder
+from coursecast.streaming.versioned import BatchLog, VersionedTable
 
 
 def refresh_feature_table(spark: SparkSession, tables: CourseTables, store: str,
-                          max_batches: int | None = None, days_per_batch: int = 1) -> DataFrame:
-    """Merge every uncommitted arrival day into the table under ``store``.
+                          max_batches: int | None = None) -> DataFrame:
+    """Merge every arrival date not yet under ``store``, oldest first, and return
+    the stored feature table.
 
-    Each batch covers ``days_per_batch`` consecutive arrival days (one by
-    default); ``max_batches`` stops after that many batches (the next call
-    resumes).  Returns the stored table after the last committed batch.
+    ``max_batches`` stops after that many dates; the next call goes on.  A call that
+    was stopped between storing totals and merging features is made up for by the
+    next one.
     """
-    enr = act.distinct_enrollments(tables.enrollments).persist()
-    dates = act.course_dates(tables.courses).persist()
-    mods = act.course_modules(tables.modules).persist()
-    outc = act.distinct_outcomes(tables.outcomes).persist()
-    arrivals = tables.activity.select("event_id", F.to_date("received_at").alias("arrival_day"))
-    log = (act.clean_log(tables.activity, enr, dates)
-           .join(arrivals.dropDuplicates(["event_id"]), "event_id")
-           .persist())
-    all_days = [r["arrival_day"] for r in
-                arrivals.select("arrival_day").distinct().orderBy("arrival_day").collect()]
-    # the last arrival day of each batch
-    days = [all_days[min(j + days_per_batch, len(all_days)) - 1]
-            for j in range(0, len(all_days), days_per_batch)]
-    small_courses, small_modules = act.dimension_sizes(tables.courses, tables.modules)
-    table = VersionedTable(spark, store, [ID])
-    cols = [ID, LABEL, *FEATURES]
-    done = 0
-    for i, day in enumerate(days):
-        if table.committed(i):
-            continue
-        if max_batches is not None and done >= max_batches:
-            break
-        p = act.PreparedInputs(enrollments=enr, outcomes=outc, modules=mods, courses=dates,
-                               log=log.where(F.col("arrival_day") <= F.lit(day)),
-                               small_courses=small_courses, small_modules=small_modules)
-        # Intermediates are cached for the batch only: the batch ends by
-        # writing a new table version, which is what a restart reads.
-        summary = fe.summarize(p, checkpoint=False)
-        base = fe.materialized_base(p, summary, checkpoint=False)
-        current = (base.join(outc, ID)
-                   .join(p.per_course(fe.course_features(p, base, summary)), "course_id")
-                   .join(fe.user_features(p, base, summary), "user_id")
-                   .select(*cols))
+    stored = BatchLog(spark, f"{store}/totals")
+    arrived = tables.activity.withColumn("arrival", F.unix_date(F.to_date("received_at")))
+    known = stored.batches()
+    dates = sorted(row.arrival for row in arrived.select("arrival").distinct().collect())
+    waiting = [date for date in dates if date not in known][:max_batches]
+    if waiting:
+        events = act.named_events(arrived.where(F.col("arrival").isin(waiting)))
+        stored.append_all(waiting, act.day_totals(events, "arrival"))
+    table = VersionedTable(spark, f"{store}/features", [ID])
+    merged = len(stored.batches())
+    if merged and not table.committed(merged):
+        current = fe.feature_matrix(act.prepare(tables, stored.read().drop("arrival")))
         previous = table.latest()
-        changes = current if previous is None else current.subtract(previous.select(*cols))
-        table.upsert(i, changes)
-        for cached in (summary.daily, summary.touched, base):
-            cached.unpersist()
-        done += 1
-    log.unpersist()
+        table.upsert(merged, current if previous is None else
+                     current.subtract(previous.select(*current.columns)))
     return table.read()
 
 
-def refresh_feature_table_job(spark: SparkSession, data_dir: str,
-                              days_per_batch: int = 7) -> DataFrame:
-    """Backfill job: merge the whole activity history of ``data_dir`` into a
-    new stored table, a week of arrival days per batch.
-
-    A backfill replays months of arrivals; merging a week per batch keeps the
-    number of feature rebuilds small, and the stored table is the same for any
-    batch boundaries.  Daily runs call ``refresh_feature_table`` with one day
-    per batch on the same store.
-    """
-    from coursecast.sources.tables import load_course_tables
-    from coursecast.storage import run_folder
-
+def refresh_feature_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the whole activity history of ``data_dir`` into a new stored table."""
     return refresh_feature_table(spark, load_course_tables(spark, data_dir),
-                                 run_folder(spark, "refresh_feature_table"),
-                                 days_per_batch=days_per_batch)
+                                 run_folder(spark, "refresh_feature_table"))

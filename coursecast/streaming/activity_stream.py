@@ -132,8 +132,8 @@ def enrollment_features_stream(spark: SparkSession, stream: DataFrame, enrollmen
             scope = enr.join(touched, "course_id", "left_semi")
             scoped_log = full_log.join(touched, "course_id", "left_semi")
         p = act.PreparedInputs(enrollments=scope, outcomes=outc, modules=mods, courses=dates,
-                               log=scoped_log, small_courses=small_courses,
-                               small_modules=small_modules)
+                               totals=act.day_totals(scoped_log, "course_id"),
+                               small_courses=small_courses, small_modules=small_modules)
         features.upsert(batch_id, fe.enrollment_features(p))
 
     _run(stream.writeStream.foreachBatch(batch), checkpoint)

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -29,14 +30,17 @@ class VersionedTable:
                 rows = (self.spark.read.schema("batch long, folder string")
                         .option("recursiveFileLookup", "true").json(f"{self.path}/_commits"))
                 self._known = sorted((r["batch"], r["folder"]) for r in rows.collect())
-            except Exception:  # no commit yet
-                self._known = []
+            except AnalysisException as error:
+                if error.getCondition() != "PATH_NOT_FOUND":
+                    raise
+                self._known = []  # no commit yet
         return self._known
 
-    def _record(self, batch_id: int, folder: str) -> None:
-        (self.spark.createDataFrame([(batch_id, folder)], "batch long, folder string")
-         .coalesce(1).write.json(f"{self.path}/_commits/{batch_id:012d}"))
-        self._known = sorted([*self._commits(), (batch_id, folder)])
+    def _record(self, batches: list[int], folder: str) -> None:
+        markers = [(batch, folder) for batch in batches]
+        (self.spark.createDataFrame(markers, "batch long, folder string")
+         .coalesce(1).write.json(f"{self.path}/_commits/{batches[0]:012d}"))
+        self._known = sorted([*self._commits(), *markers])
 
     def committed(self, batch_id: int) -> bool:
         return any(b == batch_id for b, _ in self._commits())
@@ -59,7 +63,7 @@ class VersionedTable:
         folder = f"v{batch_id:012d}-{uuid.uuid4().hex[:8]}"
         merged.write.parquet(f"{self.path}/{folder}")
         changes.unpersist()
-        self._record(batch_id, folder)
+        self._record([batch_id], folder)
 
     def read(self) -> DataFrame:
         table = self.latest()
@@ -69,7 +73,6 @@ class VersionedTable:
 
 
 
-
 class BatchLog:
     """An append-only table written one folder per batch, each with a commit marker.
 
@@ -89,7 +92,18 @@ class BatchLog:
         return None
 
     def folders(self, before: int | None = None) -> list[str]:
-        return [f"{self.path}/{f}" for b, f in self._markers._commits() if before is None or b < before]
+        return list(dict.fromkeys(f"{self.path}/{f}" for b, f in self._markers._commits()
+                                  if before is None or b < before))
+
+    def batches(self) -> set[int]:
+        """Ids of all committed batches."""
+        return {batch for batch, _ in self._markers._commits()}
+
+    def append_all(self, batches: list[int], rows: DataFrame) -> None:
+        """Write several new batches at once; one commit makes all of them visible."""
+        folder = f"b{batches[0]:012d}-{uuid.uuid4().hex[:8]}"
+        rows.write.parquet(f"{self.path}/{folder}")
+        self._markers._record(batches, folder)
 
     def read(self, before: int | None = None) -> DataFrame | None:
         paths = self.folders(before)
@@ -101,5 +115,5 @@ class BatchLog:
         if folder is None:
             folder = f"b{batch_id:012d}-{uuid.uuid4().hex[:8]}"
             rows.write.parquet(f"{self.path}/{folder}")
-            self._markers._record(batch_id, folder)
+            self._markers._record([batch_id], folder)
         return self.spark.read.parquet(f"{self.path}/{folder}")

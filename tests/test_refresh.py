@@ -1,12 +1,20 @@
-"""The arrival-day refresh resumes after a stop and ends at the full feature table."""
+"""The refresh by arrival date resumes, loses nothing and ends at the full feature table."""
 
 from __future__ import annotations
 
+from dataclasses import replace
+
+import pytest
+from pyspark.sql import functions as F
+
 from coursecast.compare import diff_rows
+from coursecast.operators import activity as act
+from coursecast.operators import features as fe
 from coursecast.plans.oracles import oracle_sql
 from coursecast.plans.refresh import refresh_feature_table
 from coursecast.sources.tables import load_course_tables
 from coursecast.storage import run_folder
+from coursecast.streaming.versioned import VersionedTable
 from tests.conftest import duck_for
 
 
@@ -14,22 +22,36 @@ def _rows(df):
     return [tuple(r) for r in df.collect()]
 
 
-def test_refresh_resumes_after_a_stop(spark, data_root):
+def test_refresh_takes_up_dates_in_any_order(spark, data_root):
     folder = f"{data_root}/sf0.001"
     t = load_course_tables(spark, folder)
     store = run_folder(spark, "refresh-resume")
-    partial = refresh_feature_table(spark, t, store, max_batches=2, days_per_batch=20)
-    assert partial.count() > 0
-    final = refresh_feature_table(spark, t, store, days_per_batch=20)
+    date = F.to_date("received_at")
+    dates = sorted(r[0] for r in t.activity.select(date).distinct().collect())
+    some = replace(t, activity=t.activity.where(date.isin(dates[5:30])))
+    assert refresh_feature_table(spark, some, store, max_batches=7).count() > 0
+    refresh_feature_table(spark, some, store)
+    # Earlier and later dates than those merged arrive.
+    final = refresh_feature_table(spark, t, store)
     res = duck_for(folder).execute(oracle_sql("feature_matrix"))
     assert final.columns == [d[0] for d in res.description]
     assert diff_rows(_rows(final), res.fetchall()) == []
-    # a rerun finds every batch committed and changes nothing
-    assert diff_rows(_rows(refresh_feature_table(spark, t, store, days_per_batch=20)), _rows(final)) == []
+    assert diff_rows(_rows(refresh_feature_table(spark, t, store)), _rows(final)) == []
+
+
+def test_a_failed_read_of_the_commits_is_no_empty_table(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path), ["k"])
+    table.upsert(1, spark.createDataFrame([(1, "a")], "k long, v string"))
+    reopened = VersionedTable(spark, f"nosuchstore://{tmp_path}", ["k"])
+    with pytest.raises(Exception, match="nosuchstore"):
+        reopened.latest()
+    assert VersionedTable(spark, str(tmp_path), ["k"]).latest().count() == 1
+    assert VersionedTable(spark, str(tmp_path / "new"), ["k"]).latest() is None
 
 
-def test_batch_boundaries_do_not_change_the_table(spark, data_root):
+def test_enrollment_in_an_unlisted_course_keeps_its_row(spark, data_root):
     t = load_course_tables(spark, f"{data_root}/sf0.001")
-    weekly = refresh_feature_table(spark, t, run_folder(spark, "refresh-7"), days_per_batch=7)
-    monthly = refresh_feature_table(spark, t, run_folder(spark, "refresh-30"), days_per_batch=30)
-    assert diff_rows(_rows(weekly), _rows(monthly)) == []
+    gone = t.enrollments.join(t.outcomes, "enrollment_id").groupBy("course_id").count().orderBy("count").first()[0]
+    rows = fe.feature_matrix(act.prepare(replace(t, courses=t.courses.where(F.col("course_id") != gone))))
+    assert rows.count() == t.outcomes.join(t.enrollments, "enrollment_id").select("enrollment_id").distinct().count()
+    assert rows.where("c_n_modules is null or e_n_days is null").count() == 0
