@@ -93,3 +93,23 @@ def approx_activity_quantiles(base: DataFrame, probabilities=ACTIVITY_QUANTILES,
         "course_id",
         F.element_at(F.array(*[F.lit(float(p)) for p in probabilities]), F.col("__i") + 1).alias("p"),
         F.col("value").cast("double").alias("value"))
+
+
+def course_retention_curve(p: PreparedInputs) -> DataFrame:
+    """``course_id, day, n_started, n_remaining, retention`` for every teaching day.
+
+    An enrollment remains until the day of its last event.  The log shrinks to one
+    row per enrollment, then to one per course and last day, before the running
+    sum, so its windows hold as many rows as a course has days.
+    """
+    last = p.totals.groupBy("enrollment_id", "course_id").agg(F.max("day").alias("day"))
+    ends = last.groupBy("course_id", "day").agg(F.count("*").alias("n_ended"))
+    days = p.courses.select("course_id", F.explode(F.sequence("start_date", "end_date")).alias("day"))
+    onward = Window.partitionBy("course_id").orderBy(F.desc("day"))
+    course = Window.partitionBy("course_id")
+    return (days.join(ends, ["course_id", "day"], "left").fillna(0, ["n_ended"])
+            .withColumn("n_started", F.sum("n_ended").over(course))
+            .withColumn("n_remaining", F.sum("n_ended").over(onward))
+            .where("n_started > 0")
+            .select("course_id", "day", "n_started", "n_remaining",
+                    (F.col("n_remaining") / F.col("n_started")).alias("retention")))

@@ -3,6 +3,7 @@ tables, and course reports."""
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -106,12 +107,19 @@ def ingest_events(spark: SparkSession, activity: DataFrame, enrollments: DataFra
     """
     events_path, quarantine_path = f"{table}/events", f"{table}/quarantine"
 
-    def new_rows(df: DataFrame, path: str) -> DataFrame:
+    first, last = activity.agg(F.min(F.to_date("ts")), F.max(F.to_date("ts"))).first()
+
+    def new_rows(df: DataFrame, path: str, schema: str) -> DataFrame:
         try:
-            seen = spark.read.parquet(path).select("event_id")
-        except Exception:  # no table yet
-            return df
-        return df.join(seen, "event_id", "left_anti")
+            seen = spark.read.schema(schema).parquet(path)
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return df  # no table yet
+        # Deliveries of one event share their time, so other days need no look.
+        if "day" in seen.columns and first is not None:
+            seen = seen.where(F.col("day").between(F.lit(first), F.lit(last)))
+        return df.join(seen.select("event_id"), "event_id", "left_anti")
 
     valid = act.validated_events(activity, enrollments)
     # Cluster rows by day and a hash bucket of the event: a day lands in few
@@ -119,14 +127,20 @@ def ingest_events(spark: SparkSession, activity: DataFrame, enrollments: DataFra
     # several tasks (buckets per day grow with the cluster's shuffle width).
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
     buckets = max(1, n // 8)
-    (new_rows(valid, events_path)
+    (new_rows(valid, events_path, "event_id long, day date")
      .repartition(n, "day", F.pmod(F.xxhash64("event_id"), F.lit(buckets)))
      .write.mode("append").partitionBy("day").parquet(events_path))
     bad = act.quarantined_events(activity, enrollments)
-    new_rows(bad, quarantine_path).write.mode("append").parquet(quarantine_path)
+    new_rows(bad, quarantine_path, "event_id long").write.mode("append").parquet(quarantine_path)
     return spark.read.parquet(events_path).select(*INGEST_COLUMNS)
 
 
+def course_retention_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each course's active enrollments that act on a day or later."""
+    t = load_course_tables(spark, data_dir)
+    return reports.course_retention_curve(act.prepare(t))
+
+
 def ingest_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean and validate the raw log into the events table (idempotent)."""
     t = load_course_tables(spark, data_dir)

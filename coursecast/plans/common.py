@@ -9,6 +9,7 @@ from coursecast.operators.selection import selected_feature_names
 from coursecast.operators.splits import holdout_split
 from coursecast.operators.validate import valid_labeled, valid_unlabeled
 from coursecast.sources.tables import read_table
+from coursecast.storage import shared_root
 
 K_BEST = 20
 
@@ -24,11 +25,12 @@ def unlabeled(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shared_labeled(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Valid labeled rows, persisted: feature selection, the split and the
-    models of one job read the same copy instead of re-reading and
-    re-validating the table.  Spark's cache manager matches identical plans,
-    so every caller shares one cached copy."""
-    return labeled(spark, data_dir).persist()
+    """Valid labeled rows, read and checked once for all steps of a job.
+
+    They are checkpointed, not cached: a cached table would hide files that are
+    added later from every job of the session."""
+    shared_root(spark)
+    return labeled(spark, data_dir).checkpoint(eager=True)
 
 
 def split_labeled(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

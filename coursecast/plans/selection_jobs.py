@@ -7,19 +7,19 @@ single pass of per-(fold, class) statistics; nearest neighbours scores all
 folds in one blocked job that ignores same-fold candidates.  Trees and
 forests are fitted per fold with Spark ML.
 
-Forest tuning evaluates the full grid (tree counts 20, 23, ..., 200 and
-depths 1, 3, 5, 7, 9) from one nested forest per fold: a forest of the
-largest size and depth answers for every smaller size (its first trees) and
-depth (each tree cut at that depth).  A greedy tree cut at depth d is the
-tree grown with maximum depth d on the same sample and feature draws, so
-every grid point is a forest with exactly those settings; the search costs
-five forest fits instead of 1,525.
+Forest tuning evaluates the full grid (tree counts 20, 23, ..., 200 and depths 1,
+3, 5, 7, 9).  Every fold and depth gets a forest of the largest size; trees of a
+forest grow independently, so its first n trees are the forest of n trees.  The
+search costs 25 forest fits instead of 1,525 and skips no grid point.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
+from pyspark.ml import PipelineModel
+from pyspark.ml.feature import IndexToString, VectorAssembler, VectorIndexer
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,9 +30,10 @@ from coursecast.operators.moments import Moments, grouped_moments
 from coursecast.operators.selection import chi2_scores_without_fold, rank_features
 from coursecast.operators.splits import random_folds, stratified_folds
 from coursecast.operators.transforms import apply_scaling
-from coursecast.plans.common import K_BEST, best_features, labeled, split_labeled
+from coursecast.plans.common import K_BEST, best_features, labeled, split_labeled, unlabeled
 from coursecast.plans.model_jobs import K_NEIGHBOURS, indexed_inputs
 from coursecast.schema import FEATURES, ID, LABEL
+from coursecast.sources.tables import read_table
 from coursecast.storage import run_folder
 
 MODEL_ORDER = ["K Neighbors", "Decision Tree", "Random Forest", "LDA", "Naive Bayes"]
@@ -202,15 +203,14 @@ def grid_search(spark: SparkSession, data_dir: str, tree_counts=GRID_TREES, dept
     indexed = indexed.persist()
     parts = []
     for f in range(k):
-        fit_rows = indexed.where(F.col("fold") != f)
-        model = trees.fit_forest(fit_rows, FEATURES, max(tree_counts), max(depths), max_bins, "auto",
-                                 label="indexedLabel", features_col="indexedFeatures",
-                                 assembled=True)
-        arrays = trees.ForestArrays.from_node_rows(trees.node_table(spark, model).collect())
-        probs = trees.nested_forest_probs(indexed.where(F.col("fold") == f), arrays,
-                                          "indexedFeatures", [ID, LABEL, "fold"], tree_counts,
-                                          depths, class1_index=one)
-        parts.append(probs)
+        fit_rows, held_out = indexed.where(F.col("fold") != f), indexed.where(F.col("fold") == f)
+        for depth in depths:
+            model = trees.fit_forest(fit_rows, FEATURES, max(tree_counts), depth, max_bins, "auto",
+                                     label="indexedLabel", features_col="indexedFeatures",
+                                     assembled=True)
+            arrays = trees.ForestArrays.from_node_rows(trees.node_table(spark, model).collect())
+            parts.append(trees.nested_forest_probs(held_out, arrays, "indexedFeatures", [ID, LABEL, "fold"],
+                                                   tree_counts, [depth], class1_index=one))
     scored = reduce(DataFrame.unionByName, parts)
     aucs = metrics.roc_auc(scored, score="prob_1", group_cols=("num_trees", "max_depth", "fold"))
     search = aucs.groupBy("num_trees", "max_depth").agg(F.avg("auc").alias("mean_auc"))
@@ -231,22 +231,45 @@ def _refit(indexed: DataFrame, num_trees: int, max_depth: int, max_bins: int = 3
                             label="indexedLabel", features_col="indexedFeatures", assembled=True)
 
 
-def best_params(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Winning grid point; the forest refitted with it on all training rows is saved."""
-    search, indexed, _, _, _, _ = grid_search(spark, data_dir)
+def save_tuned_forest(spark: SparkSession, data_dir: str, folder: str):
+    """Search the grid, refit the winner on all training rows and save it under
+    ``folder`` as one model that takes the feature columns and gives
+    ``probability``, ``prediction`` and ``predicted_label``.  Returns the winning
+    grid point and the index of class '1.0' in ``probability``."""
+    search, indexed, _, v, labels, one = grid_search(spark, data_dir)
     best = _winner(search)
-    model = _refit(indexed, best["num_trees"], best["max_depth"])
-    model.write().save(run_folder(spark, "best_forest"))
+    assembler = VectorAssembler(inputCols=FEATURES, outputCol="features", handleInvalid="skip")
+    indexer = VectorIndexer(inputCol="features", outputCol="indexedFeatures", maxCategories=2,
+                            handleInvalid="skip").fit(assembler.transform(v))
+    decoder = IndexToString(inputCol="prediction", outputCol="predicted_label", labels=labels)
+    forest = _refit(indexed, best["num_trees"], best["max_depth"])
+    PipelineModel([assembler, indexer, forest, decoder]).write().save(folder)
+    return best, one
+
+
+def best_params(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Winning grid point; its refitted model is saved under ``folder``."""
+    best, _ = save_tuned_forest(spark, data_dir, folder or run_folder(spark, "best_forest"))
     return spark.createDataFrame([(int(best["num_trees"]), int(best["max_depth"]),
                                    float(best["mean_auc"]))],
                                  "num_trees int, max_depth int, mean_auc double")
 
 
+def saved_forest_scoring(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Save the tuned forest with its indexers and decoder, load it and score the
+    unlabeled enrollments.  Rows that it cannot score are written to
+    ``<folder>-unscored``."""
+    folder = folder or run_folder(spark, "tuned_forest")
+    _, one = save_tuned_forest(spark, data_dir, folder)
+    scored = PipelineModel.load(folder).transform(unlabeled(spark, data_dir))
+    rows = read_table(spark, data_dir, "features_unlabeled")
+    rows.join(scored.select(ID), ID, "left_anti").write.parquet(f"{folder}-unscored")
+    return scored.select(ID, vector_to_array("probability")[one].alias("prob_1"), "prediction",
+                         "predicted_label")
+
+
 def tuned_forest_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tune, refit on all training rows, and report holdout AUC and Matthews correlation."""
-    from pyspark.ml.feature import IndexToString
-    from pyspark.ml.functions import vector_to_array
-
     search, indexed, hold, v, labels, one = grid_search(spark, data_dir)
     best = _winner(search)
     model = _refit(indexed, best["num_trees"], best["max_depth"])

@@ -2,46 +2,39 @@
 
 Labeled lines hold ``enrollment_id, label`` and the 50 features; unlabeled
 lines hold ``enrollment_id`` and the 50 features.  The reader is strict: a
-line with the wrong number of fields, an empty field, non-numeric text, NaN
-or infinity anywhere fails the whole job.  It is Spark's CSV source with
-every field typed as text plus a guard over all fields and the
-malformed-record column, so column pruning cannot skip the check when the
-caller selects only some columns.  An id written as ``1.0`` is accepted.
+line with the wrong number of fields, a blank line, an empty field, non-numeric
+text, NaN or infinity anywhere fails the whole job.  Lines are read as text and
+checked field by field under one guard, so column pruning cannot skip the check
+when the caller selects only some columns.  An id written as ``1.0`` is accepted.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from coursecast.schema import FEATURES, ID, LABEL
 
-_MALFORMED = "_malformed_line"
+_NUMBER = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
 
 
 def _scan(spark: SparkSession, path: str, names: list[str]) -> DataFrame:
-    # Every field is read as text first, so that empty, non-numeric and
-    # non-finite values can be told apart; Spark's CSV reader puts a line with
-    # the wrong number of fields into the malformed-record column.
-    schema = StructType([StructField(n, StringType()) for n in names]
-                        + [StructField(_MALFORMED, StringType())])
-    raw = (spark.read.schema(schema)
-           .option("mode", "PERMISSIVE")
-           .option("columnNameOfCorruptRecord", _MALFORMED)
-           .csv(path))
-    values = {n: F.trim(F.col(n)).try_cast("double") for n in names}
-    bad = F.col(_MALFORMED).isNotNull()
-    for n, v in values.items():
-        bad = bad | F.col(n).isNull() | v.isNull() | F.isnan(v) | v.isin(float("inf"), float("-inf"))
-    ident = values[names[0]]
-    bad = bad | (ident != F.floor(ident))
-    guard = F.when(bad, F.raise_error(F.concat(F.lit(f"malformed line in {path}: "),
-                                               F.concat_ws(",", *[F.col(n) for n in names]))))
-    # The guard reads every field and the malformed-record column and is
-    # filtered on, so it runs for every line whichever columns the caller keeps.
-    out = [ident.cast("bigint").alias(names[0])] + [values[n].alias(n) for n in names[1:]]
-    return raw.where(guard.isNull()).select(*out)
+    fields = F.split("value", ",", -1)
+    lines = spark.read.text(path).withColumn("fields", fields)
+    # Ids are read as decimals: a double would round those above 2^53.
+    ident = F.trim(F.get("fields", F.lit(0))).try_cast("decimal(38,6)")
+    values = F.transform(F.slice("fields", 2, len(names) - 1), lambda f: F.trim(f).try_cast("double"))
+    good = (
+        (F.size("fields") == len(names)) & F.forall("fields", lambda f: f.rlike(_NUMBER))
+        & F.forall(values, lambda v: F.abs(v) < float("inf"))
+        & (ident == F.floor(ident)) & ident.try_cast("bigint").isNotNull())
+    guard = F.when(~F.coalesce(good, F.lit(False)), F.raise_error(
+        F.concat(F.lit(f"malformed line in {path}: "), "value")))
+    # The guard reads whole lines and is filtered on, so it runs for every line
+    # whichever columns the caller keeps.
+    return lines.where(guard.isNull()).withColumn("values", values).select(
+        ident.try_cast("bigint").alias(names[0]),
+        *[F.get("values", F.lit(i)).alias(n) for i, n in enumerate(names[1:])])
 
 
 def scan_labeled_csv(spark: SparkSession, path: str) -> DataFrame:

@@ -59,6 +59,7 @@ def ingest_stream(spark: SparkSession, stream: DataFrame, enrollments: DataFrame
         ingest_events(spark, df, enr, table)
 
     _run(stream.writeStream.foreachBatch(batch), checkpoint)
+    enr.unpersist()
     return spark.read.parquet(f"{table}/events").select(*INGEST_COLUMNS)
 
 
@@ -137,4 +138,6 @@ def enrollment_features_stream(spark: SparkSession, stream: DataFrame, enrollmen
         features.upsert(batch_id, fe.enrollment_features(p))
 
     _run(stream.writeStream.foreachBatch(batch), checkpoint)
+    for cached in (enr, mods, dates):
+        cached.unpersist()
     return features.read().select("enrollment_id", *ENROLLMENT_FEATURES)

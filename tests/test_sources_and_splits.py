@@ -39,6 +39,8 @@ def test_csv_round_trip_equals_valid_rows(spark, data_root):
 def test_csv_accepts_decimal_id(spark):
     r = scan_labeled_csv(spark, _text(spark, [GOOD])).first()
     assert r["enrollment_id"] == 7 and r["label"] == 1.0
+    large = scan_labeled_csv(spark, _text(spark, ["9007199254740993" + GOOD[3:]])).first()
+    assert large["enrollment_id"] == 2**53 + 1
 
 
 @pytest.mark.parametrize("line", [
@@ -49,6 +51,9 @@ def test_csv_accepts_decimal_id(spark):
     ",".join(["7", "1"] + ["0.5"] * 49 + ["NaN"]),    # not a number
     ",".join(["7", "1"] + ["0.5"] * 49 + ["Infinity"]),
     ",".join(["7.5", "1"] + ["0.5"] * 50),            # fractional id
+    ",".join(["7", "1"] + ["0.5"] * 49 + ["7d"]),     # a number in Java only
+    ",".join(["9" * 20, "1"] + ["0.5"] * 50),         # id out of range
+    "",                                               # blank line
 ])
 def test_csv_rejects_malformed_line_even_when_pruned(spark, line):
     df = scan_labeled_csv(spark, _text(spark, [GOOD, line]))

@@ -88,3 +88,30 @@ def test_grid_search_laws(spark, data_root):
     # search must still score the probability of dropping out, not of staying,
     # or the ranking of grid points would be inverted.
     assert max(r["mean_auc"] for r in search if r["mean_auc"] is not None) > 0.5
+
+
+def test_search_scores_the_forests_spark_fits(spark, data_root):
+    from coursecast.functions import metrics
+    from coursecast.plans import selection_jobs as jobs
+    folder = f"{data_root}/sf0.001"
+    search, indexed, _, _, _, one = jobs.grid_search(spark, folder, tree_counts=[5], depths=[1, 3], k=2)
+    found = {r["max_depth"]: r["mean_auc"] for r in search.collect()}
+    for depth in (1, 3):
+        areas = []
+        for fold in (0, 1):
+            model = trees.fit_forest(indexed.where(f"fold <> {fold}"), FEATURES, 5, depth, 32, "auto",
+                                     label="indexedLabel", features_col="indexedFeatures", assembled=True)
+            scored = model.transform(indexed.where(f"fold = {fold}")).select(
+                "label", vector_to_array("probability")[one].alias("prob_1"))
+            areas.append(metrics.roc_auc(scored, score="prob_1").first()["auc"])
+        assert found[depth] == pytest.approx(sum(areas) / 2)
+
+
+def test_saved_forest_scores_unlabeled_rows(spark, data_root, monkeypatch):
+    from coursecast.plans import selection_jobs as jobs
+    monkeypatch.setattr(jobs.grid_search, "__defaults__", ([5, 8], [2], 32, 2))
+    rows = jobs.saved_forest_scoring(spark, f"{data_root}/sf0.001").collect()
+    assert len(rows) == len({r["enrollment_id"] for r in rows}) > 0
+    for r in rows:
+        if r["prob_1"] != 0.5:
+            assert r["predicted_label"] == ("1.0" if r["prob_1"] > 0.5 else "0.0")
