@@ -132,9 +132,12 @@ def trained(labelled: DataFrame) -> list[tuple[str, bytes]]:
     """
     # A draw by hash leaves about twice the sample before anything is sorted.
     counts = labelled.where("lang is not null").groupBy("lang").agg(F.count("*").alias("labelled"))
-    draw = F.pmod(F.xxhash64("doc_id"), F.lit(2**40)) * F.col("labelled") <= F.lit(2.0**41 * SAMPLE_DOCS)
+    share = F.pmod(F.xxhash64("doc_id"), F.lit(2**40)) / 2.0**40
+    draw = share * F.col("labelled") <= 2 * SAMPLE_DOCS
     turn = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    sample = (labelled.where("lang is not null and text is not null").join(counts, "lang").where(draw)
+    # The counts have one row per language, like the models, which the driver holds.
+    sample = (labelled.where("lang is not null and text is not null")
+              .join(F.broadcast(counts), "lang").where(draw)
               .select("lang", "doc_id", F.substring("text", 1, SAMPLE_CHARS).alias("text"))
               .withColumn("turn", F.row_number().over(turn)).where(F.col("turn") <= SAMPLE_DOCS))
 

@@ -155,6 +155,7 @@ def test_held_out_language_accuracy(spark, data_root):
 def test_texts_without_letters_have_no_language(spark):
     rows = [(1, "le chat", "fr", "a"), (2, "the cat", "en", "a"), (3, None, None, "a"), (4, "12 !", "en", "a")]
     docs = spark.createDataFrame(rows, DOCS)
-    found = {r.doc_id: (r.lang_pred, r.score) for r in language_id.identified(docs, language_id.trained(docs)).collect()}
+    rows = language_id.identified(docs, language_id.trained(docs)).collect()
+    found = {r.doc_id: (r.lang_pred, r.score) for r in rows}
     assert found[1][0] == "fr" and found[2][0] == "en" and found[3] == found[4] == ("und", 0.0)
     assert {r.lang_pred for r in language_id.identified(docs, []).collect()} == {"und"}

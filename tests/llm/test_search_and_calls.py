@@ -34,7 +34,8 @@ def test_calls_follow_the_ones_they_need(spark):
     # Calls and results are made up for the test.
     calls = [(1, "b", "a", "add", '{"y": 2, "x": 1}'), (1, "a", None, "add", '{"x": "1"}'),
              (1, "c", "b", "none", "{"), (1, "p", "q", "add", None), (1, "q", "p", "add", None),
-             (2, "a", "missing", "add", '{"x":1}'), (2, "a", "missing", "add", '{"x":1}'), (None, "z", None, "add", None)]
+             (2, "a", "missing", "add", '{"x":1}'), (2, "a", "missing", "add", '{"x":1}'),
+             (None, "z", None, "add", None)]
     results = [(1, "b", "3"), (1, "b", "3"), (2, "lost", "é")]
     schema = json.dumps({"type": "object", "required": ["x"], "properties": {"x": {"type": "integer"}}})
     rows = tool_calls.linked(
