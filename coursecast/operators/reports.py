@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from coursecast.functions.joins import broadcast_if_small
-from coursecast.operators.activity import PreparedInputs, distinct_enrollments, distinct_events
+from coursecast.operators.activity import (PreparedInputs, distinct_enrollments, distinct_events,
+                                           named_events, within_courses)
+from coursecast.sources.tables import CourseTables
 
 # Probabilities reported by the per-course activity quantiles.
 ACTIVITY_QUANTILES = [0.5, 0.9, 0.99]
@@ -113,3 +115,27 @@ def course_retention_curve(p: PreparedInputs) -> DataFrame:
             .where("n_started > 0")
             .select("course_id", "day", "n_started", "n_remaining",
                     (F.col("n_remaining") / F.col("n_started")).alias("retention")))
+
+
+def learning_sessions(tables: CourseTables) -> DataFrame:
+    """Study sessions of every enrollment: events less than or exactly 30 minutes
+    apart, one row per session with its times, events and length.
+
+    Events in the same half hour of a day always share a session, so the log first
+    shrinks to one row per enrollment and half hour.  Even the busiest account then
+    has at most 48 rows a day to put in order.
+    """
+    half_hour = F.hour("ts") * 2 + F.floor(F.minute("ts") / 30)
+    slots = named_events(tables.activity).groupBy(
+        "enrollment_id", "day", half_hour.alias("half_hour")).agg(
+        F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"), F.count("*").alias("n"))
+    in_order = Window.partitionBy("enrollment_id").orderBy("first_ts")
+    before = F.lag("last_ts").over(in_order)
+    opens = before.isNull() | (F.col("first_ts") > before + F.expr("interval 30 minutes"))
+    return (within_courses(slots, tables.enrollments, tables.courses)
+            .withColumn("opens", opens.cast("long"))
+            .withColumn("session", F.sum("opens").over(in_order))
+            .groupBy("enrollment_id", "session").agg(
+                F.min("first_ts").alias("started_at"), F.max("last_ts").alias("ended_at"),
+                F.sum("n").alias("n_events"))
+            .withColumn("session_seconds", F.expr("timestampdiff(SECOND, started_at, ended_at)")))

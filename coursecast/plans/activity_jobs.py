@@ -141,6 +141,11 @@ def course_retention_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.course_retention_curve(act.prepare(t))
 
 
+def learning_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each enrollment's activity cut into study sessions."""
+    return reports.learning_sessions(load_course_tables(spark, data_dir))
+
+
 def ingest_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean and validate the raw log into the events table (idempotent)."""
     t = load_course_tables(spark, data_dir)

@@ -15,9 +15,11 @@ search costs 25 forest fits instead of 1,525 and skips no grid point.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
-from pyspark.ml import PipelineModel
+from pyspark.ml import Estimator, PipelineModel
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import IndexToString, VectorAssembler, VectorIndexer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -30,7 +32,7 @@ from coursecast.operators.moments import Moments, grouped_moments
 from coursecast.operators.selection import chi2_scores_without_fold, rank_features
 from coursecast.operators.splits import random_folds, stratified_folds
 from coursecast.operators.transforms import apply_scaling
-from coursecast.plans.common import K_BEST, best_features, labeled, split_labeled, unlabeled
+from coursecast.plans.common import K_BEST, best_features, labeled, shared_labeled, split_labeled, unlabeled
 from coursecast.plans.model_jobs import K_NEIGHBOURS, indexed_inputs
 from coursecast.schema import FEATURES, ID, LABEL
 from coursecast.sources.tables import read_table
@@ -44,9 +46,8 @@ GRID_DEPTHS = [1, 3, 5, 7, 9]
 def folded(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[str]]:
     """Valid labeled rows with their stratified fold, and the 20 best features
     (selected on all rows before the folds)."""
-    v = labeled(spark, data_dir)
-    feats = best_features(v)
-    return stratified_folds(v).persist(), feats
+    v = shared_labeled(spark, data_dir)
+    return stratified_folds(v).checkpoint(), best_features(v)
 
 
 def fold_accuracy(scored: DataFrame) -> DataFrame:
@@ -97,32 +98,97 @@ def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
                         "Naive Bayes": _nb_cv(df, feats)})
 
 
-def _tree_cv(df: DataFrame, feats: list[str], forest: bool, folds: list[int]) -> DataFrame:
-    parts = []
-    for f in folds:
-        train, test = df.where(F.col("fold") != f), df.where(F.col("fold") == f)
-        if forest:
-            cfg = trees.COMPARE_FOREST
-            model = trees.fit_forest(train, feats, cfg["num_trees"], cfg["max_depth"],
-                                     cfg["max_bins"], cfg["subset"])
-        else:
-            model = trees.fit_tree(train, feats)
-        parts.append(model.transform(trees.assemble(test, feats)).select("fold", LABEL, "prediction"))
-    return fold_accuracy(reduce(DataFrame.unionByName, parts))
+#: Takes training rows and feature names; returns a function that adds ``prediction``.
+Classifier = Callable[[DataFrame, list[str]], Callable[[DataFrame], DataFrame]]
+
+
+def spark_classifier(estimator: Estimator) -> Classifier:
+    """Any ``pyspark.ml`` classifier that reads ``features`` and ``label``."""
+    def fit(train: DataFrame, feats: list[str]) -> Callable[[DataFrame], DataFrame]:
+        model = estimator.fit(trees.stable_rows(trees.assemble(train, feats)))
+        return lambda rows: model.transform(trees.assemble(rows, feats))
+    return fit
+
+
+def majority_class(train: DataFrame, feats: list[str]) -> Callable[[DataFrame], DataFrame]:
+    """Always the most frequent training label; 0 on a tie."""
+    ones, n = train.agg(F.count_if(F.col(LABEL) == 1), F.count("*")).first()
+    return lambda rows: rows.withColumn("prediction", F.lit(1.0 if 2 * ones > n else 0.0))
+
+
+def neighbours(train: DataFrame, feats: list[str]) -> Callable[[DataFrame], DataFrame]:
+    return lambda rows: rows.join(knn.knn_vote(train, rows, feats, K_NEIGHBOURS), ID)
+
+
+def decision_tree(train: DataFrame, feats: list[str]) -> Callable[[DataFrame], DataFrame]:
+    model = trees.fit_tree(train, feats)
+    return lambda rows: model.transform(trees.assemble(rows, feats))
 
 
-def _fold_ids(df: DataFrame) -> list[int]:
-    return sorted(r[0] for r in df.select("fold").distinct().collect())
+def random_forest(train: DataFrame, feats: list[str]) -> Callable[[DataFrame], DataFrame]:
+    model = trees.fit_forest(train, feats, **trees.COMPARE_FOREST)
+    return lambda rows: model.transform(trees.assemble(rows, feats))
+
+
+def discriminant(train: DataFrame, feats: list[str]) -> Callable[[DataFrame], DataFrame]:
+    model = lda.fit_lda(train, feats)
+    return lambda rows: lda.predict_lda(rows, model)
+
+
+def naive_bayes(train: DataFrame, feats: list[str]) -> Callable[[DataFrame], DataFrame]:
+    model = nb.fit_gaussian_nb(train, feats)
+    return lambda rows: nb.predict_nb(rows, model)
+
+
+def fold_pairs(df: DataFrame, feats: list[str], scaled: bool = False) -> list[tuple[DataFrame, DataFrame]]:
+    """(training rows, held-out rows) of every fold.
+
+    With ``scaled`` both are standardized by the training rows' statistics, merged
+    from one pass of per-fold moments.
+    """
+    if not scaled:
+        folds = sorted(r[0] for r in df.select("fold").distinct().collect())
+        return [(df.where(F.col("fold") != f), df.where(F.col("fold") == f)) for f in folds]
+    per_fold = grouped_moments(df, feats, ["fold"])
+    pairs = []
+    for f in sorted(k[0] for k in per_fold):
+        train = Moments.merge([m for k, m in per_fold.items() if k[0] != f])
+        stats = {**{f"__mean_{c}": m for c, m in zip(feats, train.mean, strict=True)},
+                 **{f"__sd_{c}": v ** 0.5 for c, v in zip(feats, train.var, strict=True)}}
+        rows = apply_scaling(df, stats, feats)
+        pairs.append((rows.where(F.col("fold") != f), rows.where(F.col("fold") == f)))
+    return pairs
+
+
+def cross_validated(pairs: list[tuple[DataFrame, DataFrame]], feats: list[str],
+                    classifier: Classifier) -> DataFrame:
+    """``(fold, n_rows, accuracy)`` of a classifier fitted on each fold's training rows."""
+    return fold_accuracy(reduce(DataFrame.unionByName, [
+        classifier(train, feats)(held_out).select("fold", LABEL, "prediction") for train, held_out in pairs]))
+
+
+def cross_validate_any_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fold accuracies of standardized logistic regression and of the majority class,
+    the baseline that a useful model has to beat."""
+    df, feats = folded(spark, data_dir)
+    logistic = LogisticRegression(regParam=0.01, standardization=False, maxIter=1000, tol=1e-12)
+    scores = {
+        "Logistic Regression": cross_validated(fold_pairs(df, feats, scaled=True), feats,
+                                               spark_classifier(logistic)),
+        "Majority Class": cross_validated(fold_pairs(df, feats), feats, majority_class),
+    }
+    return reduce(DataFrame.unionByName, [
+        rows.select(F.lit(model).alias("model"), "fold", "n_rows", "accuracy") for model, rows in scores.items()])
 
 
 def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five classifiers by five-fold cross-validated accuracy on the 20 best features."""
     df, feats = folded(spark, data_dir)
-    folds = _fold_ids(df)
+    pairs = fold_pairs(df, feats)
     return leaderboard({
         "K Neighbors": _knn_cv(df, feats),
-        "Decision Tree": _tree_cv(df, feats, False, folds),
-        "Random Forest": _tree_cv(df, feats, True, folds),
+        "Decision Tree": cross_validated(pairs, feats, decision_tree),
+        "Random Forest": cross_validated(pairs, feats, random_forest),
         "LDA": _lda_cv(df, feats),
         "Naive Bayes": _nb_cv(df, feats),
     })
@@ -131,30 +197,10 @@ def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
 def compare_models_scaled(spark: SparkSession, data_dir: str) -> DataFrame:
     """As compare_models, each model preceded by standardization fitted on its training folds."""
     df, feats = folded(spark, data_dir)
-    per_fold = grouped_moments(df, feats, ["fold"])
-    folds = sorted(k[0] for k in per_fold)
-    scores: dict[str, list[DataFrame]] = {m: [] for m in MODEL_ORDER}
-    for f in folds:
-        train_m = Moments.merge([m for k, m in per_fold.items() if k[0] != f])
-        sd = train_m.var ** 0.5
-        stats = {**{f"__mean_{c}": train_m.mean[i] for i, c in enumerate(feats)},
-                 **{f"__sd_{c}": sd[i] for i, c in enumerate(feats)}}
-        scaled = apply_scaling(df, stats, feats)
-        train, test = scaled.where(F.col("fold") != f), scaled.where(F.col("fold") == f)
-        votes = knn.knn_vote(train, test, feats, K_NEIGHBOURS)
-        scores["K Neighbors"].append(test.select(ID, LABEL, "fold").join(votes, ID))
-        cfg = trees.COMPARE_FOREST
-        for name, model in (("Decision Tree", trees.fit_tree(train, feats)),
-                            ("Random Forest", trees.fit_forest(train, feats, cfg["num_trees"],
-                                                               cfg["max_depth"], cfg["max_bins"],
-                                                               cfg["subset"]))):
-            scores[name].append(model.transform(trees.assemble(test, feats))
-                                .select("fold", LABEL, "prediction"))
-        scores["LDA"].append(lda.predict_lda(test, lda.fit_lda(train, feats)))
-        scores["Naive Bayes"].append(nb.predict_nb(test, nb.fit_gaussian_nb(train, feats)))
-    return leaderboard({m: fold_accuracy(reduce(DataFrame.unionByName,
-                                                [s.select("fold", LABEL, "prediction") for s in parts]))
-                        for m, parts in scores.items()})
+    pairs = fold_pairs(df, feats, scaled=True)
+    models = [neighbours, decision_tree, random_forest, discriminant, naive_bayes]
+    return leaderboard({name: cross_validated(pairs, feats, model)
+                        for name, model in zip(MODEL_ORDER, models, strict=True)})
 
 
 def _fold_selection(df: DataFrame) -> DataFrame:
@@ -200,7 +246,7 @@ def grid_search(spark: SparkSession, data_dir: str, tree_counts=GRID_TREES, dept
     v = labeled(spark, data_dir)
     train, hold = split_labeled(spark, data_dir)
     indexed, labels, one = indexed_inputs(v, random_folds(train, k=k))
-    indexed = indexed.persist()
+    indexed = indexed.checkpoint()
     parts = []
     for f in range(k):
         fit_rows, held_out = indexed.where(F.col("fold") != f), indexed.where(F.col("fold") == f)
