@@ -12,7 +12,7 @@ over the documents, so a large benchmark needs more passes, not more memory.
 Words are runs of letters, digits and non-ASCII characters, with A-Z lowered.
 Null and empty texts have no words: as a document they stay clean, as an item
 they match nothing.  Repeated rows are judged one by one, repeated items count
-once by id.  Columns named like the results are replaced.
+once by id.  Items without an id mark words like any other but are not listed.  Columns named like the results are replaced.
 """
 
 from __future__ import annotations
@@ -33,6 +33,7 @@ WINDOW = 10
 #: Bytes of benchmark text searched in one pass.
 BLOCK_BYTES = 32_000_000
 _PIECE = 1_000_000
+_NO_ID = np.iinfo(np.int64).min
 _byte = np.arange(256)
 _IN_WORD = (((_byte >= 0x30) & (_byte <= 0x39)) | ((_byte >= 0x41) & (_byte <= 0x5A))
             | ((_byte >= 0x61) & (_byte <= 0x7A)) | (_byte >= 0x80))
@@ -154,7 +155,7 @@ def _searched(texts: pa.Array, items: Items) -> tuple[np.ndarray, list, list]:
         doc = np.searchsorted(first, place, side="right") - 1
         for d, i, p, n in zip(doc.tolist(), item.tolist(), (place - first[doc]).tolist(),
                               length.tolist(), strict=True):
-            matches[a + d] = [*(matches[a + d] or []), (i, p, n)]
+            matches[a + d] = [*(matches[a + d] or []), (None if i == _NO_ID else i, p, n)]
         for d in np.unique(doc).tolist():
             own = np.concatenate([[0], covered[first[d] : first[d + 1]].view(np.int8), [0]])
             turns = np.flatnonzero(np.diff(own)).tolist()
@@ -171,7 +172,7 @@ def _blocks(benchmark: DataFrame, window: int) -> Iterator[Items]:
         if size + len(row.text) > BLOCK_BYTES and ids:
             yield Items.of(ids, texts, window)
             ids, texts, size, done = [], [], 0, done + 1
-        ids.append(row.item_id)
+        ids.append(_NO_ID if row.item_id is None else row.item_id)
         texts.append(row.text)
         size += len(row.text)
     if ids or not done:
@@ -224,7 +225,7 @@ def judged(found: DataFrame) -> DataFrame:
             (s["words"] + F.greatest(r["end"] - F.greatest(r["first"], s["to"]), F.lit(0))).alias("words"),
             F.greatest(s["to"], r["end"]).alias("to")),
         lambda s: s["words"])
-    items = F.array_distinct(F.transform("matches", lambda m: m["item_id"]))
+    items = F.array_compact(F.array_distinct(F.transform("matches", lambda m: m["item_id"])))
     return (found.withColumn("n_hit", covered)
             .withColumn("items", F.coalesce(items, F.array().cast("array<bigint>")))
             .withColumn("contaminated", F.col("n_hit") > 0))

@@ -6,8 +6,8 @@ lower bound of their own distance, and with both norms an upper bound of their
 inner product.  Candidates are evaluated in the order of that bound until none
 that is left can reach a query's k best.
 
-Queries come in blocks of bounded size, each searched against all vectors, so
-memory does not depend on their number.
+Queries come in blocks of bounded size, each searched against all vectors and
+stored before the next, so memory does not depend on their number.
 
 Vectors are made of whole numbers.  Null vectors, and those with a null, NaN or
 infinite component, take no part, nor do rows without an id.  A shorter vector
@@ -146,7 +146,9 @@ def nearest(table: DataFrame, width: int, is_query: Column, k: int = 5) -> DataF
                 [pa.array(best.ids[query]), pa.array(best.found[query, place]),
                  pa.array(best.score[query, place].astype(np.int64))], ["query_id", "vec_id", "score"])
 
-        parts.append(table.mapInArrow(search, "query_id bigint, vec_id bigint, score bigint"))
+        parts.append(written(table.mapInArrow(search, "query_id bigint, vec_id bigint, score bigint"),
+                             "pivot-search"))
+        shared.destroy()
     found = parts[0]
     for part in parts[1:]:
         found = found.unionByName(part)

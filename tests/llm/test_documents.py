@@ -20,9 +20,10 @@ DOCS = "doc_id long, text string, lang string, source string"
 def test_leaks_match_window_lookup(spark):
     draw = random.Random(1)
     item = [f"w{draw.randint(0, 300)}" for _ in range(30)]
-    items = [(1, " ".join(item)), (2, "Short one"), (3, None), (4, "..."), (2, "Short one")]
+    items = [(1, " ".join(item)), (2, "Short one"), (3, None), (4, "..."), (2, "Short one"),
+             (None, "no id")]
     texts = ["x " + " ".join(item[3:20]).upper() + " y", " ".join(item[:9]), "a SHORT, one b short two", None, "",
-             " ".join(item) + " | " + " ".join(item[5:]), "short", "one short"]
+             " ".join(item) + " | " + " ".join(item[5:]), "short", "one short", "has no id"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     bench = spark.createDataFrame(items, "item_id long, text string")
     found = {r.doc_id: r for r in decontamination.judged(decontamination.searched(docs, bench)).collect()}
@@ -38,7 +39,7 @@ def test_leaks_match_window_lookup(spark):
                         hit |= set(range(b, b + n))
                         ids.add(item_id)
         row = found[i]
-        assert (row.n_words, row.n_hit, set(row["items"])) == (len(own), len(hit), ids)
+        assert (row.n_words, row.n_hit, set(row["items"])) == (len(own), len(hit), ids - {None})
     assert max(m.words for m in found[5].matches) == 30
     assert {r.doc_id for r in decontamination.clean(docs, bench).collect()} == {1, 3, 4, 6, 7}
 
