@@ -38,7 +38,7 @@ def refresh_feature_table(spark: SparkSession, tables: CourseTables, store: str,
     arrived = tables.activity.withColumn("arrival", F.unix_date(F.to_date("received_at")))
     known = stored.batches()
     dates = sorted(row.arrival for row in arrived.select("arrival").distinct().collect())
-    waiting = [date for date in dates if date not in known][:max_batches]
+    waiting = [date for date in dates if str(date) not in known][:max_batches]
     if waiting:
         events = act.named_events(arrived.where(F.col("arrival").isin(waiting)))
         stored.append_all(waiting, act.day_totals(events, "arrival"))

@@ -7,12 +7,16 @@
 * ``daily_course_counts_stream``: counts per course, day and event kind with
   Spark's stateful aggregation, a 14-day event-time watermark for late rows,
   and de-duplication within the watermark; updated counts are upserted.
-* ``enrollment_last_seen_stream``: per-enrollment event count and first/last
-  activity kept in aggregation state (duplicates dropped across the whole
-  stream) and upserted by enrollment.
-* ``enrollment_features_stream``: the 26 enrollment features recomputed, after
-  each micro-batch, for every enrollment of the courses the batch touched
-  (a new event changes the activity ratio of the whole course), then upserted.
+* ``enrollment_last_seen_stream``: event count and first/last activity, upserted
+  for the enrollments that each micro-batch touches.
+* ``enrollment_features_stream``: the 26 enrollment features, upserted where a
+  micro-batch changes them (a new event changes the activity ratio of its whole
+  course).  They are computed from stored totals per enrollment, day and module,
+  not from the log.
+
+Repeated deliveries of an event share its time.  A micro-batch is therefore compared
+only with stored events of its own days, which file statistics find, and no state
+grows with the stream.
 
 All jobs run with ``trigger(availableNow=True)``: they drain what has landed
 and stop; the next run resumes from the checkpoint.
@@ -20,13 +24,16 @@ and stop; the next run resumes from the checkpoint.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+from concurrent.futures import Future
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coursecast.operators import activity as act
 from coursecast.operators import features as fe
 from coursecast.plans.activity_jobs import INGEST_COLUMNS, ingest_events
-from coursecast.schema import ENROLLMENT_FEATURES, KNOWN_EVENTS
+from coursecast.schema import ENROLLMENT_FEATURES, ID, KNOWN_EVENTS
 from coursecast.streaming.versioned import BatchLog, VersionedTable
 
 ACTIVITY_SCHEMA = ("event_id long, enrollment_id long, ts timestamp_ntz, event string, "
@@ -43,22 +50,39 @@ def activity_stream(spark: SparkSession, landing: str, files_per_batch: int = 7)
             .parquet(landing))
 
 
-def _run(writer, checkpoint: str) -> None:
-    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+def _drain(stream: DataFrame, checkpoint: str, batch: Callable[[DataFrame, str], None],
+           mode: str = "append") -> None:
+    """Hand every waiting micro-batch to ``batch`` with a key of its own.
+
+    The key names the stream too: a stream that lost its checkpoint numbers its
+    batches from 0 again, but they are not the batches committed under those numbers.
+    """
+    stream_id: Future[str] = Future()
+    query = (stream.writeStream.outputMode(mode)
+             .foreachBatch(lambda df, number: batch(df, f"{stream_id.result()}-{number}"))
+             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    stream_id.set_result(query.id)
     query.awaitTermination()
     if query.exception():
         raise query.exception()
 
 
+def _unseen(log: BatchLog, batch: str, events: DataFrame) -> DataFrame:
+    """Events of a batch that no earlier one stored in ``log``."""
+    earlier = log.read(before=batch)
+    first, last = events.agg(F.min("day"), F.max("day")).first()
+    if earlier is None or first is None:
+        return events
+    same_days = earlier.where(F.col("day").between(F.lit(first), F.lit(last)))
+    return events.join(same_days.select("event_id"), "event_id", "left_anti")
+
+
 def ingest_stream(spark: SparkSession, stream: DataFrame, enrollments: DataFrame,
                   table: str, checkpoint: str) -> DataFrame:
     """Drain the stream into the cleaned events table; return the table."""
     enr = act.distinct_enrollments(enrollments).persist()
 
-    def batch(df: DataFrame, batch_id: int) -> None:
-        ingest_events(spark, df, enr, table)
-
-    _run(stream.writeStream.foreachBatch(batch), checkpoint)
+    _drain(stream, checkpoint, lambda df, _: ingest_events(spark, df, enr, table))
     enr.unpersist()
     return spark.read.parquet(f"{table}/events").select(*INGEST_COLUMNS)
 
@@ -87,21 +111,36 @@ def daily_course_counts_stream(spark: SparkSession, stream: DataFrame, enrollmen
               .groupBy("course_id", F.to_date("ts").alias("day"), "event")
               .agg(F.count("*").alias("n_events")))
     out = VersionedTable(spark, table, ["course_id", "day", "event"])
-    _run(counts.writeStream.outputMode("update").foreachBatch(lambda df, i: out.upsert(i, df)),
-         checkpoint)
+    _drain(counts, checkpoint, lambda df, batch: out.upsert(batch, df), mode="update")
     return out.read()
 
 
 def enrollment_last_seen_stream(spark: SparkSession, stream: DataFrame, enrollments: DataFrame,
                                 table: str, checkpoint: str) -> DataFrame:
-    seen = (_valid_stream(stream, enrollments)
-            .dropDuplicates(["event_id"])
-            .groupBy("enrollment_id")
-            .agg(F.count("*").alias("n_events"), F.min("ts").alias("first_ts"),
-                 F.max("ts").alias("last_ts"), F.max("received_at").alias("last_received_at")))
-    out = VersionedTable(spark, table, ["enrollment_id"])
-    _run(seen.writeStream.outputMode("update").foreachBatch(lambda df, i: out.upsert(i, df)),
-         checkpoint)
+    """Keep each enrollment's event count and first and last activity current."""
+    enr = act.distinct_enrollments(enrollments).persist()
+    events = BatchLog(spark, f"{table}/events")
+    out = VersionedTable(spark, f"{table}/last_seen", [ID])
+
+    def summed(rows: DataFrame, count: Column) -> DataFrame:
+        return rows.groupBy(ID).agg(
+            count.alias("n_events"), F.min("first_ts").alias("first_ts"),
+            F.max("last_ts").alias("last_ts"), F.max("last_received_at").alias("last_received_at"))
+
+    def batch(df: DataFrame, key: str) -> None:
+        if out.committed(key):
+            return
+        valid = act.validated_events(df, enr).select(
+            "event_id", ID, "day", F.col("ts").alias("first_ts"), F.col("ts").alias("last_ts"),
+            F.col("received_at").alias("last_received_at"))
+        seen = summed(events.append(key, _unseen(events, key, valid)), F.count("*"))
+        before = out.latest()
+        if before is not None:
+            seen = summed(seen.unionByName(before.join(seen.select(ID), ID, "left_semi")), F.sum("n_events"))
+        out.upsert(key, seen)
+
+    _drain(stream, checkpoint, batch)
+    enr.unpersist()
     return out.read()
 
 
@@ -112,32 +151,27 @@ def enrollment_features_stream(spark: SparkSession, stream: DataFrame, enrollmen
     enr = act.distinct_enrollments(enrollments).persist()
     mods = act.course_modules(modules).persist()
     dates = act.course_dates(courses).persist()
-    outc = act.distinct_outcomes(outcomes)
     small_courses, small_modules = act.dimension_sizes(courses, modules)
-    log = BatchLog(spark, f"{table}/clean_log")
-    features = VersionedTable(spark, f"{table}/features", ["enrollment_id"])
+    events = BatchLog(spark, f"{table}/events")
+    totals = BatchLog(spark, f"{table}/totals")
+    features = VersionedTable(spark, f"{table}/features", [ID])
 
-    def batch(df: DataFrame, batch_id: int) -> None:
-        if features.committed(batch_id):
+    def batch(df: DataFrame, key: str) -> None:
+        if features.committed(key):
             return
-        fresh = act.clean_log(df, enr, dates)
-        earlier = log.read(before=batch_id)
-        if earlier is not None:
-            fresh = fresh.join(earlier.select("event_id"), "event_id", "left_anti")
-        added = log.append(batch_id, fresh)
-        full_log = log.read()
-        if features.latest() is None:
-            scope, scoped_log = enr, full_log
-        else:
-            touched = added.select("course_id").distinct()
+        named = act.named_events(df).select("event_id", ID, "day", "ts", "event", "module_id")
+        added = totals.append(key, act.day_totals(events.append(key, _unseen(events, key, named))))
+        scope, before = enr, features.latest()
+        if before is not None:
+            touched = added.join(enr, ID).select("course_id").distinct()
             scope = enr.join(touched, "course_id", "left_semi")
-            scoped_log = full_log.join(touched, "course_id", "left_semi")
-        p = act.PreparedInputs(enrollments=scope, outcomes=outc, modules=mods, courses=dates,
-                               totals=act.day_totals(scoped_log, "course_id"),
-                               small_courses=small_courses, small_modules=small_modules)
-        features.upsert(batch_id, fe.enrollment_features(p))
+        current = fe.enrollment_features(act.PreparedInputs(
+            enrollments=scope, outcomes=act.distinct_outcomes(outcomes), modules=mods, courses=dates,
+            totals=act.within_courses(totals.read(), scope, dates),
+            small_courses=small_courses, small_modules=small_modules))
+        features.upsert(key, current if before is None else current.subtract(before))
 
-    _run(stream.writeStream.foreachBatch(batch), checkpoint)
+    _drain(stream, checkpoint, batch)
     for cached in (enr, mods, dates):
         cached.unpersist()
-    return features.read().select("enrollment_id", *ENROLLMENT_FEATURES)
+    return features.read().select(ID, *ENROLLMENT_FEATURES)

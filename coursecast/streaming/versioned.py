@@ -1,69 +1,107 @@
-"""A keyed table updated by upserts, one committed version per batch.
-
-Without a transactional table format, an upsert writes a complete new
-version of the table (old rows whose key is not in the change set, plus the
-changes) into a fresh folder, then records a commit marker naming that folder
-for the batch.  Readers use the newest committed version.  Replaying a batch
-whose marker exists does nothing, so micro-batches retried after a failure
-are applied once.  Every version is a written table, which also cuts the
-lineage of long-running streams.  Nothing is ever deleted.
+"""Keyed tables updated by upserts, and logs appended to batch by batch.
+
+Every batch writes into a folder of its own and then records a commit marker that
+names it.  Readers see committed folders only, and a batch whose marker exists does
+nothing when it is replayed, so batches retried after a failure count once.  A batch
+is known by any key that its caller never uses for another one.
+
+An upsert stores the changed rows alone; readers take the newest row of each key.
+Every few upserts the table is written as a whole, which bounds what readers merge.
+Written tables also cut the lineage of long-running streams.  Nothing is ever deleted.
 """
 
 from __future__ import annotations
 
 import uuid
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+#: Upserts after which a table is written as a whole.
+UPSERTS_PER_WHOLE = 8
+_WHOLE, _CHANGES = "whole", "changes"
 
-class VersionedTable:
-    def __init__(self, spark: SparkSession, path: str, keys: list[str]):
-        self.spark, self.path, self.keys = spark, path.rstrip("/"), keys
-        self._known: list[tuple[int, str]] | None = None
 
-    def _commits(self) -> list[tuple[int, str]]:
-        """Commit markers, read once per object and then kept up to date by
-        this writer (each table has a single writer)."""
+class Commits:
+    """Markers of committed batches, oldest first.
+
+    They are read once per object and then kept up to date by this writer (each
+    table has a single writer)."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark, self.path = spark, f"{path}/_commits"
+        self._known: list[tuple[int, str, str]] | None = None
+
+    def all(self) -> list[tuple[int, str, str]]:
+        """(place, batch, folder) of every batch."""
         if self._known is None:
             try:
-                rows = (self.spark.read.schema("batch long, folder string")
-                        .option("recursiveFileLookup", "true").json(f"{self.path}/_commits"))
-                self._known = sorted((r["batch"], r["folder"]) for r in rows.collect())
+                rows = (self.spark.read.schema("place long, batch string, folder string")
+                        .option("recursiveFileLookup", "true").json(self.path))
+                self._known = sorted((r["place"], r["batch"], r["folder"]) for r in rows.collect())
             except AnalysisException as error:
                 if error.getCondition() != "PATH_NOT_FOUND":
                     raise
                 self._known = []  # no commit yet
         return self._known
 
-    def _record(self, batches: list[int], folder: str) -> None:
-        markers = [(batch, folder) for batch in batches]
-        (self.spark.createDataFrame(markers, "batch long, folder string")
-         .coalesce(1).write.json(f"{self.path}/_commits/{batches[0]:012d}"))
-        self._known = sorted([*self._commits(), *markers])
+    def record(self, batches: list, folder: str) -> None:
+        place = len(self.all())
+        markers = [(place + i, str(batch), folder) for i, batch in enumerate(batches)]
+        (self.spark.createDataFrame(markers, "place long, batch string, folder string")
+         .coalesce(1).write.json(f"{self.path}/{place:012d}"))
+        self._known = [*self.all(), *markers]
 
-    def committed(self, batch_id: int) -> bool:
-        return any(b == batch_id for b, _ in self._commits())
+    def __contains__(self, batch: object) -> bool:
+        return any(known == str(batch) for _, known, _ in self.all())
 
-    def latest(self) -> DataFrame | None:
-        commits = self._commits()
-        if not commits:
-            return None
-        return self.spark.read.parquet(f"{self.path}/{commits[-1][1]}")
 
-    def upsert(self, batch_id: int, changes: DataFrame) -> None:
+class VersionedTable:
+    """A table with one row per value of ``keys``."""
+
+    def __init__(self, spark: SparkSession, path: str, keys: list[str]):
+        self.spark, self.path, self.keys = spark, path.rstrip("/"), keys
+        self._commits = Commits(spark, self.path)
+
+    def committed(self, batch: object) -> bool:
+        return batch in self._commits
+
+    def _folders(self) -> list[str]:
+        """The last whole version and the changes since."""
+        folders = [folder for _, _, folder in self._commits.all()]
+        whole = [i for i, folder in enumerate(folders) if folder.startswith(_WHOLE)]
+        return folders[whole[-1]:] if whole else []
+
+    def latest(self) -> DataFrame | None:
+        versions = [self.spark.read.parquet(f"{self.path}/{folder}") for folder in self._folders()]
+        if len(versions) < 2:
+            return versions[0] if versions else None
+        columns = versions[0].columns
+        every = reduce(DataFrame.unionByName, [
+            rows.withColumn("version", F.lit(i)) for i, rows in enumerate(versions)])
+        newest = every.groupBy(*self.keys).agg(F.max_by(F.struct(*columns), "version").alias("row"))
+        return newest.select("row.*")
+
+    def upsert(self, batch: object, changes: DataFrame) -> None:
         """Replace rows whose key appears in ``changes`` and insert new keys."""
-        if self.committed(batch_id):
+        if self.committed(batch):
             return
-        current = self.latest()
-        changes = changes.persist()   # used twice below: its keys and its rows
-        merged = changes if current is None else (
-            current.join(changes.select(*self.keys), self.keys, "left_anti")
-            .unionByName(changes.select(*current.columns)))
-        folder = f"v{batch_id:012d}-{uuid.uuid4().hex[:8]}"
-        merged.write.parquet(f"{self.path}/{folder}")
-        changes.unpersist()
-        self._record([batch_id], folder)
+        stored = len(self._folders())
+        kind = _CHANGES if 0 < stored <= UPSERTS_PER_WHOLE else _WHOLE
+        if stored and kind == _WHOLE:
+            current = self.latest()
+            changes = changes.persist()   # used twice below: its keys and its rows
+            rows = current.join(changes.select(*self.keys), self.keys, "left_anti").unionByName(
+                changes.select(*current.columns))
+        else:
+            rows = changes
+        folder = f"{kind}-{uuid.uuid4().hex}"
+        rows.write.parquet(f"{self.path}/{folder}")
+        if rows is not changes:
+            changes.unpersist()
+        self._commits.record([batch], folder)
 
     def read(self) -> DataFrame:
         table = self.latest()
@@ -72,48 +110,39 @@ class VersionedTable:
         return table
 
 
-
 class BatchLog:
-    """An append-only table written one folder per batch, each with a commit marker.
+    """An append-only table written one folder per batch.
 
-    A replayed batch finds its own committed rows again instead of appending
-    twice, which lets downstream steps of a retried batch see exactly what
-    that batch added.
+    A replayed batch finds its own committed rows again instead of appending twice,
+    which lets downstream steps of a retried batch see exactly what that batch added.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str | None = None):
-        self.spark, self.path, self.schema = spark, path.rstrip("/"), schema
-        self._markers = VersionedTable(spark, path, [])
-
-    def folder_of(self, batch_id: int) -> str | None:
-        for b, folder in self._markers._commits():
-            if b == batch_id:
-                return folder
-        return None
-
-    def folders(self, before: int | None = None) -> list[str]:
-        return list(dict.fromkeys(f"{self.path}/{f}" for b, f in self._markers._commits()
-                                  if before is None or b < before))
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark, self.path = spark, path.rstrip("/")
+        self._commits = Commits(spark, self.path)
 
-    def batches(self) -> set[int]:
-        """Ids of all committed batches."""
-        return {batch for batch, _ in self._markers._commits()}
+    def batches(self) -> set[str]:
+        """Keys of all committed batches, as text."""
+        return {batch for _, batch, _ in self._commits.all()}
 
-    def append_all(self, batches: list[int], rows: DataFrame) -> None:
+    def append_all(self, batches: list, rows: DataFrame) -> None:
         """Write several new batches at once; one commit makes all of them visible."""
-        folder = f"b{batches[0]:012d}-{uuid.uuid4().hex[:8]}"
+        folder = f"rows-{uuid.uuid4().hex}"
         rows.write.parquet(f"{self.path}/{folder}")
-        self._markers._record(batches, folder)
-
-    def read(self, before: int | None = None) -> DataFrame | None:
-        paths = self.folders(before)
-        return self.spark.read.parquet(*paths) if paths else None
-
-    def append(self, batch_id: int, rows: DataFrame) -> DataFrame:
+        self._commits.record(batches, folder)
+
+    def read(self, before: object = None) -> DataFrame | None:
+        """All rows, or those of the batches committed before the given one."""
+        folders = {}
+        for _, batch, folder in self._commits.all():
+            if before is not None and batch == str(before):
+                break
+            folders[f"{self.path}/{folder}"] = None
+        return self.spark.read.parquet(*folders) if folders else None
+
+    def append(self, batch: object, rows: DataFrame) -> DataFrame:
         """Write the batch's rows once; return the rows committed for the batch."""
-        folder = self.folder_of(batch_id)
-        if folder is None:
-            folder = f"b{batch_id:012d}-{uuid.uuid4().hex[:8]}"
-            rows.write.parquet(f"{self.path}/{folder}")
-            self._markers._record([batch_id], folder)
+        if batch not in self._commits:
+            self.append_all([batch], rows)
+        folder = next(f for _, known, f in self._commits.all() if known == str(batch))
         return self.spark.read.parquet(f"{self.path}/{folder}")
