@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coursecast.functions.prefix import running_totals
+from coursecast.storage import shared_root
 
 
 def _ratio(num: Column, den: Column) -> Column:
@@ -139,7 +140,8 @@ def roc_curve(df: DataFrame, label: str = "label", score: str = "score",
     A row counts as positive when its score is >= the threshold.
     """
     # one row per (group, distinct score); read several times below, so kept
-    counts = _score_counts(df, label, score, group_cols).persist()
+    shared_root(df.sparkSession)
+    counts = _score_counts(df, label, score, group_cols).checkpoint()
     cum = running_totals(counts, list(group_cols), "threshold", ["pos", "neg"], descending=True)
     totals = counts.groupBy(*group_cols).agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"))
     if group_cols:

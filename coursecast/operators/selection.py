@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from coursecast.schema import FEATURES, LABEL
+from coursecast.storage import shared_root
 
 
 def _class_sums(df: DataFrame, features: list[str], label: str, group_cols: list[str]) -> DataFrame:
@@ -57,19 +58,18 @@ def chi2_scores_without_fold(df: DataFrame, fold: str = "fold", features: list[s
                              label: str = LABEL) -> DataFrame:
     """Chi2 scores for each fold f computed over the rows of all other folds.
 
-    One aggregate gives per-(fold, class) sums; the sums without fold f are
-    the class totals minus fold f's share, so k selections cost one pass.
+    One aggregate gives per-(fold, class) sums; each fold then adds up those of the
+    others, so k selections cost one pass.  (Taking a fold's sums off the total would
+    leave rounding residues where a feature is zero in all other folds.)
     """
-    per = _class_sums(df, features, label, [fold]).persist()
-    value_cols = ["__n", *[f"__s{i}" for i in range(len(features))]]
-    totals = per.groupBy(label).agg(*[F.sum(c).alias(f"__tot{c}") for c in value_cols],
-                                    F.min("__min").alias("__tmin"))
+    shared_root(df.sparkSession)
+    per = _class_sums(df, features, label, [fold]).checkpoint()
+    sums = ["__n", *[f"__s{i}" for i in range(len(features))]]
     fold_ids = sorted(r[0] for r in per.select(fold).distinct().collect())
-    grid = totals.withColumn(fold, F.explode(F.array(*[F.lit(f) for f in fold_ids])))
-    rest = (grid.join(per, [fold, label], "left")
-            .select(fold, label, *[(F.col(f"__tot{c}") - F.coalesce(F.col(c), F.lit(0))).alias(c)
-                                   for c in value_cols],
-                    F.col("__tmin").alias("__min")))
+    rest = (per.withColumn("__without", F.explode(F.array(*[F.lit(f) for f in fold_ids])))
+            .where(F.col("__without") != F.col(fold))
+            .groupBy(F.col("__without").alias(fold), label)
+            .agg(*[F.sum(c).alias(c) for c in sums], F.min("__min").alias("__min")))
     return _chi2_from_sums(rest, features, label, [fold])
 
 

@@ -55,3 +55,13 @@ def test_enrollment_in_an_unlisted_course_keeps_its_row(spark, data_root):
     rows = fe.feature_matrix(act.prepare(replace(t, courses=t.courses.where(F.col("course_id") != gone))))
     assert rows.count() == t.outcomes.join(t.enrollments, "enrollment_id").select("enrollment_id").distinct().count()
     assert rows.where("c_n_modules is null or e_n_days is null").count() == 0
+
+
+def test_many_upserts_keep_the_newest_row_of_each_key(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path), ["k"])
+    for batch in range(11):
+        rows = [(batch % 3, batch), (100 + batch, batch)]
+        table.upsert(batch, spark.createDataFrame(rows, "k long, v long"))
+        table.upsert(batch, spark.createDataFrame([(0, -1)], "k long, v long"))  # replayed: does nothing
+    reopened = VersionedTable(spark, str(tmp_path), ["k"])
+    assert {r.k: r.v for r in reopened.read().collect()} == {0: 9, 1: 10, 2: 8, **{100 + b: b for b in range(11)}}
