@@ -12,7 +12,9 @@ stored before the next, so memory does not depend on their number.
 Vectors are made of whole numbers.  Null vectors, and those with a null, NaN or
 infinite component, take no part, nor do rows without an id.  A shorter vector
 counts as filled up with zeros.  Ties go to the smaller id; rows that repeat a
-query's id are not its neighbours.  Queries without candidates give no rows.
+query's id are not its neighbours.  Equal query rows are one query; different
+vectors under one id are queries of their own, each with its k best.  Queries
+without candidates give no rows.
 """
 
 from __future__ import annotations
@@ -121,11 +123,11 @@ def nearest(table: DataFrame, width: int, is_query: Column, k: int = 5) -> DataF
 
     Products are exact while they stay below 2**53.
     """
-    queries = table.where(is_query)
+    queries = table.where(is_query).dropDuplicates(["vec_id", "vector"])
     blocks = max(1, -(-queries.count() // QUERY_BLOCK))
     parts = []
     for block in range(blocks):
-        rows = queries.where(F.pmod(F.xxhash64("vec_id"), F.lit(blocks)) == block).collect()
+        rows = queries.where(F.pmod(F.xxhash64("vec_id", "vector"), F.lit(blocks)) == block).collect()
         held = [(r.vec_id, r.vector, r.distances) for r in rows]
         shared = table.sparkSession.sparkContext.broadcast(held)
 
@@ -143,15 +145,15 @@ def nearest(table: DataFrame, width: int, is_query: Column, k: int = 5) -> DataF
                                 _matrix(lists, best.distances.shape[1]))
             query, place = np.nonzero(best.score > -np.inf)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(best.ids[query]), pa.array(best.found[query, place]),
-                 pa.array(best.score[query, place].astype(np.int64))], ["query_id", "vec_id", "score"])
+                [pa.array(query), pa.array(best.ids[query]), pa.array(best.found[query, place]),
+                 pa.array(best.score[query, place].astype(np.int64))], ["query", "query_id", "vec_id", "score"])
 
-        parts.append(written(table.mapInArrow(search, "query_id bigint, vec_id bigint, score bigint"),
-                             "pivot-search"))
+        hits = table.mapInArrow(search, "query bigint, query_id bigint, vec_id bigint, score bigint")
+        parts.append(written(hits.withColumn("block", F.lit(block)), "pivot-search"))
         shared.destroy()
     found = parts[0]
     for part in parts[1:]:
         found = found.unionByName(part)
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    order = Window.partitionBy("block", "query").orderBy(F.desc("score"), "vec_id")
     return (found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))

@@ -30,6 +30,19 @@ def test_search_matches_all_products(spark, monkeypatch):
     assert [tuple(r) for r in found] == sorted(expected)
 
 
+def test_repeated_queries_keep_all_their_neighbours(spark):
+    draw = np.random.default_rng(5)
+    rows = [(i, v.tolist()) for i, v in enumerate(draw.integers(-50, 50, (40, 4)))]
+    rows += [rows[0], (1, [9, -9, 9, -9])]
+    table, width = pivot_search.pivot_table(spark.createDataFrame(rows, "vec_id long, vector array<long>"))
+    found = pivot_search.nearest(table, width, F.col("vec_id") < 2).collect()
+    expected = []
+    for q, own in (rows[0], rows[1], rows[-1]):
+        best = sorted((-int(np.dot(own, v)), i) for i, v in rows if i != q)[:5]
+        expected += [(q, r + 1, i, -s) for r, (s, i) in enumerate(best)]
+    assert sorted(tuple(r) for r in found) == sorted(expected)
+
+
 def test_calls_follow_the_ones_they_need(spark):
     # Calls and results are made up for the test.
     calls = [(1, "b", "a", "add", '{"y": 2, "x": 1}'), (1, "a", None, "add", '{"x": "1"}'),
