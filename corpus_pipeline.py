@@ -34,11 +34,19 @@ def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keeps the document with the smallest id of each near-duplicate group, once if
-    its row repeats.  Documents without an id go."""
-    groups = simhash.grouped(docs, shingle=3, distance=3)
-    first = groups.where("doc_id = component_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
+    """Keeps one document of each near-duplicate group: the one with the smallest id,
+    or one without an id if none has any.
+
+    Ids may be missing or repeat, so id and text together name a document.  Rows that
+    share both are copies, of which one is kept.
+    """
+    plain, text = _renamed(docs)
+    doc_id = F.col(f"c{docs.columns.index('doc_id')}")
+    digest = F.unhex(F.sha2(F.coalesce(text, F.lit("")), 256))
+    keyed = plain.withColumn("document", F.struct(doc_id.isNull().alias("nameless"), doc_id.alias("id"), digest.alias("digest")))
+    first = simhash.firsts(keyed.withColumnRenamed(text, "text"), "document", shingle=3, distance=3)
+    return (keyed.join(first, "document", "left_semi").dropDuplicates(["document"])
+            .select(*plain.columns).toDF(*docs.columns))
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

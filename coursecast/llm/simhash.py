@@ -214,6 +214,17 @@ def links(nodes: DataFrame, distance: int = 3) -> DataFrame:
             .mapInArrow(join, "a bigint, b bigint"))
 
 
+def firsts(docs: DataFrame, key: str, shingle: int = 3, distance: int = 3) -> DataFrame:
+    """The smallest ``key`` of each near-duplicate group.  Keys are of any type that
+    has an order; fingerprints alone decide the groups, whatever keys repeat."""
+    prints = fingerprints(docs, shingle, key)
+    distinct = written(prints.groupBy("fingerprint").agg(F.min(key).alias(key))
+                       .withColumn("node", F.col("fingerprint")), "simhash-distinct")
+    found = components(links(distinct, distance))
+    return (distinct.join(found, "node", "left")
+            .groupBy(F.coalesce("component", "node").alias("group")).agg(F.min(key).alias(key)).select(key))
+
+
 def grouped(docs: DataFrame, shingle: int = 3, distance: int = 3) -> DataFrame:
     """``doc_id``, ``fingerprint`` and ``component_id``, the smallest document id
     that can be reached over links, for every document."""

@@ -73,3 +73,14 @@ def test_pipeline_keeps_columns_and_odd_rows_do_not_stop_it(spark, data_root):
         assert stage(spark, docs.limit(0), folder).count() == 0
     shards = corpus_pipeline.sharded(spark, docs, folder)
     assert shards.count() == docs.count() and shards.where("shard is null").count() == 0
+
+
+def test_near_duplicates_go_by_row_not_by_id(spark):
+    # The documents are made up for the test.
+    texts = {name: " ".join(f"{name}{i}" for i in range(60)) for name in "abcdef"}
+    rows = [(None, "a"), (None, "b"), (7, "c"), (7, "d"), (7, "d"), (8, "d"),
+            (None, "e"), (3, "e"), (2, "e"), (5, "f")]
+    docs = spark.createDataFrame([(i, texts[t], t) for i, t in rows], "doc_id long, text string, key string")
+    kept = corpus_pipeline.without_near_duplicates(spark, docs, "").collect()
+    assert sorted((r.key, r.doc_id) for r in kept) == [
+        ("a", None), ("b", None), ("c", 7), ("d", 7), ("e", 2), ("f", 5)]
