@@ -12,6 +12,7 @@ any other.  Defined results for odd input:
 * a call without result, or a result without call, is kept and says so in ``status``;
 * calls that need each other in a circle, or need one that does, get ``cyclic`` and
   no depth; a needed call that does not exist is ignored;
+* arguments whose schema has a keyword that is not supported get a status of their own;
 * null arguments count as ``{}``, null contents as JSON null;
 * rows without an identifier or conversation link to nothing and are kept.
 """
@@ -19,6 +20,7 @@ any other.  Defined results for odd input:
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -32,39 +34,114 @@ KEY = ["conv_id", "call_id"]
 _TYPES = {"string": str, "boolean": bool, "array": list, "object": dict, "null": type(None)}
 
 
-def violation(value: object, schema: dict, path: str = "") -> str | None:
-    """The first place where a JSON value breaks a schema, or None.
+_NUMBERS = {"minimum", "maximum", "exclusiveMinimum", "exclusiveMaximum", "minLength", "maxLength",
+            "minItems", "maxItems"}
+_NOTES = {"title", "description", "default", "examples", "format", "deprecated", "$schema", "$id", "$comment"}
+
+
+def unsupported(schema: object) -> str | None:
+    """The first keyword of a schema that ``violation`` cannot check, or None."""
+    if isinstance(schema, bool):
+        return None
+    if not isinstance(schema, dict):
+        return "schema"
+    below: list[object] = []
+    for word, rule in schema.items():
+        if word == "type":
+            kinds = rule if isinstance(rule, list) else [rule]
+            fine = all(isinstance(k, str) and k in {*_TYPES, "number", "integer"} for k in kinds)
+        elif word in _NUMBERS:
+            fine = isinstance(rule, int | float) and not isinstance(rule, bool)
+        elif word == "pattern":
+            try:
+                fine = bool(_pattern(rule))
+            except (re.error, TypeError):
+                fine = False
+        elif word in ("enum", "required", "anyOf"):
+            fine = isinstance(rule, list)
+            below += rule if fine and word == "anyOf" else []
+        elif word == "properties":
+            fine = isinstance(rule, dict)
+            below += rule.values() if fine else []
+        elif word in ("items", "additionalProperties"):
+            fine = isinstance(rule, dict | bool)
+            below.append(rule)
+        else:
+            fine = word in _NOTES
+        if not fine:
+            return word
+    return next((word for part in below if (word := unsupported(part))), None)
 
-    Knows ``type``, ``enum``, ``required``, ``properties``, ``items`` and
-    ``additionalProperties: false``.
-    """
-    kind = schema.get("type")
+
+@lru_cache(maxsize=1000)
+def _pattern(text: str) -> re.Pattern:
+    """A JSON schema pattern, in which ``$`` is the very end, also after a line break."""
+    ends = re.sub(r"(\\.|\[(?:\\.|[^\]\\])*\])|\$", lambda m: m[1] or r"\Z", text, flags=re.DOTALL)
+    return re.compile(ends, re.ASCII)
+
+
+def _fits(value: object, kind: str) -> bool:
     if kind in ("number", "integer"):
         whole = isinstance(value, int) or (isinstance(value, float) and value.is_integer())
-        fits = isinstance(value, int | float) and not isinstance(value, bool) and (whole or kind == "number")
-    else:
-        fits = kind is None or isinstance(value, _TYPES[kind])
-    if not fits:
-        return f"{path or '/'}: not {kind}"
+        return isinstance(value, int | float) and not isinstance(value, bool) and (whole or kind == "number")
+    return isinstance(value, _TYPES[kind])
+
+
+def _out_of_bounds(value: object, schema: dict) -> str | None:
+    """The keyword for a number, length or pattern that a value breaks, or None."""
+    low, high, size = "minimum", "maximum", value
+    if isinstance(value, str | list):
+        low, high = ("minLength", "maxLength") if isinstance(value, str) else ("minItems", "maxItems")
+        size = len(value)
+    elif isinstance(value, bool) or not isinstance(value, int | float):
+        return None
+    elif "exclusiveMinimum" in schema and value <= schema["exclusiveMinimum"]:
+        return "exclusiveMinimum"
+    elif "exclusiveMaximum" in schema and value >= schema["exclusiveMaximum"]:
+        return "exclusiveMaximum"
+    if low in schema and size < schema[low]:
+        return low
+    if high in schema and size > schema[high]:
+        return high
+    broken = isinstance(value, str) and "pattern" in schema and not _pattern(schema["pattern"]).search(value)
+    return "pattern" if broken else None
+
+
+def violation(value: object, schema: dict | bool, path: str = "") -> str | None:
+    """The first place where a JSON value breaks a schema, or None.  Only for
+    schemas in which nothing is ``unsupported``."""
+    if isinstance(schema, bool):
+        return None if schema else f"{path or '/'}: not allowed"
+    kind = schema.get("type")
+    kinds = kind if isinstance(kind, list) else [kind]
+    if kind is not None and not any(_fits(value, k) for k in kinds):
+        return f"{path or '/'}: not {' or '.join(kinds)}"
+    if word := _out_of_bounds(value, schema):
+        return f"{path or '/'}: breaks {word}"
+    if "anyOf" in schema and all(violation(value, s, path) for s in schema["anyOf"]):
+        return f"{path or '/'}: breaks anyOf"
     if "enum" in schema and value not in schema["enum"]:
         return f"{path or '/'}: not in enum"
-    parts: list[tuple[str, object, dict]] = []
+    parts: list[tuple[str, object, dict | bool]] = []
     if isinstance(value, dict):
         known = schema.get("properties", {})
         for name in schema.get("required", []):
             if name not in value:
                 return f"{path}/{name}: missing"
-        if schema.get("additionalProperties") is False and (more := sorted(value.keys() - known.keys())):
+        others = schema.get("additionalProperties", True)
+        if others is False and (more := sorted(value.keys() - known.keys())):
             return f"{path}/{more[0]}: unknown"
-        parts = [(name, value[name], known[name]) for name in sorted(value.keys() & known.keys())]
+        parts = [(name, value[name], known.get(name, others)) for name in sorted(value)]
     elif isinstance(value, list) and "items" in schema:
         parts = [(str(i), item, schema["items"]) for i, item in enumerate(value)]
     return next((v for name, item, own in parts if (v := violation(item, own, f"{path}/{name}"))), None)
 
 
 @lru_cache(maxsize=1000)
-def _schema(text: str) -> dict:
-    return json.loads(text)
+def _schema(text: str) -> tuple[dict | bool, str | None]:
+    """A schema and its first unsupported keyword."""
+    schema = json.loads(text)
+    return schema, unsupported(schema)
 
 
 def _formatted(row: dict) -> tuple[str, str]:
@@ -73,8 +150,10 @@ def _formatted(row: dict) -> tuple[str, str]:
     arguments = row["arguments"]
     try:
         arguments = json.loads("{}" if arguments is None else arguments)
-        broken = violation(arguments, _schema(row["schema"])) if row["schema"] is not None else None
-        if broken:
+        schema, word = (True, None) if row["schema"] is None else _schema(row["schema"])
+        if word:
+            status = f"unchecked arguments: {word} in schema"
+        elif broken := violation(arguments, schema):
             status = f"invalid arguments: {broken}"
     except ValueError:
         status = "invalid arguments: not JSON"

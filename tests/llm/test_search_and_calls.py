@@ -63,6 +63,23 @@ def test_calls_follow_the_ones_they_need(spark):
         "invalid arguments: /x: not integer", "ok", "unknown tool", "cyclic", "no result", "no call"]
 
 
+def test_schema_keywords():
+    def status(value: object, schema: object) -> str:
+        row = {"has_result": True, "has_call": True, "cyclic": False, "call_id": "a", "name": "add",
+               "content": None, "arguments": json.dumps(value), "schema": json.dumps(schema)}
+        return tool_calls._formatted(row)[0]
+
+    either = {"type": ["string", "null"], "maxLength": 3, "pattern": "^[a$]+$"}
+    for good, bad, schema in [
+            (None, 1, either), ("a$a", "aaaa", either), ("a", "a\n", either), (2, 1, {"minimum": 2}),
+            (1, 2, {"exclusiveMaximum": 2}), ([1], [], {"minItems": 1}),
+            ("x", 1.5, {"anyOf": [{"type": "string"}, {"type": "integer"}]}),
+            ({"x": 1}, {"x": "1"}, {"additionalProperties": {"type": "integer"}})]:
+        assert status(good, schema) == "ok"
+        assert status(bad, schema).startswith("invalid arguments: /")
+    assert status({"x": 1}, {"properties": {"x": {"$ref": "#/x"}}}) == "unchecked arguments: $ref in schema"
+
+
 def test_pipeline_keeps_columns_and_odd_rows_do_not_stop_it(spark, data_root):
     folder = f"{data_root}/odd"
     docs = spark.read.parquet(f"{folder}/documents.parquet").selectExpr(
