@@ -26,7 +26,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
-from coursecast.llm.text_arrays import BYTE_CODES, Hasher, pieces, text_bytes, word_codes, words
+from coursecast.llm.text_arrays import (LETTERS_AND_DIGITS, LOWERED, Hasher, pieces, text_bytes,
+                                        word_codes, words)
 from coursecast.llm.written import with_bounded_batches
 
 WINDOW = 10
@@ -34,10 +35,6 @@ WINDOW = 10
 BLOCK_BYTES = 32_000_000
 _PIECE = 1_000_000
 _NO_ID = np.iinfo(np.int64).min
-_byte = np.arange(256)
-_IN_WORD = (((_byte >= 0x30) & (_byte <= 0x39)) | ((_byte >= 0x41) & (_byte <= 0x5A))
-            | ((_byte >= 0x61) & (_byte <= 0x7A)) | (_byte >= 0x80))
-_LOWERED = BYTE_CODES[np.where((_byte >= 0x41) & (_byte <= 0x5A), _byte + 32, _byte)]
 
 _MATCH = StructType([StructField(n, LongType()) for n in ("item_id", "start", "words")])
 _RANGE = StructType([StructField(n, LongType()) for n in ("first", "end")])
@@ -60,12 +57,12 @@ class Items:
     @staticmethod
     def of(ids: list[int], texts: list[str], window: int) -> Items:
         data, offsets = text_bytes(pa.array(texts, pa.large_string()))
-        begin, end, first = words(data, offsets, _IN_WORD)
+        begin, end, first = words(data, offsets, LETTERS_AND_DIGITS)
         n = np.diff(first)
         suffixes = np.where(n > 0, np.maximum(n - window, 0) + 1, 0)
         owner = np.repeat(np.arange(len(ids)), suffixes)
         at = np.arange(len(owner)) - np.repeat(np.cumsum(suffixes) - suffixes, suffixes)
-        return Items(word_codes(data, begin, end, _LOWERED), first[owner] + at,
+        return Items(word_codes(data, begin, end, LOWERED), first[owner] + at,
                      np.minimum(n, window)[owner], first[owner + 1], np.array(ids, np.int64)[owner])
 
 
@@ -147,9 +144,9 @@ def _searched(texts: pa.Array, items: Items) -> tuple[np.ndarray, list, list]:
     hits: list = [None] * len(texts)
     for a, b in pieces(offsets, _PIECE):
         part, at = data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a]
-        begin, end, first = words(part, at, _IN_WORD)
+        begin, end, first = words(part, at, LETTERS_AND_DIGITS)
         count[a:b] = np.diff(first)
-        covered, item, place, length = _matches(word_codes(part, begin, end, _LOWERED), first, items)
+        covered, item, place, length = _matches(word_codes(part, begin, end, LOWERED), first, items)
         if not len(item):
             continue
         doc = np.searchsorted(first, place, side="right") - 1

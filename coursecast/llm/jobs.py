@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coursecast.llm import (curriculum, decontamination, language_id, parsed_repeats,
-                            phrase_automata, pivot_search, secrets, simhash, virtual_slots)
+from coursecast.llm import (centroid_clusters, curriculum, decontamination, language_id, parsed_repeats,
+                            phrase_automata, pivot_search, ranked_search, secrets, simhash, tile_search,
+                            virtual_slots)
 from coursecast.llm.written import written
 from coursecast.sources.tables import read_table
 from coursecast.storage import run_folder
@@ -93,3 +94,20 @@ def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without passages of 35 words that recur."""
     found = phrase_automata.without_repeats(read_table(spark, data_dir, "documents"), length=35)
     return found.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def cluster_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All 64-component embeddings in 16 clusters after three rounds."""
+    return centroid_clusters.clustered(centroid_clusters.whole_vectors(
+        read_table(spark, data_dir, "embeddings"), "embedding", width=64, scale=64))
+
+
+def rank_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return ranked_search.ranked(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten embeddings nearest to every hundredth one."""
+    return tile_search.nearest(read_table(spark, data_dir, "embeddings").select(
+        "vec_id", F.col("embedding").alias("vector")), F.col("vec_id") % 100 == 0)

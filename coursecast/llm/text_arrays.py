@@ -19,7 +19,13 @@ _RANDOM = np.random.default_rng(2024)
 BYTE_CODES = _RANDOM.integers(1, 2**64, 256, dtype=np.uint64)
 _BASE = int(_RANDOM.integers(1, 2**63, dtype=np.uint64)) * 2 + 1
 _POWERS: dict[int, np.ndarray] = {}
-WHITE_SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
+_byte = np.arange(256)
+WHITE_SPACE = np.isin(_byte, [0x20, *range(0x09, 0x0E)])
+#: Also every byte of a non-ASCII character.
+LETTERS_AND_DIGITS = (((_byte >= 0x30) & (_byte <= 0x39)) | ((_byte >= 0x41) & (_byte <= 0x5A))
+                      | ((_byte >= 0x61) & (_byte <= 0x7A)) | (_byte >= 0x80))
+#: The codes with A-Z taken as a-z.
+LOWERED = BYTE_CODES[np.where((_byte >= 0x41) & (_byte <= 0x5A), _byte + 32, _byte)]
 
 
 def _powers(base: int, n: int) -> np.ndarray:
