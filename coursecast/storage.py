@@ -17,7 +17,7 @@ import hashlib
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _CONF_KEY = "spark.checkpoint.dir"
 
@@ -48,3 +48,11 @@ def stable_folder(spark: SparkSession, job: str, source: str) -> str:
     """A folder that stays the same for every run of ``job`` over ``source``."""
     digest = hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:16]
     return f"{shared_root(spark)}/coursecast/tables/{job}-{digest}"
+
+
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written as Parquet into a new folder for ``job`` and read back, so that
+    an expensive step runs once and a lost executor costs a reread."""
+    folder = run_folder(df.sparkSession, job)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)

@@ -37,6 +37,7 @@ def test_knn_matches_brute_force_with_ties(spark, monkeypatch):
     monkeypatch.setattr(knn, "TRAIN_BLOCK_ROWS", 37)
     monkeypatch.setattr(knn, "QUERY_BLOCK_ROWS", 29)
     monkeypatch.setattr(knn, "QUERY_CHUNK", 7)
+    monkeypatch.setattr(knn, "ROWS_PER_PIVOT", 60)
     train_idx, query_idx = np.arange(0, 200), np.arange(200, 300)
     train = df.where(F.col("enrollment_id") < 200)
     query = df.where(F.col("enrollment_id") >= 200)
@@ -49,6 +50,7 @@ def test_knn_matches_brute_force_with_ties(spark, monkeypatch):
 def test_knn_fold_exclusion_matches_brute_force(spark, monkeypatch):
     df, x, y, cols = _table(spark, n=200)
     monkeypatch.setattr(knn, "TRAIN_BLOCK_ROWS", 50)
+    monkeypatch.setattr(knn, "ROWS_PER_PIVOT", 20)
     folded = stratified_folds(df)
     fold = {r["enrollment_id"]: r["fold"] for r in folded.collect()}
     f = np.array([fold[i] for i in range(200)])
@@ -60,6 +62,22 @@ def test_knn_fold_exclusion_matches_brute_force(spark, monkeypatch):
         assert got[i] == want
 
 
+def test_knn_skips_far_groups(spark, monkeypatch):
+    monkeypatch.setattr(knn, "ROWS_PER_PIVOT", 20)
+    draw = np.random.default_rng(8)
+    middle = draw.uniform(-1000, 1000, (10, 3))
+    x = np.repeat(middle, 60, axis=0) + draw.normal(size=(600, 3))
+    rows = spark.createDataFrame([(i, float(i % 2), *map(float, v)) for i, v in enumerate(x)],
+                                 "enrollment_id long, label double, a double, b double, c double")
+    found = {r["enrollment_id"]: r["votes_1"] for r in knn.knn_vote(rows, rows, ["a", "b", "c"], k=5).collect()}
+    assert [found[i] for i in range(600)] == [v for v, _ in _brute_knn(x, np.arange(600) % 2, np.arange(600), x, 5)]
+    _, groups = knn._grouped(rows.selectExpr("enrollment_id as tid", "0 as tfold", "array(a, b, c) as x"), 3, 600)
+    assert len(groups.pivots) == 30
+    for reach in (10.0, np.inf):  # the reach is known, or follows from the groups' sizes
+        open_ = groups.within(x, np.full(600, -1), np.full(600, reach), 5)
+        assert open_.any(axis=1).all() and open_.mean() < 0.2
+
+
 def test_naive_bayes_matches_numpy(spark):
     df, x, y, cols = _table(spark, ties=False)
     model = nb.fit_gaussian_nb(df, cols)
