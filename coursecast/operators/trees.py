@@ -9,25 +9,20 @@ histograms aggregated across executors.  Around that this module adds:
   saved model, not walked through the JVM node by node);
 * hard-vote scoring, where each tree casts one vote (Spark's own
   ``transform`` averages the trees' class probabilities instead);
-* nested-forest scoring for tuning: one forest of the largest size and depth
-  answers for every smaller size (its first N trees) and depth (each tree cut
-  at that depth, the cut node's class shares acting as the leaf).
+* scores of smaller forests for tuning: trees grow independently, so the first
+  n trees of a forest are a forest of n trees.
 
-Tree walking runs in ``mapInPandas`` over Arrow batches with the node arrays
-shipped once per task; their size is bounded by trees x 2^(depth+1) nodes,
-which is checked before use.
+Spark tells which leaf of each tree a row reaches.  Joined with the table of
+leaves, that gives every tree's own answer, summed up per row with partial
+aggregation before the shuffle.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
-import numpy as np
-import pandas as pd
 from pyspark.ml.classification import (DecisionTreeClassifier, RandomForestClassificationModel,
                                        RandomForestClassifier)
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from coursecast.operators.transforms import feature_vector
@@ -35,7 +30,6 @@ from coursecast.schema import ID, LABEL
 from coursecast.storage import run_folder
 
 SEED = 42
-MAX_WALK_NODES = 5_000_000
 
 # Settings of the forests used by the reports.
 FIXED_FOREST = dict(num_trees=15, max_depth=7, max_bins=100, subset="auto")
@@ -104,156 +98,55 @@ def forest_nodes(spark: SparkSession, model: RandomForestClassificationModel,
     )
 
 
-def tree_summary(nodes: DataFrame) -> DataFrame:
+def tree_summary(model: RandomForestClassificationModel) -> DataFrame:
     """Per tree: depth, node count and leaf count."""
-    # depth of a node = number of ancestors; computed with the node arrays
-    arrays = ForestArrays.from_node_rows(nodes.collect(), with_stats=False)
-    rows = []
-    for t in range(arrays.n_trees):
-        leaves = arrays.left[t] < 0
-        valid = arrays.valid[t]
-        rows.append((t, int(arrays.depth[t][valid].max()), int(valid.sum()),
-                     int((leaves & valid).sum())))
-    return nodes.sparkSession.createDataFrame(rows, "tree int, depth int, n_nodes int, n_leaves int")
-
-
-@dataclass
-class ForestArrays:
-    """Forest as dense per-tree arrays indexed by node id (padded to the largest tree)."""
-
-    n_trees: int
-    feature: np.ndarray      # (trees, nodes) int
-    threshold: np.ndarray    # (trees, nodes) float, continuous splits
-    left_cats: np.ndarray    # (trees, nodes) int bitmask of categories going left, -1 if continuous
-    left: np.ndarray         # (trees, nodes) int, -1 for leaves
-    right: np.ndarray
-    depth: np.ndarray        # (trees, nodes) int
-    prob1: np.ndarray        # (trees, nodes) float, share of class index 1 at the node
-    leaf_class: np.ndarray   # (trees, nodes) float, predicted class index at the node
-    valid: np.ndarray        # (trees, nodes) bool
-
-    @staticmethod
-    def from_node_rows(rows, with_stats: bool = True) -> "ForestArrays":
-        """Build from rows of ``forest_nodes`` or, with stats, of the raw saved table."""
-        if rows and "nodeData" in rows[0].asDict():
-            recs = []
-            for r in rows:
-                nd = r["nodeData"]
-                split = nd["split"]
-                stats = nd["impurityStats"] or [0.0, 0.0]
-                total = float(sum(stats)) or 1.0
-                cats = -1
-                thr = np.nan
-                if split["numCategories"] is not None and split["numCategories"] > 0:
-                    cats = 0
-                    for c in split["leftCategoriesOrThreshold"]:
-                        cats |= 1 << int(c)
-                elif split["leftCategoriesOrThreshold"]:
-                    thr = float(split["leftCategoriesOrThreshold"][0])
-                recs.append((int(r["treeID"]), int(nd["id"]), int(split["featureIndex"]), thr, cats,
-                             int(nd["leftChild"]), int(nd["rightChild"]),
-                             (stats[1] if len(stats) > 1 else 0.0) / total, float(nd["prediction"])))
-        else:
-            recs = [(r["tree"], r["node"], -1 if r["left"] is None else 0, r["threshold"], -1,
-                     -1 if r["left"] is None else r["left"], -1 if r["right"] is None else r["right"],
-                     np.nan, r["prediction"] if r["prediction"] is not None else np.nan)
-                    for r in rows]
-        n_trees = max(r[0] for r in recs) + 1
-        n_nodes = max(r[1] for r in recs) + 1
-        if n_trees * n_nodes > MAX_WALK_NODES:
-            raise ValueError("forest too large to score with node arrays")
-        shape = (n_trees, n_nodes)
-        a = ForestArrays(n_trees, np.zeros(shape, int), np.full(shape, np.nan), np.full(shape, -1),
-                         np.full(shape, -1), np.full(shape, -1), np.zeros(shape, int),
-                         np.zeros(shape), np.zeros(shape), np.zeros(shape, bool))
-        for t, n, f, thr, cats, lc, rc, p1, pred in recs:
-            a.feature[t, n], a.threshold[t, n], a.left_cats[t, n] = f, thr, cats
-            a.left[t, n], a.right[t, n], a.prob1[t, n], a.leaf_class[t, n] = lc, rc, p1, pred
-            a.valid[t, n] = True
-        for t in range(n_trees):          # node ids are pre-order: parents come first
-            for n in range(n_nodes):
-                if a.valid[t, n] and a.left[t, n] >= 0:
-                    a.depth[t, a.left[t, n]] = a.depth[t, n] + 1
-                    a.depth[t, a.right[t, n]] = a.depth[t, n] + 1
-        return a
-
-    def walk(self, x: np.ndarray, tree: int, max_depth: int | None = None) -> np.ndarray:
-        """Node reached by each row in one tree, stopping at ``max_depth``."""
-        node = np.zeros(len(x), dtype=int)
-        rows = np.arange(len(x))
-        while True:
-            lc = self.left[tree, node]
-            active = lc >= 0
-            if max_depth is not None:
-                active &= self.depth[tree, node] < max_depth
-            if not active.any():
-                return node
-            f = self.feature[tree, node]
-            v = x[rows, np.maximum(f, 0)]
-            cats = self.left_cats[tree, node]
-            go_left = np.where(cats >= 0,
-                               ((cats >> np.clip(v, 0, 62).astype(int)) & 1) == 1,
-                               v <= self.threshold[tree, node])
-            nxt = np.where(go_left, lc, self.right[tree, node])
-            node = np.where(active, nxt, node)
-
-
-def hard_votes(df: DataFrame, arrays: ForestArrays, features_col: str, keep: list[str]) -> DataFrame:
-    """``keep`` columns plus ``votes_1``: trees whose leaf predicts class index 1."""
-    spark_arrays = df.sparkSession.sparkContext.broadcast(arrays)
-
-    def score(batches):
-        a = spark_arrays.value
-        for pdf in batches:
-            x = np.stack(pdf["__x"].to_numpy()) if len(pdf) else np.zeros((0, 1))
-            votes = np.zeros(len(pdf), dtype=np.int32)
-            for t in range(a.n_trees):
-                votes += (a.leaf_class[t, a.walk(x, t)] == 1.0).astype(np.int32)
-            out = pdf[keep].copy()
-            out["votes_1"] = votes
-            yield out
-
-    types = dict(df.dtypes)
-    schema = ", ".join([f"{c} {types[c]}" for c in keep] + ["votes_1 int"])
-    src = df.select(*keep, vector_to_array(F.col(features_col)).alias("__x"))
-    return src.mapInPandas(score, schema)
-
-
-def nested_forest_probs(df: DataFrame, arrays: ForestArrays, features_col: str, keep: list[str],
-                        tree_counts: list[int], depths: list[int],
-                        class1_index: int = 1) -> DataFrame:
-    """Class-1 probability for every (tree count, depth) pair from one large forest.
-
-    Output: ``keep`` + ``num_trees, max_depth, prob_1``; the probability is the
-    mean over the first ``num_trees`` trees of the class share at the node
-    reached when each tree is cut at ``max_depth``.
-    """
-    bc = df.sparkSession.sparkContext.broadcast(arrays)
-    counts = np.array(tree_counts)
-
-    def score(batches):
-        a = bc.value
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            x = np.stack(pdf["__x"].to_numpy())
-            parts = []
-            for d in depths:
-                p = np.zeros((len(pdf), a.n_trees))
-                for t in range(a.n_trees):
-                    p[:, t] = a.prob1[t, a.walk(x, t, d)]
-                if class1_index == 0:
-                    p = 1.0 - p
-                cum = np.cumsum(p, axis=1)[:, counts - 1] / counts
-                block = pdf[keep].loc[pdf.index.repeat(len(counts))].reset_index(drop=True)
-                block["num_trees"] = np.tile(counts, len(pdf)).astype("int32")
-                block["max_depth"] = np.int32(d)
-                block["prob_1"] = cum.ravel()
-                parts.append(block)
-            yield pd.concat(parts, ignore_index=True)
-
-    types = dict(df.dtypes)
-    schema = ", ".join([f"{c} {types[c]}" for c in keep]
-                       + ["num_trees int", "max_depth int", "prob_1 double"])
-    src = df.select(*keep, vector_to_array(F.col(features_col)).alias("__x"))
-    return src.mapInPandas(score, schema)
+    # Every inner node has two children, so leaves are one more than half of the others.
+    rows = [(i, t.depth, t.numNodes, (t.numNodes + 1) // 2) for i, t in enumerate(model.trees)]
+    return SparkSession.active().createDataFrame(rows, "tree int, depth int, n_nodes int, n_leaves int")
+
+
+def leaf_table(spark: SparkSession, model: RandomForestClassificationModel) -> DataFrame:
+    """``(tree, leaf, shares, leaf_class)``: class shares of the training rows in each
+    leaf and the class it predicts.  A tree's leaves count from 0, left to right."""
+    leaves = node_table(spark, model).select("treeID", "nodeData.*").where("leftChild < 0")
+    total = F.aggregate("impurityStats", F.lit(0.0), lambda a, x: a + x)
+    return leaves.select(
+        F.col("treeID").cast("int").alias("tree"),
+        (F.row_number().over(Window.partitionBy("treeID").orderBy("id")) - 1).alias("leaf"),
+        F.transform("impurityStats", lambda x: x / total).alias("shares"),
+        F.col("prediction").alias("leaf_class"))
+
+
+def reached_leaves(rows: DataFrame, model: RandomForestClassificationModel, leaves: DataFrame,
+                   keep: list[str]) -> DataFrame:
+    """``keep`` columns and the leaf that a row reaches, once per tree.
+
+    ``rows`` holds the model's feature vectors; ``leaves`` is its leaf table, or
+    columns derived from it."""
+    at = model.transform(rows, {model.leafCol: "__leaves"}).select(
+        *keep, F.posexplode(vector_to_array("__leaves")).alias("tree", "leaf"))
+    return at.withColumn("leaf", F.col("leaf").cast("int")).join(leaves, ["tree", "leaf"])
+
+
+def hard_votes(rows: DataFrame, model: RandomForestClassificationModel, keep: list[str]) -> DataFrame:
+    """``keep`` columns plus ``votes_1``: trees whose leaf predicts class index 1.
+    The ``keep`` columns have to tell rows apart."""
+    leaves = leaf_table(rows.sparkSession, model).select("tree", "leaf", "leaf_class")
+    return reached_leaves(rows, model, leaves, keep).groupBy(*keep).agg(
+        F.count_if(F.col("leaf_class") == 1).cast("int").alias("votes_1"))
+
+
+def smaller_forest_scores(rows: DataFrame, model: RandomForestClassificationModel, keep: list[str],
+                          tree_counts: list[int], class_index: int = 1) -> DataFrame:
+    """``keep`` columns, ``num_trees`` and ``prob_1``, the probability of the class with
+    ``class_index`` by the first ``num_trees`` trees, for every one of ``tree_counts``.
+    The ``keep`` columns have to tell rows apart."""
+    counts = F.array(*[F.lit(n) for n in sorted(tree_counts)])
+    # Trees are summed up to the first count that includes them, then from count to count.
+    leaves = leaf_table(rows.sparkSession, model).select(
+        "tree", "leaf", F.get("shares", F.lit(class_index)).alias("share"),
+        F.get(F.filter(counts, lambda n: n > F.col("tree")), F.lit(0)).alias("num_trees"))
+    steps = (reached_leaves(rows, model, leaves.where("num_trees is not null"), keep)
+             .groupBy(*keep, "num_trees").agg(F.sum("share").alias("share")))
+    so_far = Window.partitionBy(*keep).orderBy("num_trees").rowsBetween(Window.unboundedPreceding, 0)
+    return steps.select(*keep, "num_trees", (F.sum("share").over(so_far) / F.col("num_trees")).alias("prob_1"))

@@ -113,7 +113,7 @@ def _fixed_forest(spark: SparkSession, data_dir: str):
 def random_forest_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per tree of the fixed forest: depth, node count and leaf count."""
     model, _, _ = _fixed_forest(spark, data_dir)
-    return trees.tree_summary(trees.forest_nodes(spark, model, FEATURES))
+    return trees.tree_summary(model)
 
 
 def forest_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,15 +121,10 @@ def forest_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return trees.forest_nodes(spark, model, FEATURES)
 
 
-def _hard_vote(spark, model, rows: DataFrame, keep: list[str]) -> DataFrame:
-    arrays = trees.ForestArrays.from_node_rows(trees.node_table(spark, model).collect())
-    return trees.hard_votes(trees.assemble(rows, FEATURES), arrays, "features", keep)
-
-
 def forest_vote(spark: SparkSession, data_dir: str) -> DataFrame:
     """Holdout rows predicted by majority of the fixed forest's 15 tree votes."""
     model, _, hold = _fixed_forest(spark, data_dir)
-    votes = _hard_vote(spark, model, hold, [ID, LABEL])
+    votes = trees.hard_votes(trees.assemble(hold, FEATURES), model, [ID, LABEL])
     half = model.getNumTrees // 2 + 1
     return votes.withColumn("prediction", F.when(F.col("votes_1") >= half, 1.0).otherwise(0.0))
 
@@ -169,7 +164,7 @@ def score_unlabeled(spark: SparkSession, data_dir: str) -> DataFrame:
     raw_u = read_table(spark, data_dir, "features_unlabeled")
     out = run_folder(spark, "score_unlabeled")
     quarantined_rows(raw_u, FEATURES, None).write.parquet(f"{out}/quarantine")
-    votes = _hard_vote(spark, model, unlabeled(spark, data_dir), [ID])
+    votes = trees.hard_votes(trees.assemble(unlabeled(spark, data_dir), FEATURES), model, [ID])
     n = model.getNumTrees
     scored = votes.select(ID, (F.col("votes_1") / F.lit(float(n))).alias("probability")).withColumn(
         "prediction", F.when(F.col("probability") > 0.5, 1.0).otherwise(0.0))
@@ -238,7 +233,7 @@ def course_risk_report(spark: SparkSession, data_dir: str) -> DataFrame:
     model = trees.fit_forest(labeled(spark, data_dir), FEATURES, **trees.FIXED_FOREST)
     p = prepared(spark, data_dir)
     open_rows = fe.feature_matrix(p, labeled=False)
-    votes = _hard_vote(spark, model, open_rows, [ID])
+    votes = trees.hard_votes(trees.assemble(open_rows, FEATURES), model, [ID])
     n = float(model.getNumTrees)
     scored = votes.join(p.enrollments.select(ID, "course_id"), ID)
     return scored.groupBy("course_id").agg(

@@ -17,7 +17,9 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from functools import reduce
+from multiprocessing.pool import ThreadPool
 
+from pyspark import inheritable_thread_target
 from pyspark.ml import Estimator, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import IndexToString, VectorAssembler, VectorIndexer
@@ -31,16 +33,18 @@ from coursecast.operators import knn, lda, naive_bayes as nb, trees
 from coursecast.operators.moments import Moments, grouped_moments
 from coursecast.operators.selection import chi2_scores_without_fold, rank_features
 from coursecast.operators.splits import random_folds, stratified_folds
-from coursecast.operators.transforms import apply_scaling
+from coursecast.operators.transforms import apply_scaling, fit_label_indexer
 from coursecast.plans.common import K_BEST, best_features, labeled, shared_labeled, split_labeled, unlabeled
 from coursecast.plans.model_jobs import K_NEIGHBOURS, indexed_inputs
 from coursecast.schema import FEATURES, ID, LABEL
 from coursecast.sources.tables import read_table
-from coursecast.storage import run_folder
+from coursecast.storage import run_folder, stored
 
 MODEL_ORDER = ["K Neighbors", "Decision Tree", "Random Forest", "LDA", "Naive Bayes"]
 GRID_TREES = list(range(20, 201, 3))
 GRID_DEPTHS = [1, 3, 5, 7, 9]
+#: Forests of the search that are grown at the same time.
+PARALLEL_FITS = 4
 
 
 def folded(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[str]]:
@@ -247,18 +251,21 @@ def grid_search(spark: SparkSession, data_dir: str, tree_counts=GRID_TREES, dept
     train, hold = split_labeled(spark, data_dir)
     indexed, labels, one = indexed_inputs(v, random_folds(train, k=k))
     indexed = indexed.checkpoint()
-    parts = []
-    for f in range(k):
-        fit_rows, held_out = indexed.where(F.col("fold") != f), indexed.where(F.col("fold") == f)
-        for depth in depths:
-            model = trees.fit_forest(fit_rows, FEATURES, max(tree_counts), depth, max_bins, "auto",
-                                     label="indexedLabel", features_col="indexedFeatures",
-                                     assembled=True)
-            arrays = trees.ForestArrays.from_node_rows(trees.node_table(spark, model).collect())
-            parts.append(trees.nested_forest_probs(held_out, arrays, "indexedFeatures", [ID, LABEL, "fold"],
-                                                   tree_counts, [depth], class1_index=one))
-    scored = reduce(DataFrame.unionByName, parts)
-    aucs = metrics.roc_auc(scored, score="prob_1", group_cols=("num_trees", "max_depth", "fold"))
+
+    def scored(point: tuple[int, int]) -> DataFrame:
+        fold, depth = point
+        model = trees.fit_forest(indexed.where(F.col("fold") != fold), FEATURES, max(tree_counts), depth,
+                                 max_bins, "auto", label="indexedLabel", features_col="indexedFeatures",
+                                 assembled=True)
+        return stored(trees.smaller_forest_scores(
+            indexed.where(F.col("fold") == fold), model, [ID, LABEL, "fold"], tree_counts,
+            one).withColumn("max_depth", F.lit(depth)), "forest-search")
+
+    with ThreadPool(PARALLEL_FITS) as pool:
+        parts = pool.map(inheritable_thread_target(spark)(scored), [(f, d) for d in sorted(depths, reverse=True)
+                                                             for f in range(k)], chunksize=1)
+    scored_rows = reduce(DataFrame.unionByName, parts)
+    aucs = metrics.roc_auc(scored_rows, score="prob_1", group_cols=("num_trees", "max_depth", "fold"))
     search = aucs.groupBy("num_trees", "max_depth").agg(F.avg("auc").alias("mean_auc"))
     return search, indexed, hold, v, labels, one
 
@@ -287,9 +294,11 @@ def save_tuned_forest(spark: SparkSession, data_dir: str, folder: str):
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="features", handleInvalid="skip")
     indexer = VectorIndexer(inputCol="features", outputCol="indexedFeatures", maxCategories=2,
                             handleInvalid="skip").fit(assembler.transform(v))
+    # Rows to be scored have no label; the label indexer is then skipped.
+    label_indexer = fit_label_indexer(v).setInputCol(LABEL).setOutputCol("indexedLabel").setHandleInvalid("keep")
     decoder = IndexToString(inputCol="prediction", outputCol="predicted_label", labels=labels)
     forest = _refit(indexed, best["num_trees"], best["max_depth"])
-    PipelineModel([assembler, indexer, forest, decoder]).write().save(folder)
+    PipelineModel([label_indexer, assembler, indexer, forest, decoder]).write().save(folder)
     return best, one
 
 

@@ -67,13 +67,16 @@ def test_nested_forest_full_size_matches_spark_scoring(spark, folder):
     v = labeled(spark, folder)
     rows = trees.assemble(v, FEATURES)
     model = trees.fit_forest(rows, FEATURES, 12, 4, 32, "auto", assembled=True)
-    arrays = trees.ForestArrays.from_node_rows(trees.node_table(spark, model).collect())
-    nested = trees.nested_forest_probs(rows, arrays, "features", ["enrollment_id"], [3, 12], [2, 4])
-    got = {(r["enrollment_id"], r["num_trees"], r["max_depth"]): r["prob_1"] for r in nested.collect()}
+    nested = trees.smaller_forest_scores(rows, model, ["enrollment_id"], [3, 12])
+    got = {(r["enrollment_id"], r["num_trees"]): r["prob_1"] for r in nested.collect()}
+    first = [(t.predictProbability(x)[1], eid) for eid, x in
+             rows.select("enrollment_id", "features").limit(20).collect() for t in model.trees[:3]]
+    for eid in {e for _, e in first}:
+        assert got[eid, 3] == pytest.approx(sum(p for p, e in first if e == eid) / 3, abs=1e-9)
     spark_probs = {r["enrollment_id"]: r["p"] for r in model.transform(rows).select(
         "enrollment_id", vector_to_array("probability")[1].alias("p")).collect()}
     for eid, p in spark_probs.items():
-        assert got[(eid, 12, 4)] == pytest.approx(p, abs=1e-9)
+        assert got[eid, 12] == pytest.approx(p, abs=1e-9)
     # smaller settings are still probabilities
     assert all(0.0 <= p <= 1.0 for p in got.values())
 
@@ -107,6 +110,24 @@ def test_search_scores_the_forests_spark_fits(spark, data_root):
         assert found[depth] == pytest.approx(sum(areas) / 2)
 
 
+def test_saving_does_not_change_predictions(spark, data_root, tmp_path, monkeypatch):
+    from pyspark.ml import PipelineModel
+
+    from coursecast.plans import selection_jobs as jobs
+    monkeypatch.setattr(jobs.grid_search, "__defaults__", ([5], [2], 32, 2))
+    fitted = []
+    refit = jobs._refit
+    monkeypatch.setattr(jobs, "_refit", lambda *a: fitted.append(refit(*a)) or fitted[0])
+    folder = f"{data_root}/sf0.001"
+    jobs.save_tuned_forest(spark, folder, str(tmp_path / "model"))
+    loaded = PipelineModel.load(str(tmp_path / "model"))
+    rows = labeled(spark, folder)
+    indexed, _, _ = model_jobs.indexed_inputs(rows, rows)
+    before = fitted[0].transform(indexed).select("enrollment_id", "indexedLabel", "prediction", "probability")
+    after = loaded.transform(rows).select("enrollment_id", "indexedLabel", "prediction", "probability")
+    assert sorted(map(str, before.collect())) == sorted(map(str, after.collect()))
+
+
 def test_saved_forest_scores_unlabeled_rows(spark, data_root, monkeypatch):
     from coursecast.plans import selection_jobs as jobs
     monkeypatch.setattr(jobs.grid_search, "__defaults__", ([5, 8], [2], 32, 2))
