@@ -90,6 +90,17 @@ def validated_events(activity: DataFrame, enrollments: DataFrame) -> DataFrame:
                     "module_id", "source", "client", "received_at"))
 
 
+def sorted_events(activity: DataFrame, enrollments: DataFrame) -> DataFrame:
+    """Every distinct event with ``status`` valid or quarantine, and in the latter case
+    the ``reason`` and the event name as delivered."""
+    valid = F.col("reason").isNull()
+    return checked_events(activity, enrollments).select(
+        "event_id", "enrollment_id", "course_id", "ts", F.to_date("ts").alias("day"),
+        F.when(valid, normalized("event")).otherwise(F.col("event")).alias("event"),
+        "module_id", "source", "client", "received_at", "reason",
+        F.when(valid, "valid").otherwise("quarantine").alias("status"))
+
+
 def quarantined_events(activity: DataFrame, enrollments: DataFrame) -> DataFrame:
     """Distinct raw events that fail validation, with the reason."""
     return (checked_events(activity, enrollments).where(F.col("reason").isNotNull())

@@ -98,41 +98,38 @@ def approx_activity_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_events(spark: SparkSession, activity: DataFrame, enrollments: DataFrame,
                   table: str) -> DataFrame:
-    """Append validated events not yet in ``table`` (partitioned by day) and
-    quarantined events not yet in ``table/_quarantine``.
+    """Append the checked events that ``table`` does not hold yet, valid ones and
+    those in quarantine, each partitioned by day.  Returns the valid events.
 
-    Re-running over the same input appends nothing, so the table is
-    unchanged; an interrupted run leaves no partial files behind because
-    Spark commits a write only when all its tasks succeed.
+    The log is de-duplicated and checked once, and both parts are written by one job.
+    Re-running over the same input appends nothing, and an interrupted run leaves no
+    partial files behind because Spark commits a write only when all its tasks succeed.
+    An event in quarantine whose enrollment turns up later becomes valid then.
     """
-    events_path, quarantine_path = f"{table}/events", f"{table}/quarantine"
-
+    checked = act.sorted_events(activity, enrollments)
+    written = f"{table}/checked"
     first, last = activity.agg(F.min(F.to_date("ts")), F.max(F.to_date("ts"))).first()
-
-    def new_rows(df: DataFrame, path: str, schema: str) -> DataFrame:
-        try:
-            seen = spark.read.schema(schema).parquet(path)
-        except AnalysisException as error:
-            if error.getCondition() != "PATH_NOT_FOUND":
-                raise
-            return df  # no table yet
+    try:
         # Deliveries of one event share their time, so other days need no look.
-        if "day" in seen.columns and first is not None:
-            seen = seen.where(F.col("day").between(F.lit(first), F.lit(last)))
-        return df.join(seen.select("event_id"), "event_id", "left_anti")
-
-    valid = act.validated_events(activity, enrollments)
+        seen = (spark.read.schema("event_id long, status string, day date").parquet(written)
+                .where(F.col("day").between(F.lit(first), F.lit(last))))
+        checked = checked.join(seen.select("event_id", "status"), ["event_id", "status"], "left_anti")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise  # else there is no table yet
     # Cluster rows by day and a hash bucket of the event: a day lands in few
     # files, and with many shuffle partitions a busy day still spreads over
     # several tasks (buckets per day grow with the cluster's shuffle width).
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
     buckets = max(1, n // 8)
-    (new_rows(valid, events_path, "event_id long, day date")
-     .repartition(n, "day", F.pmod(F.xxhash64("event_id"), F.lit(buckets)))
-     .write.mode("append").partitionBy("day").parquet(events_path))
-    bad = act.quarantined_events(activity, enrollments)
-    new_rows(bad, quarantine_path, "event_id long").write.mode("append").parquet(quarantine_path)
-    return spark.read.parquet(events_path).select(*INGEST_COLUMNS)
+    (checked.repartition(n, "day", F.pmod(F.xxhash64("event_id"), F.lit(buckets)))
+     .write.mode("append").partitionBy("status", "day").parquet(written))
+    return ingested_events(spark, table)
+
+
+def ingested_events(spark: SparkSession, table: str) -> DataFrame:
+    """The valid events of a table written by :func:`ingest_events`."""
+    return spark.read.parquet(f"{table}/checked").where("status = 'valid'").select(*INGEST_COLUMNS)
 
 
 def course_retention_curve(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -32,9 +32,9 @@ from pyspark.sql import functions as F
 
 from coursecast.operators import activity as act
 from coursecast.operators import features as fe
-from coursecast.plans.activity_jobs import INGEST_COLUMNS, ingest_events
+from coursecast.plans.activity_jobs import ingest_events, ingested_events
 from coursecast.schema import ENROLLMENT_FEATURES, ID, KNOWN_EVENTS
-from coursecast.streaming.versioned import BatchLog, VersionedTable
+from coursecast.streaming.batches import BatchTable, newest
 
 ACTIVITY_SCHEMA = ("event_id long, enrollment_id long, ts timestamp_ntz, event string, "
                    "module_id long, source string, client string, received_at timestamp_ntz")
@@ -67,13 +67,12 @@ def _drain(stream: DataFrame, checkpoint: str, batch: Callable[[DataFrame, str],
         raise query.exception()
 
 
-def _unseen(log: BatchLog, batch: str, events: DataFrame) -> DataFrame:
-    """Events of a batch that no earlier one stored in ``log``."""
-    earlier = log.read(before=batch)
+def _unseen(log: BatchTable, batch: str, events: DataFrame) -> DataFrame:
+    """Events of a batch that no other one stored in ``log``."""
     first, last = events.agg(F.min("day"), F.max("day")).first()
-    if earlier is None or first is None:
+    if first is None:
         return events
-    same_days = earlier.where(F.col("day").between(F.lit(first), F.lit(last)))
+    same_days = log.before(batch).where(F.col("day").between(F.lit(first), F.lit(last)))
     return events.join(same_days.select("event_id"), "event_id", "left_anti")
 
 
@@ -84,7 +83,7 @@ def ingest_stream(spark: SparkSession, stream: DataFrame, enrollments: DataFrame
 
     _drain(stream, checkpoint, lambda df, _: ingest_events(spark, df, enr, table))
     enr.unpersist()
-    return spark.read.parquet(f"{table}/events").select(*INGEST_COLUMNS)
+    return ingested_events(spark, table)
 
 
 def event_time(spark: SparkSession) -> F.Column:
@@ -110,17 +109,19 @@ def daily_course_counts_stream(spark: SparkSession, stream: DataFrame, enrollmen
               .dropDuplicatesWithinWatermark(["event_id"])
               .groupBy("course_id", F.to_date("ts").alias("day"), "event")
               .agg(F.count("*").alias("n_events")))
-    out = VersionedTable(spark, table, ["course_id", "day", "event"])
-    _drain(counts, checkpoint, lambda df, batch: out.upsert(batch, df), mode="update")
-    return out.read()
+    out = BatchTable(spark, table, "course_id long, day date, event string, n_events long")
+    _drain(counts, checkpoint, lambda df, batch: out.put(batch, df), mode="update")
+    # Counts only grow, so the largest is the newest.
+    return out.read().groupBy("course_id", "day", "event").agg(F.max("n_events").alias("n_events"))
 
 
 def enrollment_last_seen_stream(spark: SparkSession, stream: DataFrame, enrollments: DataFrame,
                                 table: str, checkpoint: str) -> DataFrame:
     """Keep each enrollment's event count and first and last activity current."""
     enr = act.distinct_enrollments(enrollments).persist()
-    events = BatchLog(spark, f"{table}/events")
-    out = VersionedTable(spark, f"{table}/last_seen", [ID])
+    times = "first_ts timestamp_ntz, last_ts timestamp_ntz, last_received_at timestamp_ntz"
+    events = BatchTable(spark, f"{table}/events", f"event_id long, {ID} long, day date, {times}")
+    out = BatchTable(spark, f"{table}/last_seen", f"{ID} long, n_events long, {times}")
 
     def summed(rows: DataFrame, count: Column) -> DataFrame:
         return rows.groupBy(ID).agg(
@@ -128,20 +129,17 @@ def enrollment_last_seen_stream(spark: SparkSession, stream: DataFrame, enrollme
             F.max("last_ts").alias("last_ts"), F.max("last_received_at").alias("last_received_at"))
 
     def batch(df: DataFrame, key: str) -> None:
-        if out.committed(key):
-            return
         valid = act.validated_events(df, enr).select(
             "event_id", ID, "day", F.col("ts").alias("first_ts"), F.col("ts").alias("last_ts"),
             F.col("received_at").alias("last_received_at"))
-        seen = summed(events.append(key, _unseen(events, key, valid)), F.count("*"))
-        before = out.latest()
-        if before is not None:
-            seen = summed(seen.unionByName(before.join(seen.select(ID), ID, "left_semi")), F.sum("n_events"))
-        out.upsert(key, seen)
+        seen = summed(events.put(key, _unseen(events, key, valid)), F.count("*"))
+        # An enrollment's count grows with every change, so the largest is the newest.
+        before = newest(out.before(key).join(seen.select(ID), ID, "left_semi"), [ID], "n_events")
+        out.put(key, summed(seen.unionByName(before), F.sum("n_events")))
 
     _drain(stream, checkpoint, batch)
     enr.unpersist()
-    return out.read()
+    return newest(out.read().drop("batch"), [ID], "n_events")
 
 
 def enrollment_features_stream(spark: SparkSession, stream: DataFrame, enrollments: DataFrame,
@@ -152,26 +150,29 @@ def enrollment_features_stream(spark: SparkSession, stream: DataFrame, enrollmen
     mods = act.course_modules(modules).persist()
     dates = act.course_dates(courses).persist()
     small_courses, small_modules = act.dimension_sizes(courses, modules)
-    events = BatchLog(spark, f"{table}/events")
-    totals = BatchLog(spark, f"{table}/totals")
-    features = VersionedTable(spark, f"{table}/features", [ID])
+    events = BatchTable(spark, f"{table}/events", f"event_id long, {ID} long, day date, ts timestamp_ntz, "
+                        "event string, module_id long")
+    totals = BatchTable(spark, f"{table}/totals", act.day_totals(events.read()).schema)
+    columns = ", ".join(f"{c} double" for c in ENROLLMENT_FEATURES)
+    features = BatchTable(spark, f"{table}/features", f"{ID} long, {columns}, version long")
 
     def batch(df: DataFrame, key: str) -> None:
-        if features.committed(key):
-            return
         named = act.named_events(df).select("event_id", ID, "day", "ts", "event", "module_id")
-        added = totals.append(key, act.day_totals(events.append(key, _unseen(events, key, named))))
-        scope, before = enr, features.latest()
-        if before is not None:
+        added = totals.put(key, act.day_totals(events.put(key, _unseen(events, key, named))))
+        before = features.before(key)
+        version = before.agg(F.max("version")).first()[0]
+        scope = enr
+        if version is not None:
             touched = added.join(enr, ID).select("course_id").distinct()
             scope = enr.join(touched, "course_id", "left_semi")
         current = fe.enrollment_features(act.PreparedInputs(
             enrollments=scope, outcomes=act.distinct_outcomes(outcomes), modules=mods, courses=dates,
-            totals=act.within_courses(totals.read(), scope, dates),
+            totals=act.within_courses(totals.read().drop("batch"), scope, dates),
             small_courses=small_courses, small_modules=small_modules))
-        features.upsert(key, current if before is None else current.subtract(before))
+        changed = current.subtract(newest(before, [ID], "version").drop("version"))
+        features.put(key, changed.withColumn("version", F.lit((version or 0) + 1)))
 
     _drain(stream, checkpoint, batch)
     for cached in (enr, mods, dates):
         cached.unpersist()
-    return features.read().select(ID, *ENROLLMENT_FEATURES)
+    return newest(features.read(), [ID], "version").select(ID, *ENROLLMENT_FEATURES)

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from dataclasses import replace
 
-import pytest
 from pyspark.sql import functions as F
 
 from coursecast.compare import diff_rows
@@ -14,7 +13,7 @@ from coursecast.plans.oracles import oracle_sql
 from coursecast.plans.refresh import refresh_feature_table
 from coursecast.sources.tables import load_course_tables
 from coursecast.storage import run_folder
-from coursecast.streaming.versioned import VersionedTable
+from coursecast.streaming.batches import BatchTable, newest
 from tests.conftest import duck_for
 
 
@@ -39,14 +38,21 @@ def test_refresh_takes_up_dates_in_any_order(spark, data_root):
     assert diff_rows(_rows(refresh_feature_table(spark, t, store)), _rows(final)) == []
 
 
-def test_a_failed_read_of_the_commits_is_no_empty_table(spark, tmp_path):
-    table = VersionedTable(spark, str(tmp_path), ["k"])
-    table.upsert(1, spark.createDataFrame([(1, "a")], "k long, v string"))
-    reopened = VersionedTable(spark, f"nosuchstore://{tmp_path}", ["k"])
-    with pytest.raises(Exception, match="nosuchstore"):
-        reopened.latest()
-    assert VersionedTable(spark, str(tmp_path), ["k"]).latest().count() == 1
-    assert VersionedTable(spark, str(tmp_path / "new"), ["k"]).latest() is None
+def test_refresh_takes_up_a_day_that_fills_up_and_later_outcomes(spark, data_root):
+    folder = f"{data_root}/sf0.001"
+    t = load_course_tables(spark, folder)
+    store = run_folder(spark, "refresh-partial")
+    outcomes = t.outcomes.distinct()
+    extra = t.enrollments.join(outcomes, "enrollment_id", "left_anti").select("enrollment_id").limit(2)
+    withdrawn = extra.withColumn("label", F.lit(1.0))
+    morning = replace(t, activity=t.activity.where(F.hour("received_at") < 12),
+                      outcomes=outcomes.where("enrollment_id % 2 = 0").unionByName(withdrawn))
+    assert refresh_feature_table(spark, morning, store).join(extra, "enrollment_id").count() == 2
+    # The rest of each day arrives, but no outcomes; then outcomes, but no activity.
+    refresh_feature_table(spark, replace(t, outcomes=morning.outcomes), store)
+    final = refresh_feature_table(spark, t, store)
+    res = duck_for(folder).execute(oracle_sql("feature_matrix"))
+    assert diff_rows(_rows(final), res.fetchall()) == []
 
 
 def test_enrollment_in_an_unlisted_course_keeps_its_row(spark, data_root):
@@ -57,11 +63,13 @@ def test_enrollment_in_an_unlisted_course_keeps_its_row(spark, data_root):
     assert rows.where("c_n_modules is null or e_n_days is null").count() == 0
 
 
-def test_many_upserts_keep_the_newest_row_of_each_key(spark, tmp_path):
-    table = VersionedTable(spark, str(tmp_path), ["k"])
-    for batch in range(11):
-        rows = [(batch % 3, batch), (100 + batch, batch)]
-        table.upsert(batch, spark.createDataFrame(rows, "k long, v long"))
-        table.upsert(batch, spark.createDataFrame([(0, -1)], "k long, v long"))  # replayed: does nothing
-    reopened = VersionedTable(spark, str(tmp_path), ["k"])
-    assert {r.k: r.v for r in reopened.read().collect()} == {0: 9, 1: 10, 2: 8, **{100 + b: b for b in range(11)}}
+def test_a_retried_batch_replaces_itself(spark, tmp_path):
+    table = BatchTable(spark, str(tmp_path / "t"), "k long, v long")
+    assert table.read().count() == 0
+    for batch in range(4):
+        for _ in range(2):
+            rows = spark.createDataFrame([(batch % 2, batch), (100 + batch, batch)], "k long, v long")
+            assert table.put(f"s-{batch}", rows).count() == 2
+    again = BatchTable(spark, str(tmp_path / "t"), "k long, v long")
+    assert again.read().count() == 8 and again.before("s-3").count() == 6
+    assert {r.k: r.v for r in newest(again.read(), ["k"], "v").collect()} == {0: 2, 1: 3, 100: 0, 101: 1, 102: 2, 103: 3}

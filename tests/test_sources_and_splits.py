@@ -103,6 +103,6 @@ def test_ingest_rerun_leaves_table_unchanged(spark, data_root):
     first = activity_jobs.ingest_events(spark, t.activity, t.enrollments, table).collect()
     second = activity_jobs.ingest_events(spark, t.activity, t.enrollments, table).collect()
     assert diff_rows([tuple(r) for r in first], [tuple(r) for r in second]) == []
-    quarantine = spark.read.parquet(f"{table}/quarantine")
+    quarantine = spark.read.parquet(f"{table}/checked").where("status = 'quarantine'")
     assert quarantine.count() == quarantine.select("event_id").distinct().count()
     assert {r["reason"] for r in quarantine.collect()} <= {"unknown_event", "unknown_enrollment"}
