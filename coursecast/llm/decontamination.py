@@ -6,8 +6,9 @@ which finds all places that repeat a window of the item word for word; matches
 are then followed to their full length.  Suffixes that begin with words no item
 contains cannot match and are left out before sorting.
 
-Benchmark items are searched in blocks of bounded size, each in its own pass
-over the documents, so a large benchmark needs more passes, not more memory.
+Benchmark items are searched in blocks of bounded size.  The documents are stored
+with the matches of one block before the next is searched, so a large benchmark
+needs more passes, not more memory.
 
 Words are runs of letters, digits and non-ASCII characters, with A-Z lowered.
 Null and empty texts have no words: as a document they stay clean, as an item
@@ -28,7 +29,7 @@ from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
 from coursecast.llm.text_arrays import (LETTERS_AND_DIGITS, LOWERED, Hasher, pieces, text_bytes,
                                         word_codes, words)
-from coursecast.llm.written import with_bounded_batches
+from coursecast.llm.written import with_bounded_batches, written
 
 WINDOW = 10
 #: Bytes of benchmark text searched in one pass.
@@ -195,7 +196,9 @@ def searched(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, text:
     kept = [c for c in (keep or docs.columns) if c not in names]
     passed = with_bounded_batches(docs).select(*dict.fromkeys([*kept, text]))
     fields = passed.schema.fields
-    for items in _blocks(benchmark, window):
+    for block, items in enumerate(_blocks(benchmark, window)):
+        if block:  # a stage of its own for each block, so that only one is in memory
+            passed = written(passed, "benchmark-blocks")
         shared = docs.sparkSession.sparkContext.broadcast(items)
 
         def search(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:

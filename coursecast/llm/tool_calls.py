@@ -13,6 +13,8 @@ any other.  Defined results for odd input:
 * calls that need each other in a circle, or need one that does, get ``cyclic`` and
   no depth; a needed call that does not exist is ignored;
 * arguments whose schema has a keyword that is not supported get a status of their own;
+* arguments that are no JSON, hold NaN, a number beyond a double or half a surrogate
+  pair, or are nested too deeply, are invalid and stay in the line as plain text;
 * null arguments count as ``{}``, null contents as JSON null;
 * rows without an identifier or conversation link to nothing and are kept.
 """
@@ -140,23 +142,46 @@ def violation(value: object, schema: dict | bool, path: str = "") -> str | None:
 @lru_cache(maxsize=1000)
 def _schema(text: str) -> tuple[dict | bool, str | None]:
     """A schema and its first unsupported keyword."""
-    schema = json.loads(text)
-    return schema, unsupported(schema)
+    try:
+        schema = json.loads(text)
+        return schema, unsupported(schema)
+    except (ValueError, RecursionError):
+        return True, "an error"
+
+
+def _refused(constant: str) -> None:
+    raise ValueError(constant)
+
+
+def _parsed(text: str) -> tuple[object, str | None]:
+    """A JSON value, or the text itself and why it can't be one of a JSON line."""
+    try:
+        value = json.loads(text, parse_constant=_refused)
+        _line({"arguments": value}).encode()
+    except RecursionError:
+        return text, "nested too deeply"
+    except UnicodeEncodeError:
+        return text, "half a surrogate pair"
+    except ValueError:
+        return text, "not JSON"
+    return value, None
+
+
+def _line(value: dict) -> str:
+    return json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False, allow_nan=False)
 
 
 def _formatted(row: dict) -> tuple[str, str]:
     """Status and canonical JSON of one linked call."""
     status = "ok" if row["has_result"] else "no result"
-    arguments = row["arguments"]
-    try:
-        arguments = json.loads("{}" if arguments is None else arguments)
-        schema, word = (True, None) if row["schema"] is None else _schema(row["schema"])
-        if word:
-            status = f"unchecked arguments: {word} in schema"
-        elif broken := violation(arguments, schema):
-            status = f"invalid arguments: {broken}"
-    except ValueError:
-        status = "invalid arguments: not JSON"
+    arguments, wrong = _parsed("{}" if row["arguments"] is None else row["arguments"])
+    schema, word = (True, None) if row["schema"] is None else _schema(row["schema"])
+    if not (wrong or word):
+        wrong = violation(arguments, schema)
+    if wrong:
+        status = f"invalid arguments: {wrong}"
+    elif word:
+        status = f"unchecked arguments: {word} in schema"
     if row["schema"] is None:
         status = "unknown tool"
     if row["cyclic"]:
@@ -164,7 +189,7 @@ def _formatted(row: dict) -> tuple[str, str]:
     if not row["has_call"]:
         status = "no call"
     line = {"arguments": arguments, "id": row["call_id"], "name": row["name"], "result": row["content"]}
-    return status, json.dumps(line, sort_keys=True, separators=(",", ":"), ensure_ascii=False)
+    return status, _line(line)
 
 
 def _depths(calls: DataFrame) -> DataFrame:

@@ -80,6 +80,23 @@ def test_schema_keywords():
     assert status({"x": 1}, {"properties": {"x": {"$ref": "#/x"}}}) == "unchecked arguments: $ref in schema"
 
 
+def test_no_argument_text_ends_the_job(spark):
+    # The arguments are broken on purpose for the test.
+    texts = {"surrogate": '{"x": "\\ud800"}', "deep": "[" * 200_000, "deep and closed": "[" * 50_000 + "]" * 50_000,
+             "nan": '{"x": NaN}', "huge": '{"x": 1e999}', "cut": '{"x"', "fine": '{"x": "\\ud83d\\ude00"}'}
+    calls = spark.createDataFrame([(1, c, None, "any", t) for c, t in texts.items()],
+                                  "conv_id long, call_id string, after string, name string, arguments string")
+    results = spark.createDataFrame([(1, c, "done") for c in texts], "conv_id long, call_id string, content string")
+    found = {r.call_id: r for r in tool_calls.linked(
+        calls, results, spark.createDataFrame([("any", "{}")], "name string, schema string")).collect()}
+    status = {c: r.status.removeprefix("invalid arguments: ") for c, r in found.items()}
+    assert status == {"surrogate": "half a surrogate pair", "deep": "nested too deeply",
+                      "deep and closed": "nested too deeply", "nan": "not JSON", "huge": "not JSON",
+                      "cut": "not JSON", "fine": "ok"}
+    for c, r in found.items():
+        assert json.loads(r.line)["arguments"] == ({"x": "\U0001f600"} if c == "fine" else texts[c])
+
+
 def test_pipeline_keeps_columns_and_odd_rows_do_not_stop_it(spark, data_root):
     folder = f"{data_root}/odd"
     docs = spark.read.parquet(f"{folder}/documents.parquet").selectExpr(
