@@ -1,10 +1,11 @@
 """Secret scan that tells live credentials from copied examples.
 
 Patterns find credential-like spans in every text.  A digest of each value is
-counted over distinct owners and repositories of the whole collection: a value
-that several owners hold is an example that people copy, one that a single owner
-holds looks live.  Long opaque tokens are too common to report on their own, so
-they are added only when a single owner holds them.
+counted over distinct owners and repositories of the whole collection.  A value
+that several owners hold is an example that people copy, and so is one that its only
+owner has in very many repositories, such as a template's; any other looks live.
+Long opaque tokens are too common to report on their own, so they are added only
+when they look live.
 
 Null texts count as empty.  Repeated rows are scanned one by one.  A null owner
 or repository counts as one of its own.  An empty table gives an empty result.
@@ -37,7 +38,7 @@ KINDS = (
     Kind("access", r"AKIA[A-Z0-9]{14,}", 0, 18),
     Kind("hex", r"[0-9a-f]{16,}", 0, 16),
 )
-#: Opaque tokens: reported only if owner-specific.
+#: Opaque tokens: reported only if they look live.
 OPAQUE = Kind("opaque", r"[A-Za-z0-9+/_-]{24,}", 0, 24)
 
 _SPANS = "array<struct<start:int,rank:int,end:int,kind:string,digest:string>>"
@@ -75,14 +76,15 @@ def _listed(spans: Column) -> Column:
 
 
 def scanned(docs: DataFrame, repository: str = "doc_id", owner: str = "source",
-            example_owners: int = 2) -> DataFrame:
+            example_owners: int = 2, example_repositories: int = 100) -> DataFrame:
     """Secrets of every document.
 
     ``docs`` needs ``doc_id``, ``text`` and the columns named by ``repository``
     and ``owner``.  Returns ``doc_id``, ``base`` (spans of the fixed kinds by
-    start), ``spans`` (those and owner-specific opaque tokens), ``n_live`` and
-    ``n_example`` (spans whose value fewer than ``example_owners`` owners hold,
-    or as many and more).
+    start), ``spans`` (those and live-looking opaque tokens), ``n_live`` and
+    ``n_example`` (base spans by verdict) and ``held``: for each of ``spans``, how many
+    ``owners`` and ``repositories`` hold its value.  A value is an example if at least
+    ``example_owners`` owners or ``example_repositories`` repositories hold it.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     every = F.concat(*[_spans(text, k, i) for i, k in enumerate((*KINDS, OPAQUE))])
@@ -96,27 +98,35 @@ def scanned(docs: DataFrame, repository: str = "doc_id", owner: str = "source",
     # task, then to one per owner.
     single = found.select("row", "repository", "owner", F.explode("found").alias("span")).select(
         "row", "repository", "owner", "span", F.col("span.digest").alias("digest"))
-    copied = (
+    holders = (
         single.select("digest", "owner", "repository").distinct()
         .groupBy("digest", "owner").agg(F.count("*").alias("repositories"))
-        .groupBy("digest").agg(F.count("*").alias("owners"), F.sum("repositories").alias("repositories"))
-        .where(F.col("owners") >= example_owners).select("digest", "owners"))
-    is_example = F.col("owners").isNotNull()
+        .groupBy("digest").agg(F.count("*").alias("owners"), F.sum("repositories").alias("repositories")))
+    is_example = (F.col("owners") >= example_owners) | (F.col("repositories") >= example_repositories)
     is_base = F.col("span.rank") < opaque
-    judged = single.join(copied, "digest", "left").groupBy("row").agg(
+    held = F.struct("span.start", "span.rank", "span.end", "owners", "repositories")
+    judged = single.join(holders, "digest").groupBy("row").agg(
         F.count(F.when(is_base & ~is_example, 1)).alias("n_live"),
         F.count(F.when(is_base & is_example, 1)).alias("n_example"),
-        F.collect_list(F.when(~is_base & ~is_example, F.col("span"))).alias("added"))
+        F.collect_list(F.when(~is_base & ~is_example, F.col("span"))).alias("added"),
+        F.array_sort(F.collect_list(F.when(is_base | ~is_example, held))).alias("counts"))
     base = F.filter("found", lambda s: s["rank"] < opaque)
 
     def is_new(span: Column) -> Column:
         return ~F.exists("base", lambda b: (b["start"] < span["end"]) & (span["start"] < b["end"]))
 
     added = F.coalesce(F.filter("added", is_new), F.expr(f"cast(array() as {_SPANS})"))
-    return found.withColumn("base", base).join(judged, "row", "left").select(
-        "doc_id", "base", F.array_sort(F.concat("base", added)).alias("spans"),
+    spans = found.withColumn("base", base).join(judged, "row", "left").select(
+        "doc_id", "base", F.array_sort(F.concat("base", added)).alias("spans"), "counts",
         *[F.coalesce(n, F.lit(0)).alias(n) for n in ("n_live", "n_example")])
 
+    def is_reported(count: Column) -> Column:
+        return F.exists("spans", lambda s: (s["start"] == count["start"]) & (s["rank"] == count["rank"]))
+
+    reported = F.transform(F.filter("counts", is_reported), lambda c: F.struct(c["owners"], c["repositories"]))
+    none = F.expr("cast(array() as array<struct<owners:bigint,repositories:bigint>>)")
+    return spans.withColumn("held", F.coalesce(reported, none)).drop("counts")
+
 
 def span_report(scan: DataFrame) -> DataFrame:
     """Counts, spans as ``kind:start:end`` and a digest of the fixed kinds' spans."""
@@ -125,4 +135,4 @@ def span_report(scan: DataFrame) -> DataFrame:
 
     counts = [count(kind).alias(f"n_{kind.name}") for kind in KINDS]
     return scan.select("doc_id", *counts, F.sha2(_listed(F.col("base")), 256).alias("base_sha256"),
-                       _listed(F.col("spans")).alias("spans"), "n_live", "n_example")
+                       _listed(F.col("spans")).alias("spans"), "n_live", "n_example", "held")

@@ -8,6 +8,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 
@@ -146,6 +147,51 @@ def test_secrets_of_one_owner_are_live(spark):
     assert found[6].spans == "assign:16:40,hex:24:40"
 
 
+def test_template_values_are_examples(spark):
+    # The credential is made up for the test.
+    value = "AKIA" + "INEVERYTEMPLATE1"
+    docs = spark.createDataFrame([(i, value, None, "a") for i in range(5)], DOCS)
+    for least, live in ((6, 1), (5, 0)):
+        for r in secrets.scanned(docs, example_repositories=least).collect():
+            assert (r.n_live, r.n_example, [tuple(h) for h in r.held]) == (live, 1 - live, [(1, 5)])
+
+
+def test_code_lengths_add_up_byte_by_byte():
+    """Costs against a plain walk through the counts, also for bytes seen nowhere."""
+    texts = {"a": "der Bär und der Wolf, der Bär " * 3, "b": "Le chat et la bête. " * 4}
+    models, counts = [], {}
+    for lang, text in texts.items():
+        data = text.encode()
+        grams, n = np.unique(language_id._grams(np.frombuffer(data, np.uint8), np.array([0, len(data)])),
+                             return_counts=True)
+        models.append(np.concatenate([grams, n]).astype("<i8").tobytes())
+        own = counts[lang] = defaultdict(Counter)
+        padded = b"   " + data
+        for i in range(3, len(padded)):
+            for k in range(4):
+                own[padded[i - k:i]][padded[i]] += 1
+
+    def bits(own, context, byte):
+        follow = own[context] if context in own else Counter()
+        if not context:
+            new = max(1, len(follow))
+            n = follow[byte] if byte in follow else new / (256 - new)
+            return -np.log2(n / (follow.total() + new))
+        if follow.total() < language_id.LEAST_SEEN:
+            return bits(own, context[1:], byte)
+        if byte in follow:
+            return -np.log2(follow[byte] / (follow.total() + len(follow)))
+        return bits(own, context[1:], byte) - np.log2(len(follow) / (follow.total() + len(follow)))
+
+    asked = ["der Wolf und", "la bête noire", "ZZ \u0001 日本", "x", ""]
+    found = language_id.code_lengths(pa.array(asked), models)
+    for i, text in enumerate(asked):
+        padded = b"   " + text.encode()
+        for m, own in enumerate(counts.values()):
+            plain = sum(bits(own, padded[j - 3:j], padded[j]) for j in range(3, len(padded)))
+            assert found[i, m] == pytest.approx(plain, rel=1e-5)
+
+
 def test_held_out_language_accuracy(spark, data_root):
     found = jobs.identify_languages(spark, f"{data_root}/sf0.01").where("held_out")
     truth = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet").where("lang is not null")
