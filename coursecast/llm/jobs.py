@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coursecast.llm import (centroid_clusters, curriculum, decontamination, language_id, parsed_repeats,
-                            phrase_automata, pivot_search, ranked_search, secrets, simhash, tile_search,
+                            pivot_search, ranked_search, recurring_passages, secrets, simhash, tile_search,
                             virtual_slots)
-from coursecast.llm.written import written
+from coursecast.llm.written import spread_key, written
 from coursecast.sources.tables import read_table
 from coursecast.storage import run_folder
 
@@ -22,7 +22,7 @@ def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     records = written(read_table(spark, data_dir, "documents").select(
         "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"),
         F.crc32(text).alias("text_crc32"),
-        virtual_slots.slot_of("doc_id").alias("virtual_slot")), "shard-sizes")
+        virtual_slots.slot_of(spread_key()).alias("virtual_slot")), "shard-sizes")
     totals = virtual_slots.slot_totals(records)
     slot_map = virtual_slots.save_map(virtual_slots.edited_map(totals, SHARDS),
                                       run_folder(spark, "slot-map"), version=0)
@@ -36,8 +36,8 @@ def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words that a curriculum of 150% of all words takes from each document, in
     the order in which the documents are first due."""
     sizes = written(read_table(spark, data_dir, "documents").select(
-        "doc_id", "source", curriculum.word_count("text").alias("size")), "mix-sizes")
-    mix = curriculum.mixed(sizes, curriculum.cycled_weights(sizes))
+        "doc_id", "source", curriculum.word_count("text").alias("size"), spread_key().alias("key")), "mix-sizes")
+    mix = curriculum.mixed(sizes, curriculum.cycled_weights(sizes), key="key")
     return mix.select("doc_id", "size", "source_size", "target", "taken", "source", "due").orderBy(
         F.asc_nulls_last(F.get("due", F.lit(0))), "doc_id")
 
@@ -92,7 +92,7 @@ def remove_repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without passages of 35 words that recur."""
-    found = phrase_automata.without_repeats(read_table(spark, data_dir, "documents"), length=35)
+    found = recurring_passages.without_repeats(read_table(spark, data_dir, "documents"), length=35)
     return found.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
 
 

@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 SLOTS = 4096
 
 
-def slot_of(key: str, slots: int = SLOTS) -> Column:
+def slot_of(key: str | Column, slots: int = SLOTS) -> Column:
     """The virtual slot of a record, decided by its key alone."""
-    return F.pmod(F.xxhash64(F.col(key)), F.lit(slots)).cast("int")
+    return F.pmod(F.xxhash64(key), F.lit(slots)).cast("int")
 
 
 def slot_totals(records: DataFrame, slots: int = SLOTS) -> DataFrame:

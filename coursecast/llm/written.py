@@ -6,7 +6,8 @@ executor costs a reread, not a recomputation.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from coursecast.storage import run_folder
 
@@ -34,3 +35,9 @@ def with_bounded_batches(docs: DataFrame) -> DataFrame:
     if conf.get(_BATCH_BYTES) == _SPARKS_OWN:
         conf.set(_BATCH_BYTES, BATCH_BYTES)
     return docs
+
+
+def spread_key(doc_id: str = "doc_id", text: str = "text") -> Column:
+    """What a document is dealt out by: its id, or its text if it has none, so that
+    documents without an id do not gather in one place."""
+    return F.coalesce(F.col(doc_id).cast("long"), F.xxhash64(text))

@@ -206,3 +206,19 @@ def test_texts_without_letters_have_no_language(spark):
     found = {r.doc_id: (r.lang_pred, r.score) for r in rows}
     assert found[1][0] == "fr" and found[2][0] == "en" and found[3] == found[4] == ("und", 0.0)
     assert {r.lang_pred for r in language_id.identified(docs, []).collect()} == {"und"}
+
+
+def test_documents_without_id_spread(spark, tmp_path):
+    draw = random.Random(6)
+    rows = [(None if i % 2 else i, " ".join(draw.choices("abcdefgh", k=30)), None, "a") for i in range(2000)]
+    spark.createDataFrame(rows, DOCS).write.parquet(f"{tmp_path}/documents.parquet")
+    placed = jobs.shard_documents(spark, str(tmp_path)).collect()
+    slots = Counter(r.virtual_slot for r in placed)
+    assert len(placed) == 2000 and max(slots.values()) < 10
+    for shard in range(8):
+        own = [r for r in placed if r.shard == shard]
+        assert sorted(r.slot for r in own) == list(range(len(own)))
+        assert abs(sum(r["size"] for r in own) - sum(r["size"] for r in placed) / 8) <= 60
+    mix = jobs.mix_sources(spark, str(tmp_path)).collect()
+    assert sum(r.taken for r in mix) == 1.5 * 30 * 2000 and all(r.taken <= 2 * r["size"] for r in mix)
+    assert len({r.due[0] for r in mix if r.doc_id is None and r.due}) > 900

@@ -7,7 +7,7 @@ from collections import Counter
 
 import pytest
 
-from coursecast.llm import parsed_repeats, phrase_automata
+from coursecast.llm import parsed_repeats, recurring_passages
 
 
 def _kept(sequences: list, length: int) -> list[list[bool]]:
@@ -46,7 +46,7 @@ def test_repeated_strings_match_counting(spark, texts):
 
 def test_repeated_passages_match_counting(spark, texts):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    rows = {r.doc_id: r for r in phrase_automata.without_repeats(docs, length=9).collect()}
+    rows = {r.doc_id: r for r in recurring_passages.without_repeats(docs, length=9).collect()}
     data = [tuple((t or "").encode().split()) for t in texts]
     for i, (d, keep) in enumerate(zip(data, _kept(data, 9), strict=True)):
         assert bytes(rows[i].kept) == b" ".join(w for w, k in zip(d, keep, strict=True) if k)
@@ -56,4 +56,4 @@ def test_repeated_passages_match_counting(spark, texts):
 def test_empty_table(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     assert parsed_repeats.without_repeats(none).count() == 0
-    assert phrase_automata.without_repeats(none).count() == 0
+    assert recurring_passages.without_repeats(none).count() == 0
