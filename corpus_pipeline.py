@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coursecast.llm import (curriculum, decontamination, language_id, simhash, virtual_slots)
-from coursecast.llm.written import written
+from coursecast.llm.written import spread_key, written
 from coursecast.sources.tables import read_table
 from coursecast.storage import run_folder
 
@@ -59,15 +59,15 @@ def without_benchmark(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 def mixed_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Takes each source to its target weight along the curriculum.  Documents come
     whole and in training order, a second time where the mix passes them again."""
-    sized = docs.select(F.struct("*").alias("document"), "doc_id", "source",
+    sized = docs.select(F.struct("*").alias("document"), "source", spread_key().alias("key"),
                         curriculum.word_count("text").alias("size"))
-    mix = curriculum.mixed(sized, curriculum.cycled_weights(docs))
+    mix = curriculum.mixed(sized, curriculum.cycled_weights(docs), key="key")
     return curriculum.training_stream(mix.select("document", "due")).select("document.*")
 
 
 def sharded(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Adds the ``shard`` of each document; shards hold nearly equal bytes."""
-    records = docs.drop("shard", "virtual_slot").withColumn("virtual_slot", virtual_slots.slot_of("doc_id"))
+    records = docs.drop("shard", "virtual_slot").withColumn("virtual_slot", virtual_slots.slot_of(spread_key()))
     sizes = records.select("virtual_slot", (F.coalesce(F.octet_length("text"), F.lit(0)) + 1).alias("size"))
     slot_map = virtual_slots.save_map(
         virtual_slots.edited_map(virtual_slots.slot_totals(sizes), SHARDS),
