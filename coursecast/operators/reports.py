@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from coursecast.functions.joins import broadcast_if_small
-from coursecast.operators.activity import (PreparedInputs, distinct_enrollments, distinct_events,
-                                           named_events, within_courses)
+from coursecast.operators.activity import (PreparedInputs, course_modules, distinct_enrollments,
+                                           distinct_events, distinct_outcomes, named_events,
+                                           within_courses)
 from coursecast.sources.tables import CourseTables
 
 # Probabilities reported by the per-course activity quantiles.
@@ -139,3 +140,28 @@ def learning_sessions(tables: CourseTables) -> DataFrame:
                 F.min("first_ts").alias("started_at"), F.max("last_ts").alias("ended_at"),
                 F.sum("n").alias("n_events"))
             .withColumn("session_seconds", F.expr("timestampdiff(SECOND, started_at, ended_at)")))
+
+
+def module_exit_points(tables: CourseTables) -> DataFrame:
+    """``course_id, module_id, category, n_reached, n_exits, exit_rate``: where in a
+    course's material dropouts stop.
+
+    Enrollments with a known outcome reach every module of their course that they touch
+    and exit at the one touched last (of events at the same time, the one with the highest
+    id).  The log shrinks to one row per enrollment, day and module before it meets other
+    tables; the window holds at most as many rows as a course has modules.
+    """
+    touched = named_events(tables.activity).where("module_id is not null").groupBy(
+        "enrollment_id", "day", "module_id").agg(F.max(F.struct("ts", "event_id")).alias("last"))
+    modules = broadcast_if_small(course_modules(tables.modules))
+    known = distinct_outcomes(tables.outcomes).where(F.col("label").isin(0, 1))
+    reached = (within_courses(touched, tables.enrollments, tables.courses)
+               .join(modules, ["course_id", "module_id"])
+               .groupBy("enrollment_id", "course_id", "module_id", "category")
+               .agg(F.max("last").alias("last"))
+               .join(known, "enrollment_id")
+               .withColumn("final", F.max("last").over(Window.partitionBy("enrollment_id"))))
+    exits = (F.col("last") == F.col("final")) & (F.col("label") == 1)
+    return (reached.groupBy("course_id", "module_id", "category")
+            .agg(F.count("*").alias("n_reached"), F.count_if(exits).alias("n_exits"))
+            .withColumn("exit_rate", F.col("n_exits") / F.col("n_reached")))

@@ -143,6 +143,11 @@ def learning_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.learning_sessions(load_course_tables(spark, data_dir))
 
 
+def module_exit_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where in each course's material dropouts stop."""
+    return reports.module_exit_points(load_course_tables(spark, data_dir))
+
+
 def ingest_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean and validate the raw log into the events table (idempotent)."""
     t = load_course_tables(spark, data_dir)

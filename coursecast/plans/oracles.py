@@ -41,6 +41,7 @@ ORACLES = {
     "course_dropout_summary": CLEAN_LOG,
     "course_retention_curve": CLEAN_LOG,
     "learning_sessions": CLEAN_LOG,
+    "module_exit_points": CLEAN_LOG,
     "ingest_activity": VALID_EVENTS,
     "event_mix_by_course": VALID_EVENTS,
     "daily_active_users": VALID_EVENTS,

@@ -24,7 +24,7 @@ from coursecast.storage import shared_root
 WEEKS = (1, 2, 3, 4)
 
 
-def _with_outcome(p: act.PreparedInputs) -> DataFrame:
+def with_outcome(p: act.PreparedInputs) -> DataFrame:
     """Features and label of every enrollment whose outcome is 0 or 1."""
     known = p.outcomes.where(F.col(LABEL).isin(0, 1)).select(ID, F.col(LABEL).cast("double"))
     return fe.enrollment_base(p).select(ID, "course_id", *ENROLLMENT_FEATURES).join(known, ID).checkpoint()
@@ -71,7 +71,7 @@ def early_warnings(tables: CourseTables, weeks: tuple[int, ...] = WEEKS) -> Data
     for week in weeks:
         in_time = F.col("known_on") < F.date_add("start_date", 7 * week)
         early = totals.join(starts, ID).where(in_time).drop("known_on", "start_date")
-        rows = holdout_split(_with_outcome(act.prepare(tables, early))).withColumn("week", F.lit(week))
+        rows = holdout_split(with_outcome(act.prepare(tables, early))).withColumn("week", F.lit(week))
         train, held_out = (rows.where(F.col("split") == part) for part in ("train", "holdout"))
         n = {(r["split"], r[LABEL]): r["count"] for r in rows.groupBy("split", LABEL).count().collect()}
         learnable = n.get(("train", 0.0), 0), n.get(("train", 1.0), 0)
@@ -91,7 +91,7 @@ def unseen_courses(tables: CourseTables) -> DataFrame:
     """
     spark = tables.activity.sparkSession
     shared_root(spark)
-    rows = _with_outcome(act.prepare(tables))
+    rows = with_outcome(act.prepare(tables))
     n = {(r["course_id"], r[LABEL]): r["count"] for r in rows.groupBy("course_id", LABEL).count().collect()}
     courses = tables.courses.select("course_id", "start_date", "end_date").collect()
     counts, same_past = [], {}
