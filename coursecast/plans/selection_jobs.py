@@ -114,6 +114,11 @@ def spark_classifier(estimator: Estimator) -> Classifier:
     return fit
 
 
+def logistic_regression() -> LogisticRegression:
+    """Lightly regularized and run until it settles; expects standardized features."""
+    return LogisticRegression(regParam=0.01, standardization=False, maxIter=1000, tol=1e-12)
+
+
 def majority_class(train: DataFrame, feats: list[str]) -> Callable[[DataFrame], DataFrame]:
     """Always the most frequent training label; 0 on a tie."""
     ones, n = train.agg(F.count_if(F.col(LABEL) == 1), F.count("*")).first()
@@ -175,10 +180,9 @@ def cross_validate_any_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fold accuracies of standardized logistic regression and of the majority class,
     the baseline that a useful model has to beat."""
     df, feats = folded(spark, data_dir)
-    logistic = LogisticRegression(regParam=0.01, standardization=False, maxIter=1000, tol=1e-12)
     scores = {
         "Logistic Regression": cross_validated(fold_pairs(df, feats, scaled=True), feats,
-                                               spark_classifier(logistic)),
+                                               spark_classifier(logistic_regression())),
         "Majority Class": cross_validated(fold_pairs(df, feats), feats, majority_class),
     }
     return reduce(DataFrame.unionByName, [
