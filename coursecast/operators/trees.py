@@ -19,8 +19,10 @@ aggregation before the shuffle.
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import (DecisionTreeClassifier, RandomForestClassificationModel,
                                        RandomForestClassifier)
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -60,6 +62,12 @@ def fit_forest(train: DataFrame, features: list[str], num_trees: int, max_depth:
     return rf.fit(stable_rows(rows))
 
 
+def fixed_forest_on(train: DataFrame, features: list[str]) -> PipelineModel:
+    """A forest with the fixed settings that takes the feature columns, ready to be saved."""
+    return PipelineModel([VectorAssembler(inputCols=features, outputCol="features"),
+                          fit_forest(train, features, **FIXED_FOREST)])
+
+
 def fit_tree(train: DataFrame, features: list[str], max_depth: int = 30, max_bins: int = 256,
              label: str = LABEL, seed: int = SEED):
     """One fully grown Gini tree (Spark caps the depth at 30)."""

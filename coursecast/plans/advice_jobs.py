@@ -3,8 +3,6 @@ of learning there are, and whether the model in use still serves the current ter
 
 from __future__ import annotations
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,11 +46,9 @@ def promoted_forest(past: DataFrame, current: DataFrame, folder: str) -> DataFra
     held_out = current.where("split = 'holdout'").select(*columns)
     known = {"champion": past.select(*columns)}
     known["challenger"] = known["champion"].unionByName(current.where("split = 'train'").select(*columns))
-    assembler = VectorAssembler(inputCols=ENROLLMENT_FEATURES, outputCol="features")
     models, report = {}, []
     for name, rows in known.items():
-        forest = trees.fit_forest(rows, ENROLLMENT_FEATURES, **trees.FIXED_FOREST)
-        models[name] = PipelineModel([assembler, forest])
+        models[name] = trees.fixed_forest_on(rows, ENROLLMENT_FEATURES)
         prob = vector_to_array("probability")
         scored = stored(models[name].transform(held_out).select(
             LABEL, prob[1].alias("prob_1"), F.when(prob[1] > prob[0], 1.0).otherwise(0.0).alias("prediction")),

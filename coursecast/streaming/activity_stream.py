@@ -144,8 +144,12 @@ def enrollment_last_seen_stream(spark: SparkSession, stream: DataFrame, enrollme
 
 def enrollment_features_stream(spark: SparkSession, stream: DataFrame, enrollments: DataFrame,
                                modules: DataFrame, courses: DataFrame, outcomes: DataFrame,
-                               table: str, checkpoint: str) -> DataFrame:
-    """Keep the 26 enrollment features of every enrollment current."""
+                               table: str, checkpoint: str,
+                               follow: Callable[[DataFrame, str], None] | None = None) -> DataFrame:
+    """Keep the 26 enrollment features of every enrollment current.
+
+    ``follow`` gets the rows that each micro-batch changes, with their ``version``, and
+    the batch's key.  It may get a batch again after a failure."""
     enr = act.distinct_enrollments(enrollments).persist()
     mods = act.course_modules(modules).persist()
     dates = act.course_dates(courses).persist()
@@ -170,7 +174,9 @@ def enrollment_features_stream(spark: SparkSession, stream: DataFrame, enrollmen
             totals=act.within_courses(totals.read().drop("batch"), scope, dates),
             small_courses=small_courses, small_modules=small_modules))
         changed = current.subtract(newest(before, [ID], "version").drop("version"))
-        features.put(key, changed.withColumn("version", F.lit((version or 0) + 1)))
+        stored = features.put(key, changed.withColumn("version", F.lit((version or 0) + 1)))
+        if follow:
+            follow(stored, key)
 
     _drain(stream, checkpoint, batch)
     for cached in (enr, mods, dates):
