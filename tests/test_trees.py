@@ -136,3 +136,25 @@ def test_saved_forest_scores_unlabeled_rows(spark, data_root, monkeypatch):
     for r in rows:
         if r["prob_1"] != 0.5:
             assert r["predicted_label"] == ("1.0" if r["prob_1"] > 0.5 else "0.0")
+
+
+def test_search_grows_one_forest_per_fold(spark, data_root, monkeypatch):
+    from coursecast.plans import selection_jobs as jobs
+    fit, sizes = trees.fit_forest, []
+    monkeypatch.setattr(trees, "fit_forest", lambda *a, **k: sizes.append(a[2:4]) or fit(*a, **k))
+    found = jobs.grid_search(spark, f"{data_root}/sf0.001", tree_counts=[4, 6], depths=[1, 2, 4], k=2)[0]
+    assert found.count() == 6
+    assert sizes == [(6, 4)] * 2
+
+
+def test_areas_of_many_scores_match_the_roc_curve_of_each(spark, monkeypatch):
+    from coursecast.functions import metrics
+    monkeypatch.setattr(metrics, "ROWS_PER_RANGE", 30)
+    rows = spark.range(200).select(
+        (F.pmod(F.xxhash64("id"), F.lit(3)) == 0).cast("double").alias("label"),
+        F.array(F.pmod(F.xxhash64("id", F.lit(1)), F.lit(11)) / 10, F.rand(4), F.lit(1.0)).alias("scores")).checkpoint()
+    got = {r["position"]: r["auc"] for r in metrics.roc_aucs(rows).collect()}
+    for i in range(3):
+        one = metrics.roc_auc(rows.select("label", F.get("scores", F.lit(i)).alias("score"))).first()["auc"]
+        assert got[i] == pytest.approx(one, abs=1e-12)
+    assert [r["auc"] for r in metrics.roc_aucs(rows.where("label = 1")).collect()] == [None] * 3
