@@ -147,6 +147,16 @@ def test_search_grows_one_forest_per_fold(spark, data_root, monkeypatch):
     assert sizes == [(6, 4)] * 2
 
 
+def test_fits_do_not_spread_over_every_shuffle_partition(spark):
+    rows = spark.range(1000).withColumnRenamed("id", "enrollment_id")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "300")
+    try:
+        assert trees.stable_rows(rows).rdd.getNumPartitions() == trees.FIT_PARTITIONS
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
 def test_areas_of_many_scores_match_the_roc_curve_of_each(spark, monkeypatch):
     from coursecast.functions import metrics
     monkeypatch.setattr(metrics, "ROWS_PER_RANGE", 30)
