@@ -131,3 +131,36 @@ def test_lda_matches_numpy_with_collinear_feature(spark):
     b0 = -0.5 * (m1 @ pinv @ m1 - m0 @ pinv @ m0) + np.log((y == 1).mean() / (y == 0).mean())
     scores = np.array([r["score"] for r in lda.predict_lda(df, model).orderBy("enrollment_id").collect()])
     np.testing.assert_allclose(scores, x @ w + b0, rtol=1e-6, atol=1e-8)
+
+
+def test_nearest_pairs_are_exact_far_from_the_origin():
+    rng = np.random.default_rng(3)
+    x, tx = (rng.integers(0, 4, (n, 3)) * 0.1 + 1e6 for n in (40, 300))
+    tx[7], x[5] = 1e200, 1e200  # squares of these overflow
+    same = rng.random((40, 300)) < 0.2
+    reach = np.where(np.arange(40) % 2, np.inf, 0.15)
+    with np.errstate(all="ignore"):
+        row, column, dist = knn._nearest_pairs(x, tx, same, reach, 9)
+        want = knn._distances(x, tx)
+    want[same | (want > reach[:, None])] = np.inf
+    for i in range(40):
+        best = np.argsort(want[i], kind="stable")[:9]
+        best = best[np.isfinite(want[i][best])]
+        assert column[row == i].tolist() == best.tolist()
+        assert dist[row == i].tolist() == want[i][best].tolist()
+
+
+def test_comparing_blocks_takes_one_matrix_product():
+    import time
+    rng = np.random.default_rng(5)
+    x, tx = rng.random((256, 20)), rng.random((20_000, 20))
+    reach = np.full(256, 0.5)
+
+    def seconds(job):
+        start = time.perf_counter()
+        job()
+        return time.perf_counter() - start
+
+    fast = min(seconds(lambda: knn._nearest_pairs(x, tx, np.zeros((256, 1), bool) & np.zeros(20_000, bool), reach, 50))
+               for _ in range(3))
+    assert fast < min(seconds(lambda: np.argsort(knn._distances(x, tx), axis=1, kind="stable")) for _ in range(3)) / 2
