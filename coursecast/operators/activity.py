@@ -14,7 +14,8 @@ The features start from ``day_totals``: the clean log summed up per
 enrollment, day and module before it meets the enrollments.
 
 De-duplication is one shuffle on ``event_id`` (even, since ids are nearly
-unique).  Single events join enrollments through a size-checked broadcast.  The
+unique), over as many tasks as the log needs to keep each one small.  Single events
+join enrollments through a size-checked broadcast.  The
 totals need no such check: partial sums shrink the busiest enrollment (one
 scripted account holds a large share of all rows) to a few rows per day before
 anything is shuffled by enrollment.
@@ -32,6 +33,9 @@ from coursecast.schema import KNOWN_EVENTS
 from coursecast.sources.tables import CourseTables
 
 
+#: Events that one task compares to find repeated deliveries.
+EVENTS_PER_TASK = 250_000
+
 # Hours of the day (inclusive ranges) that make up morning, evening and night.
 MORNING_HOURS = (6, 11)
 EVENING_HOURS = (18, 23)
@@ -60,9 +64,18 @@ def course_dates(courses: DataFrame) -> DataFrame:
     return courses.select("course_id", "start_date", "end_date")
 
 
+def in_small_tasks(rows: DataFrame, n_events: int, key: str) -> DataFrame:
+    """``rows``, at most one per event, dealt out by ``key`` to tasks of bounded size, so that
+    the memory of a task does not grow with the log.  Few rows stay as they are."""
+    tasks = -(-n_events // EVENTS_PER_TASK)
+    if tasks <= rows.sparkSession.sparkContext.defaultParallelism:
+        return rows
+    return rows.repartition(tasks, key)
+
+
 def distinct_events(activity: DataFrame) -> DataFrame:
     """One row per ``event_id`` (repeated deliveries are identical)."""
-    return activity.dropDuplicates(["event_id"])
+    return in_small_tasks(activity, activity.count(), "event_id").dropDuplicates(["event_id"])
 
 
 def validation_failure(enrollment_known: Column) -> Column:
@@ -72,27 +85,38 @@ def validation_failure(enrollment_known: Column) -> Column:
             .when(~enrollment_known, F.lit("unknown_enrollment")))
 
 
-def checked_events(activity: DataFrame, enrollments: DataFrame) -> DataFrame:
-    """Distinct raw events with their course and the first failing check (null if valid)."""
+def checked_events(events: DataFrame, enrollments: DataFrame) -> DataFrame:
+    """Raw events with their course and the first failing check (null if valid)."""
     enr = broadcast_if_small(distinct_enrollments(enrollments).select(
         "enrollment_id", "course_id", F.lit(True).alias("__known")))
-    events = distinct_events(activity).join(enr, "enrollment_id", "left")
-    return events.withColumn("reason", validation_failure(F.col("__known").isNotNull())).drop("__known")
+    return (events.join(enr, "enrollment_id", "left")
+            .withColumn("reason", validation_failure(F.col("__known").isNotNull())).drop("__known"))
 
 
 def validated_events(activity: DataFrame, enrollments: DataFrame) -> DataFrame:
     """Valid distinct events: ``event_id, enrollment_id, course_id, ts, day, event,
     module_id, source, client, received_at``."""
-    checked = checked_events(activity, enrollments)
+    checked = checked_events(distinct_events(activity), enrollments)
     return (checked.where(F.col("reason").isNull())
             .select("event_id", "enrollment_id", "course_id", "ts",
                     F.to_date("ts").alias("day"), normalized("event").alias("event"),
                     "module_id", "source", "client", "received_at"))
 
 
+def enrollment_counts(activity: DataFrame, enrollments: DataFrame, *keys: str) -> DataFrame:
+    """Valid distinct events counted by enrollment and ``keys`` (``day``, ``event`` or
+    ``module_id``), with the enrollment's ``user_id`` and ``course_id``.
+
+    The log shrinks to these counts before it meets the enrollments."""
+    known = (activity.withColumn("event", normalized("event")).where(F.col("event").isin(*KNOWN_EVENTS))
+             .withColumn("day", F.to_date("ts")))
+    counts = distinct_events(known).groupBy("enrollment_id", *keys).agg(F.count("*").alias("n_events"))
+    return counts.join(distinct_enrollments(enrollments), "enrollment_id")
+
+
 def sorted_events(activity: DataFrame, enrollments: DataFrame) -> DataFrame:
-    """Every distinct event with ``status`` valid or quarantine, and in the latter case
-    the ``reason`` and the event name as delivered."""
+    """Every delivery of an event with ``status`` valid or quarantine, and in the latter
+    case the ``reason`` and the event name as delivered."""
     valid = F.col("reason").isNull()
     return checked_events(activity, enrollments).select(
         "event_id", "enrollment_id", "course_id", "ts", F.to_date("ts").alias("day"),
@@ -103,7 +127,7 @@ def sorted_events(activity: DataFrame, enrollments: DataFrame) -> DataFrame:
 
 def quarantined_events(activity: DataFrame, enrollments: DataFrame) -> DataFrame:
     """Distinct raw events that fail validation, with the reason."""
-    return (checked_events(activity, enrollments).where(F.col("reason").isNotNull())
+    return (checked_events(distinct_events(activity), enrollments).where(F.col("reason").isNotNull())
             .select("event_id", "enrollment_id", "ts", "event", "module_id", "source",
                     "client", "received_at", "reason"))
 
@@ -161,8 +185,8 @@ def clean_log(activity: DataFrame, enrollments: DataFrame, courses: DataFrame) -
 
 def named_events(activity: DataFrame) -> DataFrame:
     """Distinct events with a non-null name, and the ``day`` they happened on."""
-    return (distinct_events(activity).withColumn("event", normalized("event"))
-            .where(F.col("event").isNotNull()).withColumn("day", F.to_date("ts")))
+    return (distinct_events(activity.where(F.col("event").isNotNull()))
+            .withColumn("event", normalized("event")).withColumn("day", F.to_date("ts")))
 
 
 def day_totals(events: DataFrame, *keys: str) -> DataFrame:

@@ -101,29 +101,34 @@ def ingest_events(spark: SparkSession, activity: DataFrame, enrollments: DataFra
     """Append the checked events that ``table`` does not hold yet, valid ones and
     those in quarantine, each partitioned by day.  Returns the valid events.
 
-    The log is de-duplicated and checked once, and both parts are written by one job.
+    Deliveries of one event share their time, so the log is dealt out by day and event
+    once: each task there finds the repeats, also those of stored events, and writes its days.
     Re-running over the same input appends nothing, and an interrupted run leaves no
     partial files behind because Spark commits a write only when all its tasks succeed.
     An event in quarantine whose enrollment turns up later becomes valid then.
     """
-    checked = act.sorted_events(activity, enrollments)
     written = f"{table}/checked"
-    first, last = activity.agg(F.min(F.to_date("ts")), F.max(F.to_date("ts"))).first()
+    first, last, n_events = activity.agg(F.min(F.to_date("ts")), F.max(F.to_date("ts")), F.count("*")).first()
+    checked = act.sorted_events(activity, enrollments).withColumn("stored", F.lit(False))
     try:
-        # Deliveries of one event share their time, so other days need no look.
+        # Other days need no look.
         seen = (spark.read.schema("event_id long, status string, day date").parquet(written)
                 .where(F.col("day").between(F.lit(first), F.lit(last))))
-        checked = checked.join(seen.select("event_id", "status"), ["event_id", "status"], "left_anti")
+        checked = checked.unionByName(seen.withColumn("stored", F.lit(True)), allowMissingColumns=True)
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise  # else there is no table yet
     # Cluster rows by day and a hash bucket of the event: a day lands in few
-    # files, and with many shuffle partitions a busy day still spreads over
-    # several tasks (buckets per day grow with the cluster's shuffle width).
-    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    buckets = max(1, n // 8)
-    (checked.repartition(n, "day", F.pmod(F.xxhash64("event_id"), F.lit(buckets)))
-     .write.mode("append").partitionBy("status", "day").parquet(written))
+    # files, and with many tasks a busy day still spreads over several of them
+    # (buckets per day grow with the number of tasks).
+    n = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-n_events // act.EVENTS_PER_TASK))
+    keys = ["status", "day", "bucket", "event_id"]
+    rest = [c for c in checked.columns if c not in (*keys, "stored")]
+    new = (checked.withColumn("bucket", F.pmod(F.xxhash64("event_id"), F.lit(max(1, n // 8))))
+           .repartition(n, "day", "bucket")
+           .groupBy(*keys).agg(F.bool_or("stored").alias("stored"), *[F.first(c).alias(c) for c in rest])
+           .where(~F.col("stored")))
+    new.select(*rest, "event_id", "status", "day").write.mode("append").partitionBy("status", "day").parquet(written)
     return ingested_events(spark, table)
 
 
