@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from coursecast.functions.joins import broadcast_if_small
-from coursecast.operators.activity import (PreparedInputs, course_modules, distinct_enrollments,
-                                           distinct_events, distinct_outcomes, named_events,
-                                           within_courses)
+from coursecast.operators.activity import (PreparedInputs, course_modules, distinct_enrollments, distinct_events,
+                                           distinct_outcomes, enrollment_counts, in_small_tasks,
+                                           named_events, within_courses)
 from coursecast.sources.tables import CourseTables
 
 # Probabilities reported by the per-course activity quantiles.
@@ -34,10 +34,10 @@ def course_dropout_summary(p: PreparedInputs) -> DataFrame:
         "n_active")
 
 
-def event_mix_by_course(events: DataFrame) -> DataFrame:
+def event_mix_by_course(activity: DataFrame, enrollments: DataFrame) -> DataFrame:
     """Events of each kind per course and the enrollments producing them."""
-    return events.groupBy("course_id", "event").agg(
-        F.count("*").alias("n_events"), F.count_distinct("enrollment_id").alias("n_enrollments"))
+    return enrollment_counts(activity, enrollments, "event").groupBy("course_id", "event").agg(
+        F.sum("n_events").alias("n_events"), F.count("*").alias("n_enrollments"))
 
 
 def with_user(events: DataFrame, enrollments: DataFrame) -> DataFrame:
@@ -60,14 +60,14 @@ def approx_daily_active_users(events: DataFrame, enrollments: DataFrame,
         F.approx_count_distinct("user_id", rsd).alias("n_users_approx"))
 
 
-def top_modules_by_course(events: DataFrame, modules: DataFrame, k: int = 10) -> DataFrame:
+def top_modules_by_course(activity: DataFrame, enrollments: DataFrame, modules: DataFrame,
+                          k: int = 10) -> DataFrame:
     """The k modules of each course touched by the most distinct enrollments."""
     mods = broadcast_if_small(modules)
-    usage = (events.select("course_id", "module_id", "enrollment_id")
+    usage = (enrollment_counts(activity, enrollments, "module_id")
              .join(mods.select("course_id", "module_id"), ["course_id", "module_id"])
              .groupBy("course_id", "module_id").agg(
-                 F.count_distinct("enrollment_id").alias("n_enrollments"),
-                 F.count("*").alias("n_events")))
+                 F.count("*").alias("n_enrollments"), F.sum("n_events").alias("n_events")))
     w = Window.partitionBy("course_id").orderBy(F.col("n_enrollments").desc(), F.col("module_id"))
     ranked = usage.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
     return (ranked.join(mods.select("module_id", "category"), "module_id", "left")

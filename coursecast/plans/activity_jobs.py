@@ -61,13 +61,9 @@ def course_dropout_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.course_dropout_summary(prepared(spark, data_dir))
 
 
-def _events(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = load_course_tables(spark, data_dir)
-    return act.validated_events(t.activity, t.enrollments)
-
-
 def event_mix_by_course(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.event_mix_by_course(_events(spark, data_dir))
+    t = load_course_tables(spark, data_dir)
+    return reports.event_mix_by_course(t.activity, t.enrollments)
 
 
 def daily_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,8 +79,7 @@ def approx_daily_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_modules_by_course(spark: SparkSession, data_dir: str) -> DataFrame:
     t = load_course_tables(spark, data_dir)
-    return reports.top_modules_by_course(act.validated_events(t.activity, t.enrollments),
-                                         act.course_modules(t.modules))
+    return reports.top_modules_by_course(t.activity, t.enrollments, act.course_modules(t.modules))
 
 
 def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:

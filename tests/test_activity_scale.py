@@ -7,6 +7,7 @@ from datetime import date, datetime, timedelta
 import pytest
 
 from coursecast.operators import activity as act
+from coursecast.operators import reports
 from coursecast.plans import activity_jobs
 from coursecast.sources.tables import CourseTables
 
@@ -38,3 +39,9 @@ def test_busy_day_is_ingested_by_several_tasks(spark, tables, tmp_path):
         events = activity_jobs.ingest_events(spark, tables.activity, tables.enrollments, str(tmp_path / "events"))
         assert sorted(r.event_id for r in events.collect()) == list(range(200))
     assert len(events.inputFiles()) > 1
+
+
+def test_event_mix_finds_repeats_in_small_tasks(tables):
+    assert act.distinct_events(tables.activity).rdd.getNumPartitions() == 40
+    mix = reports.event_mix_by_course(tables.activity, tables.enrollments).collect()
+    assert sorted(map(tuple, mix)) == [(5, "problem", 100, 3), (5, "video", 100, 3)]
