@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from coursecast.functions.joins import broadcast_if_small
-from coursecast.operators.activity import (PreparedInputs, course_modules, distinct_enrollments, distinct_events,
+from coursecast.operators.activity import (PreparedInputs, course_modules, distinct_events,
                                            distinct_outcomes, enrollment_counts, in_small_tasks,
                                            named_events, within_courses)
 from coursecast.sources.tables import CourseTables
@@ -40,23 +40,19 @@ def event_mix_by_course(activity: DataFrame, enrollments: DataFrame) -> DataFram
         F.sum("n_events").alias("n_events"), F.count("*").alias("n_enrollments"))
 
 
-def with_user(events: DataFrame, enrollments: DataFrame) -> DataFrame:
-    users = broadcast_if_small(distinct_enrollments(enrollments).select("enrollment_id", "user_id"))
-    return events.join(users, "enrollment_id")
-
-
-def daily_active_users(events: DataFrame, enrollments: DataFrame) -> DataFrame:
+def daily_active_users(activity: DataFrame, enrollments: DataFrame) -> DataFrame:
     """Distinct learners, enrollments and events per course and day."""
-    return with_user(events, enrollments).groupBy("course_id", "day").agg(
-        F.count_distinct("user_id").alias("n_users"),
-        F.count_distinct("enrollment_id").alias("n_enrollments"),
-        F.count("*").alias("n_events"))
+    per_user = enrollment_counts(activity, enrollments, "day").groupBy("course_id", "day", "user_id").agg(
+        F.count("*").alias("n_enrollments"), F.sum("n_events").alias("n_events"))
+    return per_user.groupBy("course_id", "day").agg(
+        F.count("user_id").alias("n_users"), F.sum("n_enrollments").alias("n_enrollments"),
+        F.sum("n_events").alias("n_events"))
 
 
-def approx_daily_active_users(events: DataFrame, enrollments: DataFrame,
+def approx_daily_active_users(activity: DataFrame, enrollments: DataFrame,
                               rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct learners per course and day."""
-    return with_user(events, enrollments).groupBy("course_id", "day").agg(
+    return enrollment_counts(activity, enrollments, "day").groupBy("course_id", "day").agg(
         F.approx_count_distinct("user_id", rsd).alias("n_users_approx"))
 
 

@@ -45,3 +45,9 @@ def test_event_mix_finds_repeats_in_small_tasks(tables):
     assert act.distinct_events(tables.activity).rdd.getNumPartitions() == 40
     mix = reports.event_mix_by_course(tables.activity, tables.enrollments).collect()
     assert sorted(map(tuple, mix)) == [(5, "problem", 100, 3), (5, "video", 100, 3)]
+
+
+def test_daily_users_are_counted_without_copies_of_the_log(tables):
+    daily = reports.daily_active_users(tables.activity, tables.enrollments)
+    assert "Expand" not in daily._jdf.queryExecution().executedPlan().toString()
+    assert [tuple(r) for r in daily.collect()] == [(5, date(2024, 3, 4), 2, 3, 200)]
