@@ -126,11 +126,12 @@ def learning_sessions(tables: CourseTables) -> DataFrame:
     slots = named_events(tables.activity).groupBy(
         "enrollment_id", "day", half_hour.alias("half_hour")).agg(
         F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"), F.count("*").alias("n"))
+    slots = in_small_tasks(within_courses(slots, tables.enrollments, tables.courses),
+                           tables.activity.count(), "enrollment_id")
     in_order = Window.partitionBy("enrollment_id").orderBy("first_ts")
     before = F.lag("last_ts").over(in_order)
     opens = before.isNull() | (F.col("first_ts") > before + F.expr("interval 30 minutes"))
-    return (within_courses(slots, tables.enrollments, tables.courses)
-            .withColumn("opens", opens.cast("long"))
+    return (slots.withColumn("opens", opens.cast("long"))
             .withColumn("session", F.sum("opens").over(in_order))
             .groupBy("enrollment_id", "session").agg(
                 F.min("first_ts").alias("started_at"), F.max("last_ts").alias("ended_at"),

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from datetime import date, datetime, timedelta
 
 import pytest
@@ -51,3 +52,11 @@ def test_daily_users_are_counted_without_copies_of_the_log(tables):
     daily = reports.daily_active_users(tables.activity, tables.enrollments)
     assert "Expand" not in daily._jdf.queryExecution().executedPlan().toString()
     assert [tuple(r) for r in daily.collect()] == [(5, date(2024, 3, 4), 2, 3, 200)]
+
+
+def test_sessions_are_ordered_in_small_tasks(tables):
+    sessions = reports.learning_sessions(tables)
+    plan = sessions._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"hashpartitioning\(enrollment_id#\d+L?, 40\)", plan)
+    assert sorted((r.enrollment_id, r.session, r.n_events) for r in sessions.collect()) == [
+        (0, 1, 67), (1, 1, 67), (2, 1, 66)]
