@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import threading
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from coursecast.operators import knn, lda, naive_bayes as nb
 from coursecast.operators.splits import stratified_folds
+from coursecast.plans.selection_jobs import cross_validated
 
 RNG = np.random.default_rng(7)
 
@@ -164,3 +167,27 @@ def test_comparing_blocks_takes_one_matrix_product():
     fast = min(seconds(lambda: knn._nearest_pairs(x, tx, np.zeros((256, 1), bool) & np.zeros(20_000, bool), reach, 50))
                for _ in range(3))
     assert fast < min(seconds(lambda: np.argsort(knn._distances(x, tx), axis=1, kind="stable")) for _ in range(3)) / 2
+
+
+def test_small_neighbour_search_uses_several_tasks(spark, monkeypatch):
+    df, _, _, cols = _table(spark, n=200)
+    written, stored = {}, knn.stored
+    monkeypatch.setattr(knn, "stored", lambda rows, job: written.setdefault(job, stored(rows, job)))
+    knn.nearest_neighbours(df.coalesce(1), df.coalesce(1), cols, k=5)
+    if spark.sparkContext.defaultParallelism > 1:
+        assert len(written["neighbour-groups"].inputFiles()) > 1
+        assert len(written["neighbour-search"].inputFiles()) > 1
+
+
+def test_folds_are_fitted_side_by_side(spark):
+    df, _, y, cols = _table(spark, n=40)
+    folded = df.withColumn("fold", (F.col("enrollment_id") % 2).cast("int"))
+    pairs = [(folded.where(F.col("fold") != f), folded.where(F.col("fold") == f)) for f in (0, 1)]
+    both = threading.Barrier(2, timeout=30)
+
+    def always_one(train, feats):
+        both.wait()
+        return lambda rows: rows.withColumn("prediction", F.lit(1.0))
+
+    found = {r.fold: (r.n_rows, r.accuracy) for r in cross_validated(pairs, cols, always_one).collect()}
+    assert found == {f: (20, pytest.approx(y[f::2].mean())) for f in (0, 1)}
