@@ -14,11 +14,11 @@ Definitions (all computed over the clean log of ``operators.activity``):
 Plan shape: the log is reduced once, to totals per enrollment, day and module,
 with partial aggregation before the shuffle, so a hot enrollment collapses to a
 few rows per day.  (Enrollment, day) rows and distinct (enrollment, module)
-touches follow from those totals.  All three and the per-enrollment table are
-checkpointed to the shared
-folder, so every later feature reads those small tables instead of scanning
-the log again.  Rhythm features use windows partitioned by enrollment, whose
-partitions hold at most one row per day of the term.  Course and user
+touches follow from those totals.  The enrollment features need one shuffle of the totals by
+enrollment: every later step groups or orders rows within an enrollment.  Only their
+result is written, to the shared folder.  Where course and user roll-ups need the totals
+too, all three tables are checkpointed there.  Rhythm features use windows partitioned by
+enrollment, whose partitions hold at most one row per day of the term.  Course and user
 roll-ups aggregate the per-enrollment table; course-sized results are joined
 through broadcasts whose size is bounded by the course catalogue.
 """
@@ -32,7 +32,11 @@ from pyspark.sql import functions as F
 
 from coursecast.operators.activity import PreparedInputs
 from coursecast.schema import COURSE_FEATURES, ENROLLMENT_FEATURES, ID, LABEL, USER_FEATURES
-from coursecast.storage import shared_root
+from coursecast.storage import shared_root, stored
+
+
+#: Categories of modules whose coverage is a feature.
+COVERED = ("chapter", "problem", "video")
 
 
 def _ratio0(num, den) -> F.Column:
@@ -40,24 +44,35 @@ def _ratio0(num, den) -> F.Column:
     return F.coalesce(F.when(den != 0, num.cast("double") / den.cast("double")), F.lit(0.0))
 
 
-def daily_rollup(p: PreparedInputs) -> DataFrame:
+def daily_rollup(totals: DataFrame, *more_counts: str) -> DataFrame:
     """One row per enrollment and active day.
 
-    Columns: ``enrollment_id, day, n_events, first_ts, last_ts, day_seconds`` and
-    the day's counts by time of day, weekday and event kind.
+    Columns: ``enrollment_id, day, n_events, first_ts, last_ts, day_seconds``, the day's
+    counts by time of day, weekday and event kind, and sums of ``more_counts``.
     """
-    counts = ("n_events", "n_morning", "n_evening", "n_night", "n_wiki", "n_discussion")
-    return (p.totals.groupBy("enrollment_id", "day").agg(
+    counts = ("n_events", "n_morning", "n_evening", "n_night", "n_wiki", "n_discussion", *more_counts)
+    return (totals.groupBy("enrollment_id", "day").agg(
         F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"),
         *[F.sum(c).alias(c) for c in counts],
     ).withColumn("day_seconds", F.expr("timestampdiff(SECOND, first_ts, last_ts)").cast("long")))
 
 
 def activity_daily_rollup(p: PreparedInputs) -> DataFrame:
-    return daily_rollup(p).select(
+    return daily_rollup(p.totals).select(
         "enrollment_id", "day", "n_events", "first_ts", "last_ts", "day_seconds")
 
 
+def study_days(p: PreparedInputs) -> DataFrame:
+    """``daily_rollup`` with the modules of the enrollment's own course that it touches for
+    the first time that day, counted per category (``touched_chapter`` and so on)."""
+    # Like all later steps, this one needs the rows of an enrollment together, no more.
+    visits = Window.partitionBy("enrollment_id").orderBy("module_id", "day")
+    totals = (p.totals.join(p.module_table(), ["module_id", "course_id"], "left")
+              .withColumn("again", F.col("module_id").eqNullSafe(F.lag("module_id").over(visits))))
+    touched = {f"touched_{c}": F.when(~F.col("again") & (F.col("category") == c), 1).otherwise(0) for c in COVERED}
+    return daily_rollup(totals.withColumns(touched), *touched)
+
+
 def module_touches(p: PreparedInputs) -> DataFrame:
     """Distinct (enrollment, module) pairs where the module belongs to the
     enrollment's course: ``enrollment_id, course_id, module_id, category``."""
@@ -69,31 +84,30 @@ def module_touches(p: PreparedInputs) -> DataFrame:
 
 @dataclass
 class ActivitySummary:
-    """The two tables every feature is derived from, written to the shared
+    """The two tables that course and user features are derived from, written to the shared
     checkpoint folder once, so that later steps start from small tables."""
 
-    daily: DataFrame      # one row per enrollment and active day
+    daily: DataFrame      # one row per enrollment and active day, see study_days
     touched: DataFrame    # distinct own-course modules per enrollment
 
 
 def summarize(p: PreparedInputs) -> ActivitySummary:
     """Reduce the log in one scan; everything else reads the stored totals."""
     shared_root(p.totals.sparkSession)
-    stored = replace(p, totals=p.totals.checkpoint(eager=True))
-    return ActivitySummary(daily=daily_rollup(stored).checkpoint(eager=True),
-                           touched=module_touches(stored).checkpoint(eager=True))
+    kept = replace(p, totals=p.totals.checkpoint(eager=True))
+    return ActivitySummary(daily=study_days(kept).checkpoint(eager=True),
+                           touched=module_touches(kept).checkpoint(eager=True))
 
 
 def _rhythm(daily: DataFrame) -> DataFrame:
-    """Per-enrollment statistics over active days (gaps, streaks, daily counts)."""
+    """Per-enrollment statistics over active days (gaps, streaks, daily counts, modules)."""
     by_day = Window.partitionBy("enrollment_id").orderBy("day")
     d = (daily
          .withColumn("gap", F.datediff("day", F.lag("day").over(by_day)))
-         .withColumn("run", F.date_sub("day", F.row_number().over(by_day).cast("int"))))
-    streaks = d.groupBy("enrollment_id", "run").agg(F.count("*").alias("streak"))
-    longest = streaks.groupBy("enrollment_id").agg(F.max("streak").alias("max_streak"))
+         .withColumn("run", F.date_sub("day", F.row_number().over(by_day).cast("int")))
+         .withColumn("streak", F.row_number().over(Window.partitionBy("enrollment_id", "run").orderBy("day"))))
     weekday = F.expr("weekday(day)") < 5
-    per = d.groupBy("enrollment_id").agg(
+    return d.groupBy("enrollment_id").agg(
         F.max("gap").alias("max_gap"), F.min("gap").alias("min_gap"), F.avg("gap").alias("avg_gap"),
         F.min("n_events").alias("min_daily"), F.max("n_events").alias("max_daily"),
         F.avg("n_events").alias("avg_daily"),
@@ -105,16 +119,9 @@ def _rhythm(daily: DataFrame) -> DataFrame:
         F.sum(F.when(weekday, F.col("n_events")).otherwise(0)).alias("n_weekday"),
         F.sum(F.when(~weekday, F.col("n_events")).otherwise(0)).alias("n_weekend"),
         F.avg("day_seconds").alias("avg_day_seconds"), F.max("day_seconds").alias("max_day_seconds"),
-        F.min("day_seconds").alias("min_day_seconds"),
+        F.min("day_seconds").alias("min_day_seconds"), F.max("streak").alias("max_streak"),
+        *[F.sum(f"touched_{c}").alias(f"touched_{c}") for c in COVERED],
     )
-    return per.join(longest, "enrollment_id")
-
-
-def _coverage(touched: DataFrame) -> DataFrame:
-    """Distinct modules of the enrollment's own course touched, per category."""
-    return touched.groupBy("enrollment_id").agg(
-        *[F.count_if(F.col("category") == c).alias(f"touched_{c}")
-          for c in ("chapter", "problem", "video")])
 
 
 def _course_module_counts(p: PreparedInputs) -> DataFrame:
@@ -125,21 +132,13 @@ def _course_module_counts(p: PreparedInputs) -> DataFrame:
 
 
 def enrollment_base(p: PreparedInputs, summary: ActivitySummary | None = None) -> DataFrame:
-    """Every distinct enrollment with its 26 features (plus user_id, course_id)."""
-    summary = summary or summarize(p)
-    rhythm = _rhythm(summary.daily)
-    cover = _coverage(summary.touched)
+    """Every distinct enrollment with its 26 features (plus user_id, course_id), computed
+    once and stored."""
+    rhythm = _rhythm(summary.daily if summary else study_days(p))
     course_info = p.per_course(p.courses.join(_course_module_counts(p), "course_id", "left"))
     e = (p.enrollments
          .join(rhythm, "enrollment_id", "left")
-         .join(cover, "enrollment_id", "left")
          .join(course_info, "course_id", "left"))
-    acts = F.coalesce(F.col("n_activities"), F.lit(0))
-    # Course mean of events per enrollment: an aggregate joined back through a
-    # checked broadcast, not a window, because one course may hold a large
-    # share of all enrollments.
-    course_mean = p.per_course(e.groupBy("course_id").agg(F.avg(acts).alias("course_mean_acts")))
-    e = e.join(course_mean, "course_id", "left")
     has = F.col("n_days").isNotNull()
 
     def z(c):
@@ -161,23 +160,23 @@ def enrollment_base(p: PreparedInputs, summary: ActivitySummary | None = None) -
         "e_n_weekday": z("n_weekday"), "e_n_weekend": z("n_weekend"),
         "e_start_lag": F.when(has, F.datediff("first_day", "start_date")).otherwise(0).cast("double"),
         "e_max_streak": z("max_streak"),
-        "e_activity_ratio": _ratio0(acts, F.col("course_mean_acts")),
         "e_avg_day_seconds": z("avg_day_seconds"), "e_max_day_seconds": z("max_day_seconds"),
         "e_min_day_seconds": z("min_day_seconds"),
         "e_end_lag": F.when(has, F.datediff("end_date", "last_day")).otherwise(0).cast("double"),
     }
-    return e.select("enrollment_id", "user_id", "course_id",
-                    *[cols[c].alias(c) for c in ENROLLMENT_FEATURES])
-
-
-def materialized_base(p: PreparedInputs, summary: ActivitySummary | None = None) -> DataFrame:
-    """``enrollment_base`` computed once and checkpointed: it feeds the
-    enrollment, course and user features."""
-    return enrollment_base(p, summary).checkpoint(eager=True)
+    rows = stored(e.select("enrollment_id", "user_id", "course_id", *[v.alias(c) for c, v in cols.items()]),
+                  "enrollment-features")
+    # Course mean of events per enrollment: an aggregate joined back through a
+    # checked broadcast, not a window, because one course may hold a large
+    # share of all enrollments.
+    mean = p.per_course(rows.groupBy("course_id").agg(F.avg("e_n_activities").alias("course_mean_acts")))
+    ratio = _ratio0(F.col("e_n_activities"), F.col("course_mean_acts"))
+    return (rows.join(mean, "course_id", "left").withColumn("e_activity_ratio", ratio)
+            .select("enrollment_id", "user_id", "course_id", *ENROLLMENT_FEATURES))
 
 
 def enrollment_features(p: PreparedInputs, base: DataFrame | None = None) -> DataFrame:
-    base = base if base is not None else materialized_base(p)
+    base = base if base is not None else enrollment_base(p)
     return base.select(ID, *ENROLLMENT_FEATURES)
 
 
@@ -254,7 +253,7 @@ def feature_matrix(p: PreparedInputs, labeled: bool = True) -> DataFrame:
     enrollment in a course that is not listed has zeros for its course.
     """
     summary = summarize(p)
-    base = materialized_base(p, summary)
+    base = enrollment_base(p, summary)
     courses = p.per_course(course_features(p, base, summary))
     users = user_features(p, base, summary)
     if labeled:

@@ -9,10 +9,10 @@
   and de-duplication within the watermark; updated counts are upserted.
 * ``enrollment_last_seen_stream``: event count and first/last activity, upserted
   for the enrollments that each micro-batch touches.
-* ``enrollment_features_stream``: the 26 enrollment features, upserted where a
-  micro-batch changes them (a new event changes the activity ratio of its whole
-  course).  They are computed from stored totals per enrollment, day and module,
-  not from the log.
+* ``enrollment_features_stream``: the 26 enrollment features, upserted for the courses
+  that a micro-batch reaches (a new event changes the activity ratio of its whole
+  course).  They are computed from those courses' stored totals per enrollment, day and
+  module, so a batch costs no more when many courses have ended before.
 
 Repeated deliveries of an event share its time.  A micro-batch is therefore compared
 only with stored events of its own days, which file statistics find, and no state
@@ -67,9 +67,9 @@ def _drain(stream: DataFrame, checkpoint: str, batch: Callable[[DataFrame, str],
         raise query.exception()
 
 
-def _unseen(log: BatchTable, batch: str, events: DataFrame) -> DataFrame:
-    """Events of a batch that no other one stored in ``log``."""
-    first, last = events.agg(F.min("day"), F.max("day")).first()
+def _unseen(log: BatchTable, batch: str, delivered: DataFrame, events: DataFrame) -> DataFrame:
+    """``events``, taken from the rows ``delivered`` by a batch, that no other one stored in ``log``."""
+    first, last = delivered.agg(F.min(F.to_date("ts")), F.max(F.to_date("ts"))).first()
     if first is None:
         return events
     same_days = log.before(batch).where(F.col("day").between(F.lit(first), F.lit(last)))
@@ -132,7 +132,7 @@ def enrollment_last_seen_stream(spark: SparkSession, stream: DataFrame, enrollme
         valid = act.validated_events(df, enr).select(
             "event_id", ID, "day", F.col("ts").alias("first_ts"), F.col("ts").alias("last_ts"),
             F.col("received_at").alias("last_received_at"))
-        seen = summed(events.put(key, _unseen(events, key, valid)), F.count("*"))
+        seen = summed(events.put(key, _unseen(events, key, df, valid)), F.count("*"))
         # An enrollment's count grows with every change, so the largest is the newest.
         before = newest(out.before(key).join(seen.select(ID), ID, "left_semi"), [ID], "n_events")
         out.put(key, summed(seen.unionByName(before), F.sum("n_events")))
@@ -148,33 +148,36 @@ def enrollment_features_stream(spark: SparkSession, stream: DataFrame, enrollmen
                                follow: Callable[[DataFrame, str], None] | None = None) -> DataFrame:
     """Keep the 26 enrollment features of every enrollment current.
 
-    ``follow`` gets the rows that each micro-batch changes, with their ``version``, and
-    the batch's key.  It may get a batch again after a failure."""
+    ``follow`` gets the rows of the courses that each micro-batch reaches, with their
+    ``version``, and the batch's key.  It may get a batch again after a failure."""
     enr = act.distinct_enrollments(enrollments).persist()
     mods = act.course_modules(modules).persist()
     dates = act.course_dates(courses).persist()
     small_courses, small_modules = act.dimension_sizes(courses, modules)
     events = BatchTable(spark, f"{table}/events", f"event_id long, {ID} long, day date, ts timestamp_ntz, "
                         "event string, module_id long")
-    totals = BatchTable(spark, f"{table}/totals", act.day_totals(events.read()).schema)
+    totals = BatchTable(spark, f"{table}/totals", act.day_totals(events.read()).schema.add("course_id", "long"))
     columns = ", ".join(f"{c} double" for c in ENROLLMENT_FEATURES)
     features = BatchTable(spark, f"{table}/features", f"{ID} long, {columns}, version long")
 
     def batch(df: DataFrame, key: str) -> None:
         named = act.named_events(df).select("event_id", ID, "day", "ts", "event", "module_id")
-        added = totals.put(key, act.day_totals(events.put(key, _unseen(events, key, named))))
-        before = features.before(key)
-        version = before.agg(F.max("version")).first()[0]
-        scope = enr
+        summed = act.day_totals(events.put(key, _unseen(events, key, df, named)))
+        added = totals.put(key, summed.join(enr.select(ID, "course_id"), ID, "left"))
+        version = features.before(key).agg(F.max("version")).first()[0]
+        scope, known = enr, totals.read()
         if version is not None:
-            touched = added.join(enr, ID).select("course_id").distinct()
-            scope = enr.join(touched, "course_id", "left_semi")
+            reached = (added.join(dates, "course_id").where(F.expr("day BETWEEN start_date AND end_date"))
+                       .select("course_id").distinct())
+            reached = F.broadcast(reached) if small_courses else reached
+            scope = enr.join(reached, "course_id", "left_semi")
+            # Some activity is older than its enrollment.
+            known = known.join(reached, "course_id", "left_semi").unionByName(known.where("course_id IS NULL"))
         current = fe.enrollment_features(act.PreparedInputs(
             enrollments=scope, outcomes=act.distinct_outcomes(outcomes), modules=mods, courses=dates,
-            totals=act.within_courses(totals.read().drop("batch"), scope, dates),
+            totals=act.within_courses(known.drop("batch", "course_id"), scope, dates),
             small_courses=small_courses, small_modules=small_modules))
-        changed = current.subtract(newest(before, [ID], "version").drop("version"))
-        stored = features.put(key, changed.withColumn("version", F.lit((version or 0) + 1)))
+        stored = features.put(key, current.withColumn("version", F.lit((version or 0) + 1)))
         if follow:
             follow(stored, key)
 

@@ -7,10 +7,13 @@ from datetime import date, datetime, timedelta
 
 import pytest
 
+from coursecast.compare import diff_rows
 from coursecast.operators import activity as act
+from coursecast.operators import features as fe
 from coursecast.operators import reports
 from coursecast.plans import activity_jobs
 from coursecast.sources.tables import CourseTables
+from coursecast.streaming import activity_stream as st
 
 START = datetime(2024, 3, 4, 8)
 
@@ -60,3 +63,42 @@ def test_sessions_are_ordered_in_small_tasks(tables):
     assert re.search(r"hashpartitioning\(enrollment_id#\d+L?, 40\)", plan)
     assert sorted((r.enrollment_id, r.session, r.n_events) for r in sessions.collect()) == [
         (0, 1, 67), (1, 1, 67), (2, 1, 66)]
+
+
+def test_features_shuffle_the_totals_once(tables):
+    p = act.prepare(tables)
+    p.totals = p.totals.sparkSession.createDataFrame(p.totals.collect(), p.totals.schema)
+    p.modules = p.modules.sparkSession.createDataFrame(p.modules.collect(), p.modules.schema)
+    days = fe._rhythm(fe.study_days(p))
+    assert days._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    assert sorted((r.enrollment_id, r.n_activities, r.touched_video) for r in days.collect()) == [
+        (0, 67, 1), (1, 67, 1), (2, 66, 1)]
+
+
+def test_streamed_features_reach_only_courses_with_new_activity(spark, tables, tmp_path):
+    """Course 6 gets activity in the second run; enrollment 3 is entered after its activity."""
+    early = tables.enrollments.unionByName(spark.createDataFrame([(4, 9, 6)], tables.enrollments.schema))
+    late = early.unionByName(spark.createDataFrame([(3, 9, 6)], tables.enrollments.schema))
+    tables.courses = tables.courses.unionByName(spark.createDataFrame(
+        [(6, date(2024, 3, 1), date(2024, 4, 1))], tables.courses.schema))
+    schema = tables.activity.schema
+
+    def event(number: int, enrollment: int, day: int):
+        at = START + timedelta(days=day)
+        return spark.createDataFrame([(number, enrollment, at, "video", 1, "web", "app", at)], schema)
+
+    reached = []
+
+    def drained(rows, enrollments):
+        rows.coalesce(1).write.mode("append").parquet(str(tmp_path / "landing"))
+        return st.enrollment_features_stream(
+            spark, st.activity_stream(spark, str(tmp_path / "landing")), enrollments, tables.modules, tables.courses,
+            tables.outcomes, str(tmp_path / "table"), str(tmp_path / "checkpoint"),
+            follow=lambda changed, _: reached.append(sorted(r[0] for r in changed.select("enrollment_id").collect())))
+
+    first, second = tables.activity.unionByName(event(900, 3, 1)), event(901, 4, 2)
+    drained(first, early)
+    found = drained(second, late)
+    assert reached == [[0, 1, 2, 4], [3, 4]]
+    tables.activity, tables.enrollments = first.unionByName(second), late
+    assert diff_rows(found.collect(), fe.enrollment_features(act.prepare(tables)).collect()) == []
