@@ -6,6 +6,7 @@ with a known outcome, also those without activity, and fit the fixed forest on t
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.ml.functions import vector_to_array
@@ -19,7 +20,7 @@ from coursecast.operators import trees
 from coursecast.operators.splits import holdout_split
 from coursecast.schema import ENROLLMENT_FEATURES, ID, LABEL
 from coursecast.sources.tables import CourseTables, load_course_tables
-from coursecast.storage import shared_root
+from coursecast.storage import shared_root, stored
 
 WEEKS = (1, 2, 3, 4)
 
@@ -27,7 +28,8 @@ WEEKS = (1, 2, 3, 4)
 def with_outcome(p: act.PreparedInputs) -> DataFrame:
     """Features and label of every enrollment whose outcome is 0 or 1."""
     known = p.outcomes.where(F.col(LABEL).isin(0, 1)).select(ID, F.col(LABEL).cast("double"))
-    return fe.enrollment_base(p).select(ID, "course_id", *ENROLLMENT_FEATURES).join(known, ID).checkpoint()
+    return stored(fe.enrollment_base(p).select(ID, "course_id", *ENROLLMENT_FEATURES).join(known, ID),
+                  "features-with-outcome")
 
 
 def _predicted(train: DataFrame, test: DataFrame, group: str) -> DataFrame:
@@ -63,15 +65,18 @@ def early_warnings(tables: CourseTables, weeks: tuple[int, ...] = WEEKS) -> Data
     spark = tables.activity.sparkSession
     shared_root(spark)
     known_on = F.greatest("day", F.to_date("received_at"))
-    totals = act.day_totals(act.named_events(tables.activity).withColumn("known_on", known_on),
-                            "known_on").checkpoint()
-    starts = act.distinct_enrollments(tables.enrollments).join(tables.courses, "course_id").select(
-        ID, "start_date")
+    p = act.prepare(tables, act.day_totals(
+        act.named_events(tables.activity).withColumn("known_on", known_on), "known_on"))
+    starts = p.per_course(p.courses.select("course_id", "start_date"))
+    # Kept by enrollment, so that no week has to shuffle them again.
+    totals = (p.totals.join(starts, "course_id")
+              .where(F.col("known_on") < F.date_add("start_date", 7 * max(weeks, default=0)))
+              .repartition(ID).persist())
     counts, predicted = [], []
     for week in weeks:
         in_time = F.col("known_on") < F.date_add("start_date", 7 * week)
-        early = totals.join(starts, ID).where(in_time).drop("known_on", "start_date")
-        rows = holdout_split(with_outcome(act.prepare(tables, early))).withColumn("week", F.lit(week))
+        early = totals.where(in_time).drop("known_on", "start_date")
+        rows = holdout_split(with_outcome(replace(p, totals=early))).withColumn("week", F.lit(week))
         train, held_out = (rows.where(F.col("split") == part) for part in ("train", "holdout"))
         n = {(r["split"], r[LABEL]): r["count"] for r in rows.groupBy("split", LABEL).count().collect()}
         learnable = n.get(("train", 0.0), 0), n.get(("train", 1.0), 0)
@@ -79,6 +84,7 @@ def early_warnings(tables: CourseTables, weeks: tuple[int, ...] = WEEKS) -> Data
         counts.append((week, sum(learnable), n.get(("holdout", 0.0), 0) + dropouts, dropouts))
         if all(learnable):
             predicted.append(_predicted(train, held_out, "week"))
+    totals.unpersist()
     return _report(spark.createDataFrame(
         counts, "week int, n_train bigint, n_holdout bigint, n_dropouts bigint"), predicted)
 

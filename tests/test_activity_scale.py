@@ -11,7 +11,7 @@ from coursecast.compare import diff_rows
 from coursecast.operators import activity as act
 from coursecast.operators import features as fe
 from coursecast.operators import reports
-from coursecast.plans import activity_jobs
+from coursecast.plans import activity_jobs, outlook_jobs
 from coursecast.sources.tables import CourseTables
 from coursecast.streaming import activity_stream as st
 
@@ -102,3 +102,11 @@ def test_streamed_features_reach_only_courses_with_new_activity(spark, tables, t
     assert reached == [[0, 1, 2, 4], [3, 4]]
     tables.activity, tables.enrollments = first.unionByName(second), late
     assert diff_rows(found.collect(), fe.enrollment_features(act.prepare(tables)).collect()) == []
+
+
+def test_weeks_of_early_warnings_share_the_totals(tables, monkeypatch):
+    joined, join = [], act.within_courses
+    monkeypatch.setattr(act, "within_courses", lambda *args: joined.append(1) or join(*args))
+    weeks = outlook_jobs.early_warnings(tables, weeks=(1, 2)).collect()
+    assert [(r.week, r.n_train + r.n_holdout) for r in weeks] == [(1, 1), (2, 1)]
+    assert len(joined) == 1
